@@ -260,4 +260,5 @@ def bot_report(
 ) -> DataFrame:
     """Summary columns, the tracking issue number and the report body per repository."""
     summary = render_report(bot_summary(issues, runs, artifacts, records, as_of, days), summary_path)
-    return summary.join(find_tracker(issues), "repo", "left")
+    with_issue = summary.join(find_tracker(issues), "repo", "left")
+    return with_issue.select(*[c for c in summary.columns if c != "body"], "issue_number", "body")
