@@ -36,7 +36,12 @@ def number_rows(
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, _BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_BEFORE))
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    joined = tagged.join(starts, [*keys, _BUCKET]) if keys else tagged.join(starts, [_BUCKET])
+    # Null keys form a group of their own, so the join matches them null-safely.
+    starts = starts.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(_BUCKET).alias("_s_bucket"), _BEFORE)
+    cond = tagged[_BUCKET] == starts["_s_bucket"]
+    for k in keys:
+        cond = cond & tagged[k].eqNullSafe(starts[f"_s_{k}"])
+    joined = tagged.join(starts, cond).drop(*[f"_s_{k}" for k in keys], "_s_bucket")
     return joined.withColumn(name, (F.col(_BEFORE) + F.row_number().over(within)).cast("long")).drop(
         _BUCKET, _BEFORE
     )
