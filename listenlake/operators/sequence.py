@@ -31,19 +31,22 @@ def number_rows(
     of the ordering time, or ``offset div 65536``).
     """
     keys = list(keys)
+    # Null keys form a group of their own: the count table is joined back on a
+    # non-null surrogate (the key as text and an is-null flag) with a plain equi-join.
+    surrogate: list[str] = []
     tagged = df.withColumn(_BUCKET, bucket)
-    counts = tagged.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*keys, _BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_BEFORE))
-    within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    # Null keys form a group of their own, so the join matches them null-safely.
-    starts = starts.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(_BUCKET).alias("_s_bucket"), _BEFORE)
-    cond = tagged[_BUCKET] == starts["_s_bucket"]
-    for k in keys:
-        cond = cond & tagged[k].eqNullSafe(starts[f"_s_{k}"])
-    joined = tagged.join(starts, cond).drop(*[f"_s_{k}" for k in keys], "_s_bucket")
+    for i, k in enumerate(keys):
+        tagged = tagged.withColumn(f"_kv{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
+            f"_kn{i}", F.col(k).isNull()
+        )
+        surrogate += [f"_kv{i}", f"_kn{i}"]
+    counts = tagged.groupBy(*surrogate, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*surrogate).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*surrogate, _BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_BEFORE))
+    within = Window.partitionBy(*surrogate, _BUCKET).orderBy(*order)
+    joined = tagged.join(starts, [*surrogate, _BUCKET])
     return joined.withColumn(name, (F.col(_BEFORE) + F.row_number().over(within)).cast("long")).drop(
-        _BUCKET, _BEFORE
+        _BUCKET, _BEFORE, *surrogate
     )
 
 
