@@ -191,7 +191,7 @@ def start_ingest(
         (
             msgs.repartition("partition")
             .sortWithinPartitions("user_id", "seq")
-            .select("key", "value", "partition", "user_id", "seq")
+            .select("key", "value", "partition")
             .write.mode("overwrite")
             .parquet(f"{out_dir}/topic/batch={batch_id}")
         )
