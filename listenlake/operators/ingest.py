@@ -172,6 +172,17 @@ def head_entries(history: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
     return timed_entries(history.where(F.col("pos") < limit))
 
 
+def _head_by_account_day(history: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
+    """Head entries with a usable time, partitioned by (user_id, day) and deduplicated there.
+
+    Copies of a (poll_id, pos) share user and poll time, so they meet in one
+    (user_id, day) partition and the deduplication needs no shuffle of its own.
+    """
+    raw = history.where(F.col("pos") < limit).withColumn("day", F.to_date("polled_at"))
+    deduped = raw.repartition("user_id", "day").dropDuplicates(["user_id", "day", "poll_id", "pos"])
+    return resolve_times(deduped).where(~F.col("rejected"))
+
+
 def after_cursor(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
     """Head entries strictly newer than the saved cursor, which stays fixed for all polls."""
     head = head_entries(history, limit)
@@ -183,42 +194,46 @@ def after_cursor(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT
     )
 
 
+def _by_account_day(timed: DataFrame) -> DataFrame:
+    """Head entries hash-partitioned by (user_id, poll day).
+
+    Everything up to the published, numbered rows runs on this one shuffle: the
+    windows over a user's polls of one day, the per-day maxima and the numbering
+    all group by (user_id, day) or finer, and only small per-day tables move. A
+    heavy listener is spread over its days instead of landing in one task.
+    """
+    return timed.withColumn("day", F.to_date("polled_at")).repartition("user_id", "day")
+
+
 def poll_cursors(head: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The cursor in force before each poll: (user_id, poll_id, polled_at, cursor_before).
+    """Add ``cursor_before``, the cursor in force before each entry's poll.
 
     cursor_before = max(saved cursor, greatest head time of every earlier poll),
-    polls ordered by (polled_at, poll_id). The running maximum is split in two: over
-    earlier days (a small per-(user, day) table) and over earlier polls of the same
-    day, so no task holds a whole listener's history.
+    polls ordered by (polled_at, poll_id). The running maximum is split in two:
+    over earlier polls of the same day (a window within the (user, day) partition)
+    and over earlier days (a small per-(user, day) table), so no task holds a whole
+    listener's history. ``head`` must carry ``day`` (see ``_by_account_day``).
     """
-    polls = head.groupBy("user_id", "poll_id").agg(
-        F.min("polled_at").alias("polled_at"), F.max("ts").alias("poll_max")
-    ).withColumn("day", F.to_date("polled_at"))
-    same_day = Window.partitionBy("user_id", "day").orderBy("polled_at", "poll_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    polls = polls.withColumn("earlier_today", F.max("poll_max").over(same_day))
-    days = polls.groupBy("user_id", "day").agg(F.max("poll_max").alias("day_max"))
+    same_day = Window.partitionBy("user_id", "day")
+    ranked = head.withColumn("_poll", F.dense_rank().over(same_day.orderBy("polled_at", "poll_id")))
+    earlier_polls = same_day.orderBy("_poll").rangeBetween(Window.unboundedPreceding, -1)
+    ranked = ranked.withColumn("_earlier_today", F.max("ts").over(earlier_polls)).drop("_poll")
+    days = ranked.groupBy("user_id", "day").agg(F.max("ts").alias("_day_max"))
     earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("before_today", F.max("day_max").over(earlier_days)).drop("day_max")
-    saved = cursors.select("user_id", F.col("last_ts").alias("saved_ts"))
-    return (
-        polls.join(days, ["user_id", "day"])
-        .join(saved, "user_id", "left")
-        .select(
-            "user_id",
-            "poll_id",
-            "polled_at",
-            F.greatest("saved_ts", "before_today", "earlier_today").alias("cursor_before"),
-        )
+    days = days.select("user_id", "day", F.max("_day_max").over(earlier_days).alias("_before_today"))
+    saved = cursors.select("user_id", F.col("last_ts").alias("_saved_ts"))
+    days = days.join(saved, "user_id", "left").select(
+        "user_id", "day", F.greatest("_saved_ts", "_before_today").alias("_before_day")
     )
+    return ranked.join(days, ["user_id", "day"]).withColumn(
+        "cursor_before", F.greatest("_before_day", "_earlier_today")
+    ).drop("_before_day", "_earlier_today")
 
 
 def published_entries(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
-    """Head entries the ingest loop publishes, with the poll's cursor and time."""
-    head = head_entries(history, limit)
-    pc = poll_cursors(head, cursors).drop("polled_at")
-    return head.join(pc, ["user_id", "poll_id"]).where(
+    """Head entries the ingest loop publishes, with the poll's cursor (carries ``day``)."""
+    head = _head_by_account_day(history, limit)
+    return poll_cursors(head, cursors).where(
         F.col("cursor_before").isNull() | (F.col("ts") > F.col("cursor_before"))
     )
 
@@ -230,13 +245,19 @@ def replay_polls(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT
 
 
 def number_published(published: DataFrame) -> DataFrame:
-    """seq per listener: polls by (polled_at, poll_id), then ts, then pos; no gaps."""
-    return number_rows(
-        published,
-        ["user_id"],
-        [F.col("polled_at"), F.col("poll_id"), F.col("ts"), F.col("pos")],
-        F.to_date("polled_at"),
-        "seq",
+    """seq per listener: polls by (polled_at, poll_id), then ts, then pos; no gaps.
+
+    Counts per (user, day) give each day's starting number; rows are numbered
+    within their (user, day) partition, which ``published_entries`` already built.
+    """
+    counts = published.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("user_id", "day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("user_id", "day").orderBy("polled_at", "poll_id", "ts", "pos")
+    return (
+        published.join(starts, ["user_id", "day"])
+        .withColumn("seq", (F.col("_before") + F.row_number().over(within)).cast("long"))
+        .drop("_before")
     )
 
 
@@ -300,31 +321,32 @@ def ingest_polls(
 
 
 def dropped_late_plays(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
-    """Plays seen in snapshots but never published: 'late' or 'past_head'."""
-    timed = timed_entries(history).where(~F.col("ts_imputed"))
-    head = head_entries(history, limit)
-    pc = poll_cursors(head, cursors).select("user_id", "poll_id", "cursor_before")
+    """Plays seen in snapshots but never published: 'late' or 'past_head'.
+
+    A play is a distinct (user_id, videoId, ts) of entries with a parsed time at
+    any position. It is 'late' when some head entry of it was at or before the
+    cursor in force, else 'past_head'.
+    """
     triple = ["user_id", "videoId", "ts"]
-    flagged = timed.join(pc, ["user_id", "poll_id"], "left").withColumn(
-        "late_hit",
-        (F.col("pos") < limit) & F.col("cursor_before").isNotNull() & (F.col("ts") <= F.col("cursor_before")),
-    )
-    per_poll = flagged.groupBy(*triple, "poll_id").agg(
-        F.min("polled_at").alias("first_seen"), F.max("late_hit").alias("late_hit")
-    )
-    plays = per_poll.groupBy(*triple).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.count(F.lit(1)).alias("polls"),
-        F.max("late_hit").alias("late_hit"),
+    timed = timed_entries(history).where(~F.col("ts_imputed"))
+    plays = timed.groupBy(*triple).agg(
+        F.min("polled_at").alias("first_seen"), F.countDistinct("poll_id").alias("polls")
     )
-    published = (
-        head.join(pc, ["user_id", "poll_id"])
-        .where(F.col("cursor_before").isNull() | (F.col("ts") > F.col("cursor_before")))
+    head = poll_cursors(_head_by_account_day(history, limit), cursors)
+    published = head.where(F.col("cursor_before").isNull() | (F.col("ts") > F.col("cursor_before"))).select(*triple)
+    late = (
+        head.where(~F.col("ts_imputed") & (F.col("ts") <= F.col("cursor_before")))
         .select(*triple)
+        .distinct()
+        .withColumn("late_hit", F.lit(True))
     )
-    return plays.join(published, triple, "left_anti").select(
-        *triple,
-        F.when(F.col("late_hit"), F.lit("late")).otherwise(F.lit("past_head")).alias("reason"),
-        "first_seen",
-        "polls",
+    return (
+        plays.join(published.distinct(), triple, "left_anti")
+        .join(late, triple, "left")
+        .select(
+            *triple,
+            F.when(F.col("late_hit"), F.lit("late")).otherwise(F.lit("past_head")).alias("reason"),
+            "first_seen",
+            "polls",
+        )
     )
