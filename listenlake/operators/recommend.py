@@ -165,12 +165,11 @@ def colisten_recommendations(records: DataFrame, n: int = WINDOW, k: int = 3) ->
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    newest = Window.partitionBy("user_id").orderBy(F.col("position").desc())
+    # R is the window of the listener's newest play; max_by combines map-side.
     recent = (
-        plays.withColumn("_r", F.row_number().over(newest))
-        .where(F.col("_r") <= n)
-        .select("user_id", F.col("track_id").alias("a"))
-        .distinct()
+        windows.groupBy("user_id")
+        .agg(F.max_by("recent", "position").alias("_last"))
+        .select("user_id", F.explode(F.array_distinct("_last")).alias("a"))
     )
     candidates = recent.join(pairs, "a").join(
         recent.select("user_id", F.col("a").alias("b")), ["user_id", "b"], "left_anti"

@@ -62,28 +62,25 @@ def trailing_values(
     """Add ``name``: the values of the last ``n`` rows up to and including each row.
 
     ``position`` is a gapless 1-based per-key row number (see ``number_rows``). Rows
-    are windowed per (key, position bucket); the last ``n - 1`` rows of every bucket
-    are copied into the next bucket so windows that straddle a boundary are whole.
+    are windowed per (key, position bucket). Each of the last ``n - 1`` rows of a
+    bucket is also exploded into the next bucket as a halo row, in the same pass,
+    so windows that straddle a boundary are whole and the input is read once.
     """
     if bucket_size < n:
         raise ValueError("bucket_size must be at least n")
     keys = list(keys)
-    halo = "_halo"
-    base = df.withColumn("_value", value).withColumn(
-        _BUCKET, F.floor((F.col(position) - 1) / F.lit(bucket_size))
+    own = F.floor((F.col(position) - 1) / F.lit(bucket_size))
+    near_end = F.pmod(F.col(position) - 1, F.lit(bucket_size)) >= bucket_size - (n - 1)
+    targets = F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = (
+        df.withColumn("_value", value)
+        .withColumn("_own", own)
+        .withColumn(_BUCKET, F.explode(targets))
+        .withColumn("_halo", F.col(_BUCKET) != F.col("_own"))
     )
-    carried = (
-        base.where(F.pmod(F.col(position) - 1, F.lit(bucket_size)) >= bucket_size - (n - 1))
-        .select(*keys, position, "_value", (F.col(_BUCKET) + 1).alias(_BUCKET))
-        .withColumn(halo, F.lit(True))
-    )
-    rows = base.withColumn(halo, F.lit(False))
-    window = (
-        Window.partitionBy(*keys, _BUCKET).orderBy(position).rowsBetween(-(n - 1), Window.currentRow)
-    )
-    unioned = rows.unionByName(carried, allowMissingColumns=True)
+    window = Window.partitionBy(*keys, _BUCKET).orderBy(position).rowsBetween(-(n - 1), Window.currentRow)
     return (
-        unioned.withColumn(name, F.collect_list("_value").over(window))
-        .where(~F.col(halo))
-        .drop(halo, _BUCKET, "_value")
+        spread.withColumn(name, F.collect_list("_value").over(window))
+        .where(~F.col("_halo"))
+        .drop("_halo", "_own", _BUCKET, "_value")
     )
