@@ -6,6 +6,7 @@ the test runs both at sf0.01 and compares the rows as multisets.
 
 from __future__ import annotations
 
+import datetime
 import os
 from pathlib import Path
 
@@ -38,6 +39,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if hasattr(v, "to_pydatetime"):
