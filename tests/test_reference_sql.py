@@ -11,6 +11,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -35,6 +36,10 @@ def duck(sf01):
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
     if v is None or (not isinstance(v, (list, tuple, dict)) and pd.isna(v)):
         return None
     if isinstance(v, float):
