@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from listenlake.operators.topic import flatten_plays, message_copies
+from listenlake.operators.topic import flatten_plays
 
 LEDGER = "_offsets"
 
@@ -88,30 +88,27 @@ def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame
 def merge_messages(spark: SparkSession, records: DataFrame, table_dir: str) -> None:
     """Upsert play records into a table of distinct messages (exact key and value).
 
-    Records already merged (by the version's ledger) are skipped, so merging the
-    same records again, or any subset, changes nothing. Each message keeps its
-    lowest (offset, partition) copy and the number of copies merged.
+    Each message row keeps the log positions of its copies, so a merge is a set
+    union: merging the same records again, or any subset, in any order, changes
+    nothing. ``partition``/``offset`` are the lowest (offset, partition) copy and
+    ``copies`` the number of positions. Copies of one message are republished
+    duplicates, so a row's position list stays short.
     """
     n, current = latest_version(spark, table_dir)
-    previous_ledger = f"{table_dir}/_ledger_v{n}"
-    done = None
+    position = F.struct(F.col("offset"), F.col("partition"))
+    fresh = records.where(F.col("value").isNotNull()).select("key", "value", F.array(position).alias("positions"))
     if current is not None:
-        ledger = _read(spark, previous_ledger)
-        if ledger is not None:
-            done = ledger.groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
-    todo = unprocessed(records, done)
-    fresh = todo.where(F.col("value").isNotNull()).select("key", "value", "partition", "offset")
-    if current is not None:
-        fresh = fresh.withColumn("copies", F.lit(1).cast("long")).unionByName(
-            current.select("key", "value", "partition", "offset", "copies")
-        )
-    message_copies(fresh).write.parquet(f"{table_dir}/v={n + 1}")
-    marks = todo.select("topic", "partition", "offset")
-    if done is not None:
-        marks = marks.unionByName(done.select("topic", "partition", F.col("_done").alias("offset")))
-    marks.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).write.parquet(
-        f"{table_dir}/_ledger_v{n + 1}"
-    )
+        fresh = fresh.unionByName(current.select("key", "value", "positions"))
+    merged = fresh.groupBy("key", "value").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("positions"))
+    first = F.element_at("positions", 1)
+    merged.select(
+        first.getField("partition").alias("partition"),
+        first.getField("offset").alias("offset"),
+        F.size("positions").cast("long").alias("copies"),
+        "key",
+        "value",
+        "positions",
+    ).write.parquet(f"{table_dir}/v={n + 1}")
 
 
 def merge_cursors(spark: SparkSession, advanced: DataFrame, cursor_dir: str, saved_at_col: str = "saved_at") -> None:
