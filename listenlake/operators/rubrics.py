@@ -6,6 +6,7 @@ broadcast; outputs and grades are the large sides.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -54,13 +55,32 @@ def _with_item(outputs: DataFrame, rubrics: DataFrame, rule: str) -> DataFrame:
     return scored_outputs(outputs, rubrics).join(items, "rubricId")
 
 
+def _whole_object_with(required: list[str]):
+    """Arrow-batched check: the whole text is one JSON object holding every key.
+
+    Spark's JSON readers stop after the first value and accept trailing text, so
+    this check parses the complete text in Python, one Arrow batch at a time.
+    """
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        def ok(text):
+            if text is None:
+                return False
+            try:
+                value = json.loads(text)
+            except ValueError:
+                return False
+            return isinstance(value, dict) and all(k in value for k in required)
+
+        return texts.map(ok).astype(bool)
+
+    return check
+
+
 def schema_passed(output: Column, required: list[str] = REQUIRED_KEYS) -> Column:
     """Output is one JSON object (surrounding white space allowed) with every required key."""
-    whole = F.try_parse_json(output)
-    keys = F.json_object_keys(output)
-    is_object = F.coalesce(F.schema_of_variant(whole).startswith("OBJECT"), F.lit(False))
-    has_all = F.coalesce(F.size(F.array_except(F.array(*[F.lit(k) for k in required]), keys)) == 0, F.lit(False))
-    return whole.isNotNull() & is_object & keys.isNotNull() & has_all
+    return _whole_object_with(list(required))(output)
 
 
 def unknown_versions(output: Column, source: Column) -> Column:
