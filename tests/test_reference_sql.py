@@ -1,7 +1,7 @@
 """Queries against their reference SQL, run by DuckDB over the same tables.
 
 Each ``listenlake/plans/sql/<name>.sql`` states what query ``<name>`` returns;
-the test runs both at sf0.01 and compares the rows as multisets.
+the test runs both at sf0.01 and on the odd copy, and compares the rows as multisets.
 """
 
 from __future__ import annotations
@@ -25,13 +25,16 @@ TABLES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf01, t + '.parquet')}')")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(path, t + '.parquet')}')")
+    yield path, con
     con.close()
 
 
@@ -58,9 +61,10 @@ def _key(row):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_equals_reference_sql(spark, duck, sf01, name):
+def test_query_equals_reference_sql(spark, tables, name):
+    data_dir, duck = tables
     expected_df = duck.execute((SQL_DIR / f"{name}.sql").read_text()).fetchdf()
-    got_df = getattr(queries, name)(spark, sf01)
+    got_df = getattr(queries, name)(spark, data_dir)
     cols = got_df.columns
     assert sorted(cols) == sorted(expected_df.columns)
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
