@@ -37,3 +37,13 @@ def play_messages(plays: DataFrame) -> DataFrame:
         F.encode(F.col("key"), "UTF-8").alias("key"),
         encode_json(play_value()).alias("value"),
     )
+
+
+def recommendation_messages(records: DataFrame, partitions: int = 12) -> DataFrame:
+    """Recommendation records as keyless JSON messages, spread by account over log partitions."""
+    value = F.struct("user_id", "recommendations", "timestamp")
+    return records.select(
+        F.lit(None).cast("binary").alias("key"),
+        encode_json(value).alias("value"),
+        F.pmod(F.hash("user_id"), F.lit(partitions)).alias("partition"),
+    )

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.functions.text import numbered_prompt
+from listenlake.operators.publish import recommendation_messages
 from listenlake.operators.recommend import WINDOW, generate, recommendation_records
+from listenlake.sources.log import write_records
+from listenlake.sources.tables import RECOMMENDATIONS
 from listenlake.streaming.windows import history_windows
 
 
@@ -27,11 +30,13 @@ def start_recommender(
     now: datetime,
     n: int = WINDOW,
     available_now: bool = True,
+    pause_seconds: float = 1.0,
 ) -> StreamingQuery:
     """Publish a recommendation record for every full window whose model call succeeds.
 
-    Writes replies (ok and rate-limited) to ``<out_dir>/replies/batch=<id>`` and the
-    published records to ``<out_dir>/records/batch=<id>``.
+    Writes replies (ok and rate-limited) to ``<out_dir>/replies/batch=<id>``, the
+    records to ``<out_dir>/records/batch=<id>`` and the same records as keyless
+    recommendation messages to ``<out_dir>/topic/batch=<id>``.
     """
     windows = history_windows(records, n)
 
@@ -40,9 +45,12 @@ def start_recommender(
             "partition", "offset", "user_id", "position", numbered_prompt(F.col("history")).alias("prompt")
         )
         replies_dir = f"{out_dir}/replies/batch={batch_id}"
-        generate(prompts, model_factory).write.mode("overwrite").parquet(replies_dir)
+        generate(prompts, model_factory, pause_seconds).write.mode("overwrite").parquet(replies_dir)
         replies = batch.sparkSession.read.parquet(replies_dir)
-        recommendation_records(replies, now).write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
+        records_dir = f"{out_dir}/records/batch={batch_id}"
+        recommendation_records(replies, now).write.mode("overwrite").parquet(records_dir)
+        published = recommendation_messages(batch.sparkSession.read.parquet(records_dir))
+        write_records(published, f"{out_dir}/topic/batch={batch_id}", RECOMMENDATIONS, mode="overwrite")
 
     writer = windows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
