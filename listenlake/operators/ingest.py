@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from listenlake.functions.messages import message_key
 from listenlake.functions.times import NEW_YORK, local_iso, parse_iso_instant
 from listenlake.operators.enrich import lookup
-from listenlake.operators.sequence import number_rows
 
 TIME_FIELDS = ("time", "videoAddedTime", "timestamp")
 HEAD_LIMIT = 50

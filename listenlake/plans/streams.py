@@ -9,7 +9,6 @@ folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.session import run_dir, use_utc

@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -98,7 +97,6 @@ TELEMETRY_RECORD = StructType(
 __all__ = [
     "ALBUM",
     "ARTIST",
-    "BooleanType",
     "CURSOR",
     "HISTORY_ENTRY",
     "PLAY_MESSAGE",

@@ -12,6 +12,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from listenlake.operators import ingest, recommend, topic, views
@@ -26,7 +27,7 @@ SLICES = 6
 
 def land_slices(spark, df, order, folder, slices=SLICES):
     """Write ``df`` in ``order`` as ``slices`` files with rising modification times."""
-    ordered = df.withColumn("_i", F.row_number().over(__import__("pyspark.sql").sql.Window.orderBy(*order)) - 1)
+    ordered = df.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
     total = ordered.count()
     step = -(-total // slices)
     paths = []
