@@ -126,6 +126,7 @@ def with_message_fields(entries: DataFrame, zone: str = NEW_YORK) -> DataFrame:
         .withColumn("artist_name", first.getField("name"))
         .withColumn("album_name", F.col("album.name"))
         .withColumn("album_id", F.col("album.id"))
+        .withColumn("has_album", F.col("album").isNotNull())
     )
 
 
@@ -301,24 +302,35 @@ INGEST_COLUMNS = [
 ]
 
 
-def ingest_polls(
+def enriched_published(
     history: DataFrame,
     cursors: DataFrame,
     catalog: DataFrame,
     limit: int = HEAD_LIMIT,
     zone: str = NEW_YORK,
 ) -> DataFrame:
-    """Published plays as enriched raw play messages, numbered per listener."""
+    """Published plays with message fields, catalog values and ``has_album``."""
     published = number_published(published_entries(history, cursors, limit))
-    messages = with_message_fields(published, zone)
-    enriched = lookup(messages, catalog)
+    enriched = lookup(with_message_fields(published, zone), catalog)
     return enriched.select(
         *[c for c in INGEST_COLUMNS if c not in ("duration_ms", "release_date")],
         F.col("lookup_duration_ms").alias("duration_ms"),
         F.col("lookup_release_date").alias("release_date"),
+        "has_album",
     )
 
 
+def ingest_polls(
+    history: DataFrame,
+    cursors: DataFrame,
+    catalog: DataFrame,
+    limit: int = HEAD_LIMIT,
+    zone: str = NEW_YORK,
+) -> DataFrame:
+    """Published plays as enriched raw play messages, numbered per listener."""
+    return enriched_published(history, cursors, catalog, limit, zone).drop("has_album")
+
+
 def dropped_late_plays(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
     """Plays seen in snapshots but never published: 'late' or 'past_head'.
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from listenlake.functions.messages import encode_json
 
 
-def play_value():
-    """The play message struct of an ingest row, every key present."""
-    album = F.when(
-        F.col("album_name").isNotNull() | F.col("album_id").isNotNull(),
-        F.struct(F.col("album_name").alias("name"), F.col("album_id").alias("id")),
-    )
+def play_value(plays_columns: list[str]):
+    """The play message struct of an ingest row, every key present.
+
+    The album is null when the entry had none (``has_album`` false, or both album
+    fields null when the flag is absent).
+    """
+    present = F.col("has_album") if "has_album" in plays_columns else F.col("album_name").isNotNull() | F.col("album_id").isNotNull()
+    album = F.when(present, F.struct(F.col("album_name").alias("name"), F.col("album_id").alias("id")))
     return F.struct(
         "user_id",
         "track_id",
@@ -35,7 +37,7 @@ def play_messages(plays: DataFrame) -> DataFrame:
         "user_id",
         "seq",
         F.encode(F.col("key"), "UTF-8").alias("key"),
-        encode_json(play_value()).alias("value"),
+        encode_json(play_value(plays.columns)).alias("value"),
     )
 
 

@@ -64,7 +64,7 @@ def ingest_job(
     if reset:
         cursors = cursors.withColumn("last_ts", F.lit(None).cast("timestamp"))
     sinks.append_rows(ingest.history_rejects(history), f"{out_dir}/rejects")
-    plays = ingest.ingest_polls(history, cursors, read_catalog(spark, data_dir), limit)
+    plays = ingest.enriched_published(history, cursors, read_catalog(spark, data_dir), limit)
     messages = play_messages(plays).withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)))
     ordered = messages.repartition(partitions, "partition").sortWithinPartitions("user_id", "seq")
     write_records(ordered, f"{out_dir}/topic/{RAW_PLAYS}", RAW_PLAYS)

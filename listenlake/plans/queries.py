@@ -150,7 +150,9 @@ def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_play_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     from listenlake.operators.publish import play_messages
 
-    return play_messages(ingest_polls(spark, data_dir)).select(
+    history, cursors = _history(spark, data_dir)
+    plays = ingest.enriched_published(history, cursors, read_catalog(spark, data_dir))
+    return play_messages(plays).select(
         "user_id", "seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
 

@@ -160,6 +160,7 @@ def as_plays(step_rows: DataFrame, catalog: DataFrame, zone: str = NEW_YORK) ->
         *[c for c in INGEST_COLUMNS if c not in ("duration_ms", "release_date")],
         F.col("lookup_duration_ms").alias("duration_ms"),
         F.col("lookup_release_date").alias("release_date"),
+        "has_album",
         "fresh",
     )
 
@@ -185,7 +186,7 @@ def start_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         plays = as_plays(batch, catalog).persist()
-        plays.drop("fresh").write.mode("overwrite").parquet(f"{out_dir}/plays/batch={batch_id}")
+        plays.drop("fresh", "has_album").write.mode("overwrite").parquet(f"{out_dir}/plays/batch={batch_id}")
         new = plays.where(F.col("fresh")).withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)))
         msgs = play_messages(new).join(new.select("user_id", "seq", "partition"), ["user_id", "seq"])
         (
