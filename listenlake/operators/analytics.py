@@ -44,3 +44,45 @@ def track_reach_approx(records: DataFrame, relative_error: float = 0.01) -> Data
         F.approx_count_distinct("user_id", relative_error).cast("double").alias("listeners"),
         F.count(F.lit(1)).alias("plays"),
     )
+
+
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def listener_sessions(archive: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Listening sessions: a listener's plays split where the gap exceeds ``gap_seconds``.
+
+    Plays are ordered by event time (then partition and offset). The work runs on
+    (user_id, UTC day) partitions: the first play of a day compares against the last
+    play of the listener's previous active day, taken from a small per-day table,
+    and session numbers are a running count of session starts carried across days
+    the same way. Sessions are then aggregated map-side, so a heavy listener or an
+    endless session never sits in one task.
+    """
+    plays = archive.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withColumn(
+        "_day", F.to_date("ts")
+    )
+    plays = plays.repartition("user_id", "_day")
+    per_day = Window.partitionBy("user_id", "_day").orderBy("ts", "partition", "offset")
+    plays = plays.withColumn("_prev", F.lag("ts").over(per_day))
+    days = plays.groupBy("user_id", "_day").agg(F.max("ts").alias("_last"))
+    earlier = Window.partitionBy("user_id").orderBy("_day")
+    days = days.select("user_id", "_day", F.lag("_last").over(earlier).alias("_prev_day_last"))
+    plays = plays.join(days, ["user_id", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    gap = (F.unix_micros("ts") - F.unix_micros(prev)) / F.lit(1_000_000)
+    plays = plays.withColumn("_start", (prev.isNull() | (gap > gap_seconds)).cast("int"))
+    starts = plays.groupBy("user_id", "_day").agg(F.sum("_start").alias("_n"))
+    before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select("user_id", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    running = per_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = plays.join(starts, ["user_id", "_day"]).withColumn(
+        "session", (F.col("_before") + F.sum("_start").over(running)).cast("long")
+    )
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count(F.lit(1)).alias("plays"),
+        F.countDistinct("track_id").alias("tracks"),
+        F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("long").alias("listened_ms"),
+    )

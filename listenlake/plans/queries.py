@@ -78,6 +78,11 @@ def daily_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_listening_time(archive_dedup(spark, data_dir))
 
 
+def listener_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = analytics.SESSION_GAP_SECONDS) -> DataFrame:
+    """Listening sessions over the deduplicated archive (gaps over 30 minutes split)."""
+    return analytics.listener_sessions(archive_dedup(spark, data_dir), gap_seconds)
+
+
 def track_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.track_reach_approx(_records(spark, data_dir, ENRICHED_PLAYS))
 

@@ -121,3 +121,33 @@ def test_rubric_pass_threshold(spark, sf01):
     per_output = items.groupBy("output_id").count()
     assert per_output.where("count < 2").count() == 0
     assert rubrics.RULES == ["schema_valid", "no_hallucinated_versions", "tool_allowlist", "question_mapping", "secret_request_ban"]
+
+
+def test_sessions_match_brute_force(spark, odd):
+    gap = 30 * 60
+    archive = queries.archive_dedup(spark, odd)
+    pdf = archive.where("user_id IS NOT NULL AND ts IS NOT NULL").select(
+        "user_id", "partition", "offset", "ts", "track_id", "duration_ms"
+    ).toPandas()
+    expected = {}
+    for user, g in pdf.sort_values(["ts", "partition", "offset"]).groupby("user_id", sort=False):
+        session, prev, rows = 0, None, []
+        for r in g.itertuples(index=False):
+            if prev is None or (r.ts - prev).total_seconds() > gap:
+                session += 1
+                rows.append([])
+            rows[-1].append(r)
+            prev = r.ts
+        for i, s in enumerate(rows, start=1):
+            durations = [x.duration_ms for x in s if x.duration_ms == x.duration_ms and x.duration_ms is not None]
+            tracks = {x.track_id for x in s if x.track_id is not None}
+            expected[(user, i)] = (s[0].ts, s[-1].ts, len(s), len(tracks), int(sum(durations)))
+    got = {
+        (r.user_id, r.session): (r.started_at, r.ended_at, r.plays, r.tracks, r.listened_ms)
+        for r in queries.listener_sessions(spark, odd).collect()
+    }
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        g = got[k]
+        assert (g[2], g[3], g[4]) == v[2:], k
+        assert g[0].replace(tzinfo=None) == v[0].to_pydatetime().replace(tzinfo=None), k
