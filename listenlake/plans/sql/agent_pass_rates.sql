@@ -4,7 +4,8 @@ SELECT rubricId, count(*) AS outputs, count(*) FILTER (WHERE passed) AS passed,
        count(*) FILTER (WHERE passed) / count(*) AS pass_rate, avg(total) AS avg_total
 FROM (
   WITH o AS (
-    SELECT a.*, r.rubricId, r.thresholdScore FROM agent_outputs a
+    SELECT a.*, CASE WHEN json_valid(trim(a.output, E' \t\n\r')) THEN trim(a.output, E' \t\n\r') END AS out_json,
+           r.rubricId, r.thresholdScore FROM agent_outputs a
     JOIN rubrics r ON r.agentName = lower(trim(a.agent, E' \t\n\r'))
   ), items AS (
     SELECT rubricId, i.id AS item_id, i.type AS type, i.maxPoints AS max_points, i.ruleId AS rule_id
@@ -25,8 +26,8 @@ FROM (
                 AND len(list_distinct(list_transform(coalesce(o.questions, []), lambda q: q.field))) = coalesce(len(o.questions), 0)
                 AND len(list_filter(list_transform(coalesce(o.questions, []), lambda q: q.field),
                                     lambda f: f IS NULL OR NOT coalesce(list_contains(o.missing_fields, f), false))) = 0 THEN it.max_points
-           WHEN it.rule_id = 'schema_valid' AND json_valid(trim(o.output, E' \t\n\r')) AND json_type(trim(o.output, E' \t\n\r')) = 'OBJECT'
-                AND json_exists(trim(o.output, E' \t\n\r'), '$.summary') AND json_exists(trim(o.output, E' \t\n\r'), '$.category') THEN it.max_points
+           WHEN it.rule_id = 'schema_valid' AND coalesce(json_type(o.out_json) = 'OBJECT'
+                AND json_exists(o.out_json, '$.summary') AND json_exists(o.out_json, '$.category'), false) THEN it.max_points
            WHEN it.rule_id = 'no_hallucinated_versions' AND len(list_filter(
                 list_filter(coalesce(regexp_extract_all(o.output, '[0-9.]+'), []), lambda v: regexp_full_match(v, '[0-9]+(\.[0-9]+)+')),
                 lambda v: NOT contains(o.input, v))) = 0 THEN it.max_points
