@@ -134,4 +134,4 @@ def test_rule_checks(spark):
     v = spark.createDataFrame(
         [("uses 2.3.1 and v1.2, 10.0.0.1 too", "1.2 only"), ("x 1.2.", "1.2"), (None, "")], "o string, i string"
     ).select(rubrics.unknown_versions(F.col("o"), F.col("i"))).collect()
-    assert [r[0] for r in v] == [["2.3.1", "10.0.0.1"], [], []]
+    assert [r[0] for r in v] == [["10.0.0.1", "2.3.1"], [], []]
