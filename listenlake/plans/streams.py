@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.session import run_dir, use_utc
-from listenlake.sources.log import read_log_stream
+from listenlake.sources.log import read_kafka_stream, read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors
 from listenlake.operators.topic import decode_topic
 from listenlake.streaming import archive, ingest, views, windows
 from listenlake.streaming.views import SNAPSHOT_COLUMNS, latest_snapshot
 
 
-def _log(spark: SparkSession, data_dir: str, topics: list[str]) -> DataFrame:
+def _log(spark: SparkSession, data_dir: str, topics: list[str], kafka_servers: str | None = None) -> DataFrame:
+    """The topics as a stream: from Kafka when ``kafka_servers`` is given, else from the landed log table."""
     use_utc(spark)
+    if kafka_servers:
+        return read_kafka_stream(spark, kafka_servers, topics)
     return read_log_stream(spark, data_dir, glob="topic_records.parquet", topics=topics)
 
 
@@ -36,15 +39,15 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def archive_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_topic_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "archive_stream")
-    _finish(archive.start_archive(_log(spark, data_dir, [ENRICHED_PLAYS]), f"{base}/archive", f"{base}/checkpoint"))
+    _finish(archive.start_archive(_log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers), f"{base}/archive", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/archive")
 
 
-def enrich_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_topic_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "enrich_stream")
-    records = _log(spark, data_dir, [RAW_PLAYS])
+    records = _log(spark, data_dir, [RAW_PLAYS], kafka_servers)
     _finish(archive.start_enricher(records, read_catalog(spark, data_dir), f"{base}/topic", f"{base}/checkpoint"))
     return decode_topic(spark.read.parquet(f"{base}/topic"))
 
@@ -58,23 +61,23 @@ def ingest_polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_ingested(spark, base)
 
 
-def history_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def history_stream(spark: SparkSession, data_dir: str, n: int = 10, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "history_stream")
-    rows = windows.history_windows(_log(spark, data_dir, [ENRICHED_PLAYS]), n)
+    rows = windows.history_windows(_log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers), n)
     _finish(windows.start_append(rows, f"{base}/windows", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/windows")
 
 
-def recommendation_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_feed_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "feed_stream")
-    rows = windows.numbered_feed(_log(spark, data_dir, [RECOMMENDATIONS]))
+    rows = windows.numbered_feed(_log(spark, data_dir, [RECOMMENDATIONS], kafka_servers))
     _finish(windows.start_append(rows, f"{base}/feed", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/feed")
 
 
-def recent_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_views_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "views_stream")
-    records = _log(spark, data_dir, [RAW_PLAYS, RECOMMENDATIONS])
+    records = _log(spark, data_dir, [RAW_PLAYS, RECOMMENDATIONS], kafka_servers)
     _finish(views.start_views(records, f"{base}/snapshots", f"{base}/checkpoint"))
     snap = latest_snapshot(spark, f"{base}/snapshots")
     if snap is None:

@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from listenlake.operators import ingest, recommend, topic, views
+from listenlake.operators.enrich import enrich_plays
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.sources.log import read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors, read_history, read_topic
@@ -159,3 +160,20 @@ def test_ingest_stream_equals_batch_replay(spark, odd, work):
     assert published.count() == expected.count()
     keys = sorted(r[0] for r in published.select(F.col("key").cast("string")).collect())
     assert keys == sorted(r[0] for r in expected.select("key").collect())
+
+
+def test_enricher_stream_equals_enrich_plays(spark, odd, work):
+    parts = _staged_topic(spark, odd, work, [RAW_PLAYS])
+    catalog = read_catalog(spark, odd)
+
+    def start():
+        src = read_log_stream(spark, f"{work}/source", files_per_batch=1)
+        return archive.start_enricher(src, catalog, f"{work}/out", f"{work}/ck")
+
+    _two_runs(start, parts, work)
+    got = topic.decode_topic(spark.read.parquet(f"{work}/out"))
+    records = read_topic(spark, odd, RAW_PLAYS)
+    expected = enrich_plays(records, catalog)
+    same(got, expected, ["partition", "offset", "user_id", "track_id", "duration_ms", "release_date"])
+    raw = topic.decode_topic(records).drop("duration_ms", "release_date")
+    same(got.drop("duration_ms", "release_date"), raw, raw.columns)
