@@ -1,7 +1,10 @@
 """Rubric scoring of support-agent outputs: rule checks plus judged points.
 
-Rubrics are a fixed, small dimension (one per agent), so their items are
-broadcast; outputs and grades are the large sides.
+Rubrics are a small dimension (one per agent) and outputs and grades are the
+large sides. The joins carry no broadcast hint: the planner, and adaptive
+execution from the measured size of the rubric stage, broadcast the rubric
+side only while it stays under ``spark.sql.autoBroadcastJoinThreshold`` and
+shuffle-join it otherwise.
 """
 
 from __future__ import annotations
@@ -43,15 +46,13 @@ def rubric_items(rubrics: DataFrame) -> DataFrame:
 
 def scored_outputs(outputs: DataFrame, rubrics: DataFrame) -> DataFrame:
     """Outputs with their rubric (agent trimmed and lower-cased); unmatched outputs drop."""
-    heads = F.broadcast(rubrics.select("rubricId", "agentName", "thresholdScore"))
+    heads = rubrics.select("rubricId", "agentName", "thresholdScore")
     keyed = outputs.withColumn("_agent", F.lower(strip_space(F.col("agent"))))
     return keyed.join(heads, keyed["_agent"] == heads["agentName"]).drop("_agent")
 
 
 def _with_item(outputs: DataFrame, rubrics: DataFrame, rule: str) -> DataFrame:
-    items = F.broadcast(
-        rubric_items(rubrics).where(F.col("rule_id") == rule).select("rubricId", "item_id", "max_points")
-    )
+    items = rubric_items(rubrics).where(F.col("rule_id") == rule).select("rubricId", "item_id", "max_points")
     return scored_outputs(outputs, rubrics).join(items, "rubricId")
 
 
@@ -168,9 +169,7 @@ def judge_points(outputs: DataFrame, rubrics: DataFrame, grades: DataFrame) -> D
 
 
 def _judged(outputs: DataFrame, rubrics: DataFrame, grades: DataFrame) -> DataFrame:
-    items = F.broadcast(
-        rubric_items(rubrics).where(F.col("type") == "judge").select("rubricId", "item_id", "max_points")
-    )
+    items = rubric_items(rubrics).where(F.col("type") == "judge").select("rubricId", "item_id", "max_points")
     judged = scored_outputs(outputs, rubrics).select("output_id", "rubricId").join(items, "rubricId")
     best = (
         grades.where(F.col("points").isNotNull())
@@ -192,7 +191,7 @@ def _judged(outputs: DataFrame, rubrics: DataFrame, grades: DataFrame) -> DataFr
 
 def rubric_scoring(outputs: DataFrame, rubrics: DataFrame, grades: DataFrame) -> DataFrame:
     """One row per output and item of its rubric with points and pass flag."""
-    items = F.broadcast(rubric_items(rubrics).select("rubricId", "item_id", "type", "max_points", "rule_id"))
+    items = rubric_items(rubrics).select("rubricId", "item_id", "type", "max_points", "rule_id")
     rows = scored_outputs(outputs, rubrics).join(items, "rubricId")
     rules = rows.where(F.col("type") == "rule").withColumn("_ok", F.coalesce(rule_passed(F.col("rule_id")), F.lit(False)))
     rules = rules.select(
@@ -206,7 +205,7 @@ def rubric_scoring(outputs: DataFrame, rubrics: DataFrame, grades: DataFrame) ->
 
 def rubric_scores(item_scores: DataFrame, rubrics: DataFrame) -> DataFrame:
     """Total points per output and whether it reaches its rubric's threshold."""
-    thresholds = F.broadcast(rubrics.select("rubricId", F.col("thresholdScore").alias("threshold")))
+    thresholds = rubrics.select("rubricId", F.col("thresholdScore").alias("threshold"))
     totals = item_scores.groupBy("output_id", "rubricId").agg(
         F.sum(F.when(F.col("type") == "rule", F.col("points")).otherwise(0)).cast("int").alias("rule_points"),
         F.sum(F.when(F.col("type") == "judge", F.col("points")).otherwise(0)).cast("int").alias("judge_points"),
@@ -252,7 +251,7 @@ def model_judge_points(
     output) -> points or None``; points are clamped to the item's range as grades
     from a table are.
     """
-    items = F.broadcast(
+    items = (
         rubric_items(rubrics)
         .where(F.col("type") == "judge")
         .join(rubrics.select("rubricId", F.explode("items").alias("i")).select("rubricId", F.col("i.id").alias("item_id"), F.col("i.instructions").alias("instructions")), ["rubricId", "item_id"])
