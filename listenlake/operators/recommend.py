@@ -154,8 +154,7 @@ def colisten_recommendations(records: DataFrame, n: int = WINDOW, k: int = 3) ->
     scores sum(c(a, b)) over a in R, and the reason is the a with the largest count.
     """
     plays = listener_plays(records).where(F.col("track_id").isNotNull())
-    plays = numbered_plays(plays)
-    windows = trailing_values(plays, ["user_id"], "position", F.col("track_id"), n, "recent")
+    windows = trailing_values(numbered_plays(plays), ["user_id"], "position", F.col("track_id"), n, "recent")
     pairs = (
         windows.select(
             F.col("track_id").alias("b"),
@@ -165,27 +164,31 @@ def colisten_recommendations(records: DataFrame, n: int = WINDOW, k: int = 3) ->
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    # R is the window of the listener's newest play; max_by combines map-side.
+    # R comes from a per-listener top-n by offset, which each map task already cuts
+    # to n rows per listener; it stays a small sorted array so that the exclusion of
+    # R is a filter rather than a second join.
+    newest = Window.partitionBy("user_id").orderBy(F.col("offset").desc(), F.col("partition").desc())
     recent = (
-        windows.groupBy("user_id")
-        .agg(F.max_by("recent", "position").alias("_last"))
-        .select("user_id", F.explode(F.array_distinct("_last")).alias("a"))
+        plays.withColumn("_back", F.row_number().over(newest))
+        .where(F.col("_back") <= n)
+        .groupBy("user_id")
+        .agg(F.array_sort(F.collect_set("track_id")).alias("_recent"))
     )
-    candidates = recent.join(pairs, "a").join(
-        recent.select("user_id", F.col("a").alias("b")), ["user_id", "b"], "left_anti"
-    )
-    scored = candidates.groupBy("user_id", "b").agg(
-        F.sum("c").alias("score"), F.min(F.struct((-F.col("c")).alias("neg"), F.col("a"))).alias("best")
-    ).where(F.col("score") > 0)
+    recent_tracks = recent.select("user_id", "_recent", F.posexplode("_recent").alias("_place", "a"))
+    candidates = recent_tracks.join(pairs, "a").where(~F.array_contains(F.col("_recent"), F.col("b")))
+    # The reason is the a with the largest count, the smallest a on ties. a's place
+    # in the sorted R (below n) breaks ties, so count and place pack into one long
+    # and the aggregation keeps fixed-width buffers: hash-based and combined
+    # map-side, where a string argmax would sort every candidate row.
+    packed = F.col("c") * F.lit(n) + (F.lit(n - 1) - F.col("_place"))
+    scored = candidates.groupBy("user_id", "b").agg(F.sum("c").alias("score"), F.max(packed).alias("_best"))
     ranked = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("b"))
-    return (
-        scored.withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= k)
-        .select(
-            "user_id",
-            F.col("rank").cast("int").alias("rank"),
-            F.col("b").alias("track_id"),
-            F.col("score").cast("long").alias("score"),
-            F.col("best.a").alias("reason_track_id"),
-        )
+    top = scored.where(F.col("score") > 0).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    place = F.lit(n - 1) - F.pmod(F.col("_best"), F.lit(n))
+    return top.join(recent, "user_id").select(
+        "user_id",
+        F.col("rank").cast("int").alias("rank"),
+        F.col("b").alias("track_id"),
+        F.col("score").cast("long").alias("score"),
+        F.element_at("_recent", (place + 1).cast("int")).alias("reason_track_id"),
     )
