@@ -181,6 +181,9 @@ def peek_topic(records: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+_PARTITION_SPAN = 1 << 32
+
+
 def message_copies(records: DataFrame) -> DataFrame:
     """Distinct messages (exact key and value bytes) with their first copy and copy count.
 
@@ -188,14 +191,19 @@ def message_copies(records: DataFrame) -> DataFrame:
     """
     if "copies" not in records.columns:
         records = records.withColumn("copies", F.lit(1).cast("long"))
-    first = F.min(F.struct("offset", "partition"))
+    # The first copy is the least (offset, partition). Log partitions are small
+    # non-negative ints, so the pair packs exactly into one decimal(38,0) number;
+    # a min over a number keeps the aggregation hash-based and combined map-side,
+    # where a min over a struct would sort every record by its key and value bytes.
+    first = F.min(F.col("offset").cast("decimal(38,0)") * F.lit(_PARTITION_SPAN) + F.col("partition"))
+    first_partition = F.pmod(F.col("first"), F.lit(_PARTITION_SPAN))
     return (
         records.where(F.col("value").isNotNull())
         .groupBy(F.col("key"), F.col("value"))
         .agg(first.alias("first"), F.sum("copies").alias("copies"))
         .select(
-            F.col("first.partition").alias("partition"),
-            F.col("first.offset").alias("offset"),
+            first_partition.cast("int").alias("partition"),
+            ((F.col("first") - first_partition) / F.lit(_PARTITION_SPAN)).cast("long").alias("offset"),
             "copies",
             "key",
             "value",
