@@ -343,20 +343,19 @@ def dropped_late_plays(history: DataFrame, cursors: DataFrame, limit: int = HEAD
     plays = timed.groupBy(*triple).agg(
         F.min("polled_at").alias("first_seen"), F.countDistinct("poll_id").alias("polls")
     )
+    # One pass over the cursor-annotated head marks each play published and/or late.
     head = poll_cursors(_head_by_account_day(history, limit), cursors)
-    published = head.where(F.col("cursor_before").isNull() | (F.col("ts") > F.col("cursor_before"))).select(*triple)
-    late = (
-        head.where(~F.col("ts_imputed") & (F.col("ts") <= F.col("cursor_before")))
-        .select(*triple)
-        .distinct()
-        .withColumn("late_hit", F.lit(True))
+    published = F.col("cursor_before").isNull() | (F.col("ts") > F.col("cursor_before"))
+    late = ~F.col("ts_imputed") & (F.col("ts") <= F.col("cursor_before"))
+    flags = head.groupBy(*triple).agg(
+        F.max(published).alias("_published"), F.max(F.coalesce(late, F.lit(False))).alias("_late")
     )
     return (
-        plays.join(published.distinct(), triple, "left_anti")
-        .join(late, triple, "left")
+        plays.join(flags, triple, "left")
+        .where(~F.coalesce(F.col("_published"), F.lit(False)))
         .select(
             *triple,
-            F.when(F.col("late_hit"), F.lit("late")).otherwise(F.lit("past_head")).alias("reason"),
+            F.when(F.col("_late"), F.lit("late")).otherwise(F.lit("past_head")).alias("reason"),
             "first_seen",
             "polls",
         )
