@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import NEW_YORK, local_date
@@ -65,20 +65,30 @@ def listener_sessions(archive: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     plays = plays.repartition("user_id", "_day")
     per_day = Window.partitionBy("user_id", "_day").orderBy("ts", "partition", "offset")
     plays = plays.withColumn("_prev", F.lag("ts").over(per_day))
-    days = plays.groupBy("user_id", "_day").agg(F.max("ts").alias("_last"))
+
+    def gap_over(later: Column, earlier: Column) -> Column:
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000) > gap_seconds
+
+    # One small table per (user, day): its first and last play and the session
+    # starts inside it; the carry across days (previous day's last play, starts
+    # before the day) is a window over that table alone.
+    days = plays.groupBy("user_id", "_day").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.count_if(F.col("_prev").isNotNull() & gap_over(F.col("ts"), F.col("_prev"))).alias("_inner"),
+    )
     earlier = Window.partitionBy("user_id").orderBy("_day")
-    days = days.select("user_id", "_day", F.lag("_last").over(earlier).alias("_prev_day_last"))
+    prev_last = F.lag("_last").over(earlier)
+    days = days.withColumn("_prev_day_last", prev_last).withColumn(
+        "_n", F.col("_inner") + (F.col("_prev_day_last").isNull() | gap_over(F.col("_first"), F.col("_prev_day_last"))).cast("long")
+    )
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("user_id", "_day", "_prev_day_last", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     plays = plays.join(days, ["user_id", "_day"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    gap = (F.unix_micros("ts") - F.unix_micros(prev)) / F.lit(1_000_000)
-    plays = plays.withColumn("_start", (prev.isNull() | (gap > gap_seconds)).cast("int"))
-    starts = plays.groupBy("user_id", "_day").agg(F.sum("_start").alias("_n"))
-    before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select("user_id", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    plays = plays.withColumn("_start", (prev.isNull() | gap_over(F.col("ts"), prev)).cast("int"))
     running = per_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = plays.join(starts, ["user_id", "_day"]).withColumn(
-        "session", (F.col("_before") + F.sum("_start").over(running)).cast("long")
-    )
+    numbered = plays.withColumn("session", (F.col("_before") + F.sum("_start").over(running)).cast("long"))
     return numbered.groupBy("user_id", "session").agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
