@@ -23,20 +23,27 @@ def schema(values: int) -> str:
     return ", ".join(["part int", "keys binary", *(f"value{i} binary" for i in range(values))])
 
 
-def pack(parts: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """One row for each partition with its keys and their values (all 64 bits wide)."""
+def places(parts: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which keys are packed, partition by partition, and where each partition's end."""
     part = ((keys >> np.uint64(33)) % np.uint64(parts)).astype(np.uint16 if parts < 65536 else np.uint32)
-    order = np.argsort(part, kind="stable")
-    ends = np.cumsum(np.bincount(part, minlength=parts))
-    offsets = pa.py_buffer((8 * np.concatenate([[0], ends])).astype(np.int32))
-    packed = [pa.Array.from_buffers(pa.binary(), parts, [None, offsets, pa.py_buffer(np.ascontiguousarray(v[order]))]) for v in (keys, *values)]
-    rows = pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), *packed], names=["part", "keys", *(f"value{i}" for i in range(len(values)))])
+    return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))
+
+
+def pack(parts: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """One row for each partition with its keys and their values."""
+    order, ends = places(parts, keys)
+
+    def cut(array: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer((array.itemsize * np.concatenate([[0], ends])).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), parts, [None, offsets, pa.py_buffer(np.ascontiguousarray(array[order]))])
+
+    rows = pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), *map(cut, (keys, *values))], names=["part", "keys", *(f"value{i}" for i in range(len(values)))])
     return rows.filter(pa.array(np.diff(ends, prepend=0) > 0))
 
 
 def deal(rows: DataFrame, parts: int) -> DataFrame:
-    """Bring the rows of each partition number together."""
-    return rows.repartition(parts, "part")
+    """Bring the rows of each partition number together, one number to a task."""
+    return rows.repartitionById(parts, "part")
 
 
 def blob(column: pa.Array, kind: str) -> np.ndarray:
