@@ -98,9 +98,10 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         return F.concat(*(placed(words, n) for n in lengths or [WINDOW]))
 
     hits = near.select("doc_id", "text_key", F.inline(once(text_words(F.col("text")), windows_of))).join(windows, ["length", "run"])
-    covered = hits.select("doc_id", "text_key", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("word")).distinct().groupBy("doc_id", "text_key").agg(F.count("*").alias("n_hit"))
-    seen = hits.select("doc_id", "text_key", F.explode("item_ids").alias("item_id")).distinct().groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.col("item_id").cast("string"))).alias("item_ids"))
-    hit = covered.join(seen, ["text_key"] + ["doc_id"], "left").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    rows = F.struct("doc_id", "text_key").alias("row")  # a row's key is never null, its doc_id may be
+    covered = hits.select(rows, F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("word")).distinct().groupBy("row").agg(F.count("*").alias("n_hit"))
+    seen = hits.select(rows, F.explode("item_ids").alias("item_id")).distinct().groupBy("row").agg(F.sort_array(F.collect_list(F.col("item_id").cast("string"))).alias("item_ids"))
+    hit = covered.join(seen, "row").select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"), "n_hit", "item_ids")
     return marked.join(hit, marked["doc_id"].eqNullSafe(hit["_id"]) & (marked["text_key"] == hit["_key"]), "left").select(
         "doc_id",
         "text_key",

@@ -22,17 +22,17 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_powers = np.ones(1, dtype=np.uint64)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_powers: dict[np.uint64, np.ndarray] = {}
 
 
-def _power(n: int) -> np.ndarray:
-    """_BASE to the powers 0 to n - 1."""
-    global _powers
-    if len(_powers) < n:
-        grown = np.full(max(n, SLICE_BYTES + 1), _BASE, dtype=np.uint64)
+def _power(base: np.uint64, n: int) -> np.ndarray:
+    """`base` to the powers 0 to n - 1."""
+    if len(_powers.get(base, ())) < n:
+        grown = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
         grown[0] = 1
-        _powers = np.multiply.accumulate(grown)
-    return _powers
+        _powers[base] = np.multiply.accumulate(grown)
+    return _powers[base]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -61,15 +61,14 @@ class Texts:
         codes = _BYTE_CODES[_LOWER] if self.lower else _BYTE_CODES
         n = len(self.data)
         self._sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(codes[self.data] * _power(n + 1)[:n], out=self._sums[1:])
+        np.cumsum(codes[self.data] * _power(_BASE, n)[:n], out=self._sums[1:])
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each span; equal bytes give equal hashes wherever they stand."""
-        n = len(self.data)
-        return mix((self._sums[ends] - self._sums[starts]) * _power(n + 1)[n - starts])
+        return mix((self._sums[ends] - self._sums[starts]) * _power(_INVERSE, len(self.data) + 1)[starts])
 
     def spans(self, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every longest run of bytes other than the separators; none crosses texts."""

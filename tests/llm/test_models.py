@@ -1,0 +1,90 @@
+"""Quality rules, language and language model."""
+
+from __future__ import annotations
+
+import importlib.util
+import os
+from pathlib import Path
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from listenlake.llm import language, language_model, quality
+
+_spec = importlib.util.spec_from_file_location("plain_text_rules", Path(__file__).with_name("plain.py"))
+plain = importlib.util.module_from_spec(_spec)
+_spec.loader.exec_module(plain)
+
+
+def test_quality_counts(docs, texts):
+    found = quality.judge(docs, None).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect()
+    expected = []
+    for doc, text, *_ in texts:
+        counts = plain.quality_counts(text)
+        expected.append((doc, *counts, counts[0] < 20 or 100 * counts[4] > 30 * counts[0]))
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_viterbi_finds_the_best_labels():
+    """Against the score of every label sequence."""
+    rng = np.random.default_rng(1)
+    field = quality.LineField(rng.normal(size=3), rng.normal(size=(2, 2)))
+    features = rng.normal(size=(9, 3))
+    labels = field.content(features, np.array([0, 1, 9])).astype(int)
+
+    def score(rows: np.ndarray, chosen: list[int]) -> float:
+        return float((rows @ field.weights) @ np.array(chosen)) + sum(field.moves[a, b] for a, b in zip(chosen, chosen[1:]))
+
+    best = max(([n >> i & 1 for i in range(8)] for n in range(256)), key=lambda chosen: score(features[1:], chosen))
+    assert labels[1:].tolist() == best
+
+
+def test_line_field_learns():
+    """Lines made up for the test: shouting advertisements against plain sentences."""
+    good = "The river runs slowly through the old town.\nPeople walk along it every evening.\nIt was warm."
+    bad = "BUY NOW!!! $$$ CLICK HERE\n*** BEST PRICES *** 100% FREE\nWIN WIN WIN!!!"
+    texts = language.pa.array([good, bad] * 10)
+    ((_, _, slice_),) = quality.slices(texts)
+    features, firsts, _, _ = quality.line_features(slice_)
+    field = quality.train_field([features[a:b] for a, b in zip(firsts[:-1], firsts[1:])], [1, 0] * 10)
+    assert field.content(features, firsts).tolist() == ([True] * 3 + [False] * 3) * 10
+    assert quality.train_field([features], [1]) is None
+
+
+def test_empty_quality_tables(spark, docs, no_docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.fit(docs, labels) is None
+    assert quality.judge(no_docs, None).count() == 0
+
+
+def test_held_out_languages(spark):
+    found = language.predicted_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    truth = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "lang")
+    right, low, high = found.where("held_out and lang_pred != 'und'").join(truth.where("lang is not null"), "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.min("score"), F.max("score")).first()
+    assert right > 0.95 and 0 <= low <= high <= 1
+
+
+def test_language_of_odd_texts(spark, docs, no_docs, texts):
+    model = language.fit(docs)
+    found = language.predict(docs.withColumn("held_out", F.lit(False)), model).collect()
+    assert len(found) == len(texts)
+    without = {doc for doc, text, *_ in texts if doc not in (None, 5) and not any(map(str.isalpha, text or ""))}
+    assert {r.doc_id for r in found if r.lang_pred == "und"} == without
+    assert language.predict(docs.withColumn("held_out", F.lit(False)), language.fit(no_docs)).where("lang_pred != 'und'").count() == 0
+
+
+@pytest.mark.parametrize("chunk_docs", [7, 10_000])
+def test_backoff_model(docs, texts, chunk_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_DOCS", chunk_docs)
+    held = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False)))
+    found = sorted(map(tuple, language_model.score_texts(held).select("doc_id", "n_tokens", "n_known", "base_score", "score").collect()), key=str)
+    expected = sorted(plain.backoff_scores([(r[0], r[0] is not None and r[0] % 4 == 1, r[1]) for r in texts], language_model.discounts), key=str)
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert np.allclose([r[3:] for r in found], [r[3:] for r in expected], rtol=1e-9)
+
+
+def test_backoff_model_without_texts(spark, docs, no_docs):
+    assert language_model.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
+    untrained = language_model.score_texts(docs.withColumn("held_out", F.lit(True)))
+    assert untrained.where("score != 0 or n_known != 0 or train_tokens != 0").count() == 0
