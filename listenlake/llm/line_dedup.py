@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.llm.text_arrays import WHITE_SPACE, signed, slices
@@ -30,15 +30,20 @@ MIN_CHARS = 1
 MIN_DOCS = 10
 FANOUT = 4
 BATCHES = 4
-LINE_KEYS = "doc_id long, at int, key long"
+LINE_KEYS = "doc_id long, row long, at int, key long"
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A hash that tells rows apart, also those that repeat a doc_id with another text."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """Number and key hash of every line whose key is long enough."""
+    """Row, number and key hash of every line whose key is long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, texts in slices(batch.column(1), lower=True):
+            for low, high, texts in slices(batch.column(2), lower=True):
                 starts, ends, firsts = texts.lines()
                 word_starts, word_ends = texts.spans(WHITE_SPACE)
                 first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
@@ -48,10 +53,10 @@ def line_keys(docs: DataFrame) -> DataFrame:
                 long = points[ends] - points[starts] >= MIN_CHARS
                 full, starts, ends = full[long], starts[long], ends[long]
                 text_of = np.searchsorted(firsts, full, side="right") - 1
-                ids = batch.column(0).slice(low, high - low).take(pa.array(text_of))
-                yield pa.record_batch([ids, pa.array((full - firsts[text_of]).astype(np.int32)), signed(texts.hashes(starts, ends))], names=["doc_id", "at", "key"])
+                ids, rows = (batch.column(i).slice(low, high - low).take(pa.array(text_of)) for i in (0, 1))
+                yield pa.record_batch([ids, rows, pa.array((full - firsts[text_of]).astype(np.int32)), signed(texts.hashes(starts, ends))], names=["doc_id", "row", "at", "key"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, LINE_KEYS)
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), row_key(docs).alias("row"), docs["text"].cast("string").alias("text")).mapInArrow(run, LINE_KEYS)
 
 
 class LineStore:
@@ -103,11 +108,11 @@ def drop_shared_lines(docs: DataFrame, lines: DataFrame, counts: DataFrame, min_
     Adds n_lines (before dropping) and n_dropped.
     """
     shared = counts.where(F.col("docs") >= min_docs).select("key")
-    dropped = lines.join(shared, "key", "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_at"))
+    dropped = lines.join(shared, "key", "left_semi").groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_at"))
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     stays = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("_at", at))
     # A hash join keeps the texts unsorted; its built side is one small row for each changed document.
-    joined = docs.join(dropped.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(dropped["_id"]), "left")
+    joined = docs.join(dropped.hint("shuffle_hash"), row_key(docs) == dropped["_row"], "left")
     return joined.select(
         *(docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")),
         F.when(F.col("_at").isNull(), text).otherwise(F.array_join(stays, "\n")).alias("text"),

@@ -248,9 +248,11 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     sets = near.mapInArrow(gather, "tasks array<long>, set_key long, size long, hashes binary")
     tasks = sets.select(F.explode("tasks").alias("task"), "set_key", "size", "hashes").repartition(parts, "task").sortWithinPartitions("task")
-    linked = components(tasks.mapInArrow(join, "a long, b long"))
-
     # A repeated doc_id is one document: its sets belong together.
+    own = summaries.where("doc_id is not null and n_shingles > 0")
+    several = own.groupBy("doc_id").agg(F.min("set_key").alias("b"), F.max("set_key").alias("top")).where("b != top").select("doc_id", "b")
+    linked = components(tasks.mapInArrow(join, "a long, b long").unionByName(own.join(several, "doc_id").select(F.col("set_key").alias("a"), "b")))
+
     group = summaries.join(linked, F.col("set_key") == F.col("node"), "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("group"))
     lowest = group.where("group is not null").groupBy(F.col("group").alias("_group")).agg(F.min("doc_id").alias("component_id"))
     return group.join(lowest, F.col("group") == F.col("_group"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -67,8 +67,8 @@ def test_shared_lines(spark, docs, texts):
         store = line_dedup.LineStore(spark, line_dedup.run_dir(spark, "test-lines"))
         store.add(lines, batches=6)  # more runs than one level holds
         cleaned = line_dedup.drop_shared_lines(docs, lines, store.counts(), min_docs)
-        expected = plain.without_shared_lines([r for r in texts if r[0] is not None], min_docs)
-        assert tuples(cleaned.where("doc_id is not null"), "doc_id", "n_lines", "n_dropped", "text") == expected
+        expected = plain.without_shared_lines(texts, min_docs)
+        assert tuples(cleaned, "doc_id", "n_lines", "n_dropped", "text") == expected
 
 
 def test_repeated_passages(docs, texts):
