@@ -85,6 +85,14 @@ def chunked(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, "chunk long, docs binary")
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, where each first stands, and for every key its number among them."""
+    order, begins, _ = _groups(keys)
+    number = np.empty(len(keys), np.int32)
+    number[order] = np.repeat(np.arange(len(begins), dtype=np.int32), np.diff(np.append(begins, len(keys))))
+    return keys[order[begins]], order[begins], number
+
+
 class Ngrams:
     """The distinct tokens and pairs of a chunk and where they stand.
 
@@ -103,9 +111,11 @@ class Ngrams:
         is_word = np.ones(len(tokens), dtype=bool)
         is_word[self.begins + self.sizes - 1] = False
         tokens[is_word] = np.concatenate(words) & ~_LAST_BIT
-        singles, self.token = np.unique(tokens, return_inverse=True)
+        del words, is_word
+        singles, _, self.token = _numbered(tokens)
         self.before = np.roll(self.token, 1)  # the last token of a chunk is an end, too
-        pairs, first, self.pair = np.unique(mix(mix(singles)[self.before] + tokens) | _LAST_BIT, return_index=True, return_inverse=True)
+        tokens += mix(singles)[self.before]
+        pairs, first, self.pair = _numbered(mix(tokens) | _LAST_BIT)
         self.pair_token, self.pair_before = self.token[first], self.before[first]
         self.singles = len(singles)
         self.keys = np.concatenate([singles, pairs])
@@ -156,13 +166,15 @@ def count_ngrams(chunks: DataFrame, parts: int) -> DataFrame:
     tokens, all tokens, and how many pairs occur once, twice and so on.
     """
 
+    def ask_for(chunk: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+        ngrams = Ngrams(docs)
+        seen = ngrams.counts(~docs.column(1).to_numpy(zero_copy_only=False).astype(bool))
+        return _asked(parts, chunk, ngrams.keys, seen.astype(np.int32))
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                docs = from_bytes(data.as_buffer())
-                ngrams = Ngrams(docs)
-                seen = ngrams.counts(~docs.column(1).to_numpy(zero_copy_only=False).astype(bool))
-                yield _asked(parts, chunk, ngrams.keys, seen.astype(np.int32))
+                yield ask_for(chunk, from_bytes(data.as_buffer()))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, (keys, seen) = _requests(batches, "u8", "i4")
@@ -223,42 +235,45 @@ def score_texts(docs: DataFrame) -> DataFrame:
     worth = discounts(list(sums[2:]))
     whole = total + 0.5 * (distinct + 1)
 
+    def look_at(chunk: int, texts: pa.RecordBatch, found: pa.Scalar) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """What a chunk asks about its tokens, and its own state until the answers come."""
+        ngrams = Ngrams(texts)
+        order, ends = exchange.places(parts, ngrams.keys)
+        answers = np.empty(len(order), np.int64)
+        answers[order] = _collected(found, ends, "i8")
+        single, pair, report = answers[: ngrams.singles] >> 1, answers[ngrams.singles :] >> 1, (answers[ngrams.singles :] & 1).astype(bool)
+        lower = (single + 0.5) / whole
+        # Half a count is left over after every token, so that there is always something to back off with.
+        higher = np.where(pair > DISCOUNTED, pair, worth[np.minimum(pair, DISCOUNTED)]) / (single[ngrams.pair_before] + 0.5)
+        base = np.log10(lower)[ngrams.token]
+        hit = (pair > 0)[ngrams.pair]
+        score = base.copy()
+        score[hit] = np.log10(higher[ngrams.pair[hit]])
+        missed = np.flatnonzero(~hit)
+        kept = np.bincount(ngrams.pair_before[report], higher[report], ngrams.singles)
+        below = np.bincount(ngrams.pair_before[report], lower[ngrams.pair_token[report]], ngrams.singles)
+        asked = kept > 0
+        asked[ngrams.before[missed]] = True
+        keys = ngrams.keys[: ngrams.singles][asked]
+        order, ends = exchange.places(parts, keys)
+        position = np.zeros(ngrams.singles, np.int32)
+        position[np.flatnonzero(asked)[order]] = np.arange(len(order))
+        misses = np.bincount(np.repeat(np.arange(len(texts)), ngrams.sizes)[missed], minlength=len(texts))
+        state = pa.record_batch(
+            [texts.column(0), texts.column(1), *map(pa.array, (ngrams.sizes, np.add.reduceat((single > 0)[ngrams.token].astype(np.int64), ngrams.begins), np.add.reduceat(base, ngrams.begins), np.add.reduceat(score, ngrams.begins), misses))],
+            names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "misses"],
+        )
+        rows = _asked(parts, chunk, keys, kept[asked], below[asked])
+        nothing = pa.nulls(len(rows), pa.binary())
+        asks = pa.record_batch([*rows.columns, nothing, nothing, nothing], names=[*rows.schema.names, "state", "missed", "ends"])
+        own = [[None], [None], [None], [None], [chunk], [to_bytes(state)], [squeeze(position[ngrams.before[missed]])], [squeeze(ends)]]
+        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return asks, pa.record_batch([pa.array(v, k) for v, k in zip(own, kinds)], names=asks.schema.names)
+
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                texts = from_bytes(data.as_buffer())
-                ngrams = Ngrams(texts)
-                order, ends = exchange.places(parts, ngrams.keys)
-                answers = np.empty(len(order), np.int64)
-                answers[order] = _collected(found, ends, "i8")
-                single, pair, report = answers[: ngrams.singles] >> 1, answers[ngrams.singles :] >> 1, (answers[ngrams.singles :] & 1).astype(bool)
-                lower = (single + 0.5) / whole
-                # Half a count is left over after every token, so that there is always something to back off with.
-                higher = np.where(pair > DISCOUNTED, pair, worth[np.minimum(pair, DISCOUNTED)]) / (single[ngrams.pair_before] + 0.5)
-                base = np.log10(lower)[ngrams.token]
-                hit = (pair > 0)[ngrams.pair]
-                score = base.copy()
-                score[hit] = np.log10(higher[ngrams.pair[hit]])
-                missed = np.flatnonzero(~hit)
-                kept = np.bincount(ngrams.pair_before[report], higher[report], ngrams.singles)
-                below = np.bincount(ngrams.pair_before[report], lower[ngrams.pair_token[report]], ngrams.singles)
-                asked = kept > 0
-                asked[ngrams.before[missed]] = True
-                keys = ngrams.keys[: ngrams.singles][asked]
-                order, ends = exchange.places(parts, keys)
-                position = np.zeros(ngrams.singles, np.int32)
-                position[np.flatnonzero(asked)[order]] = np.arange(len(order))
-                misses = np.bincount(np.repeat(np.arange(len(texts)), ngrams.sizes)[missed], minlength=len(texts))
-                state = pa.record_batch(
-                    [texts.column(0), texts.column(1), *map(pa.array, (ngrams.sizes, np.add.reduceat((single > 0)[ngrams.token].astype(np.int64), ngrams.begins), np.add.reduceat(base, ngrams.begins), np.add.reduceat(score, ngrams.begins), misses))],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "misses"],
-                )
-                rows = _asked(parts, chunk, keys, kept[asked], below[asked])
-                nothing = pa.nulls(len(rows), pa.binary())
-                yield pa.record_batch([*rows.columns, nothing, nothing, nothing], names=[*rows.schema.names, "state", "missed", "ends"])
-                own = [[None], [None], [None], [None], [chunk], [to_bytes(state)], [squeeze(position[ngrams.before[missed]])], [squeeze(ends)]]
-                kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.record_batch([pa.array(v, k) for v, k in zip(own, kinds)], names=[*rows.schema.names, "state", "missed", "ends"])
+                yield from look_at(chunk, from_bytes(data.as_buffer()), found)
 
     def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, (keys, kept, below) = _requests(batches, "u8", "f8", "f8")
