@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.llm.stored import stored
 from listenlake.llm.text_arrays import WHITE_SPACE, signed, slices
 from listenlake.session import run_dir
 from listenlake.sources.tables import read_table
@@ -107,7 +108,8 @@ def drop_shared_lines(docs: DataFrame, lines: DataFrame, counts: DataFrame, min_
 
     Adds n_lines (before dropping) and n_dropped.
     """
-    shared = counts.where(F.col("docs") >= min_docs).select("key")
+    # Written first, so that the join can split a line that most documents have.
+    shared = stored(counts.where(F.col("docs") >= min_docs).select("key"), "shared")
     dropped = lines.join(shared, "key", "left_semi").groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_at"))
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     stays = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("_at", at))
