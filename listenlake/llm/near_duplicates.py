@@ -253,9 +253,13 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     several = own.groupBy("doc_id").agg(F.min("set_key").alias("b"), F.max("set_key").alias("top")).where("b != top").select("doc_id", "b")
     linked = components(tasks.mapInArrow(join, "a long, b long").unionByName(own.join(several, "doc_id").select(F.col("set_key").alias("a"), "b")))
 
-    group = summaries.join(linked, F.col("set_key") == F.col("node"), "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("group"))
-    lowest = group.where("group is not null").groupBy(F.col("group").alias("_group")).agg(F.min("doc_id").alias("component_id"))
-    return group.join(lowest, F.col("group") == F.col("_group"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Sets get the smallest doc_id of their component. Each table is written before it is joined,
+    # so that the join can split a component or a set that holds much of the corpus.
+    sets = summaries.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    sets = stored(sets.join(linked, F.col("set_key") == F.col("node"), "left").select("set_key", "first", F.coalesce("component", "set_key").alias("component")), "components")
+    lowest = stored(sets.groupBy("component").agg(F.min("first").alias("component_id")), "lowest")
+    named = stored(sets.join(lowest, "component").select("set_key", "component_id"), "named")
+    return summaries.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
