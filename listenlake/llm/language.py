@@ -18,9 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.llm.sampling import labelled_sample
 from listenlake.llm.text_arrays import Texts, slices
 from listenlake.sources.tables import read_table
 
@@ -80,9 +81,7 @@ def train(texts: list[str], languages: list[str]) -> LanguageModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from up to `sample` texts of each language in (doc_id, text, lang)."""
     labelled = labelled.select("doc_id", "text", "lang")
-    mixed = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where("lang is not null").select("doc_id", "lang").withColumn("_place", F.row_number().over(mixed)).where(F.col("_place") <= sample)
-    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
+    chosen = F.broadcast(labelled_sample(labelled, "lang", sample).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
     rows = labelled.join(chosen, (F.col("doc_id") == F.col("_id")) & (F.col("lang") == F.col("_lang"))).where("text is not null").select("lang", "text").collect()
     rows = sorted((r.lang, r.text) for r in rows)
     return train([text for _, text in rows], [lang for lang, _ in rows])

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.llm.sampling import labelled_sample
 from listenlake.llm.text_arrays import WHITE_SPACE, Texts, covered, grams, mix, slices
 from listenlake.sources.tables import read_table
 
@@ -156,11 +157,7 @@ def train_field(sequences: list[np.ndarray], labels: list[int], steps: int = 150
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineField | None:
     """Train the field on a bounded sample of labelled documents (``sample`` for each class)."""
-    chosen = None
-    for quality in (0, 1):
-        part = labels.where(F.col("quality") == quality).select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_label"))
-        part = part.where("_id is not null").orderBy(F.xxhash64("_id"), "_id").limit(sample)
-        chosen = part if chosen is None else chosen.unionByName(part)
+    chosen = labelled_sample(labels.where("quality in (0, 1)"), "quality", sample).select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_label"))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "_label")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
