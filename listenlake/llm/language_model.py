@@ -21,18 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.llm import exchange
+from listenlake.llm import chunks, exchange
 from listenlake.llm.stored import stored
 from listenlake.llm.text_arrays import WHITE_SPACE, mix, slices
 from listenlake.sources.tables import read_table
 
-#: A chunk is closed when it has this much text or this many documents.
-CHUNK_BYTES = 12 << 20
-CHUNK_DOCS = 50_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -41,58 +37,6 @@ _LAST_BIT = np.uint64(1)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
-
-
-def expand(data: bytes, kind: str, length: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, length * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
-
-
-def to_bytes(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def from_bytes(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data).read_next_batch()
-
-
-def chunked(docs: DataFrame) -> DataFrame:
-    """(chunk, docs): runs of documents, each run as one compressed value."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        held: list[pa.RecordBatch] = []
-        size = count = 0
-
-        def close() -> pa.RecordBatch:
-            together = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            return pa.record_batch([pa.array([number]), pa.array([to_bytes(together)], pa.binary())], names=["chunk", "docs"])
-
-        for batch in batches:
-            for low, high, texts in slices(batch.column(2)):
-                held.append(batch.slice(low, high - low))
-                size, count = size + len(texts.data), count + len(texts)
-                if size >= CHUNK_BYTES or count >= CHUNK_DOCS:
-                    yield close()
-                    held, size, count, number = [], 0, 0, number + 1
-        if held:
-            yield close()
-
-    return docs.select("doc_id", "held_out", "text").mapInArrow(run, "chunk long, docs binary")
-
-
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, where each first stands, and for every key its number among them."""
-    order, begins, _ = _groups(keys)
-    number = np.empty(len(keys), np.int32)
-    number[order] = np.repeat(np.arange(len(begins), dtype=np.int32), np.diff(np.append(begins, len(keys))))
-    return keys[order[begins]], order[begins], number
-
-
 class Ngrams:
     """The distinct tokens and pairs of a chunk and where they stand.
 
@@ -112,10 +56,10 @@ class Ngrams:
         is_word[self.begins + self.sizes - 1] = False
         tokens[is_word] = np.concatenate(words) & ~_LAST_BIT
         del words, is_word
-        singles, _, self.token = _numbered(tokens)
+        singles, _, self.token = chunks.numbered(tokens)
         self.before = np.roll(self.token, 1)  # the last token of a chunk is an end, too
         tokens += mix(singles)[self.before]
-        pairs, first, self.pair = _numbered(mix(tokens) | _LAST_BIT)
+        pairs, first, self.pair = chunks.numbered(mix(tokens) | _LAST_BIT)
         self.pair_token, self.pair_before = self.token[first], self.before[first]
         self.singles = len(singles)
         self.keys = np.concatenate([singles, pairs])
@@ -126,39 +70,7 @@ class Ngrams:
         return np.concatenate([np.bincount(self.token, each, self.singles), np.bincount(self.pair, each, len(self.keys) - self.singles)]).astype(np.int64)
 
 
-def _asked(parts: int, chunk: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    rows = exchange.pack(parts, keys, *values)
-    return rows.append_column("chunk", pa.array([chunk] * len(rows), pa.int64()))
-
-
-def _requests(batches: Iterator[pa.RecordBatch], *kinds: str) -> tuple[list[tuple[int, int, int]], list[np.ndarray]]:
-    """(chunk, part, number of keys) of every row a task received, and their keys and values."""
-    rows: list[tuple[int, int, int]] = []
-    found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in kinds]
-    for batch in batches:
-        for part, *packed, chunk in zip(*(column.to_pylist() for column in batch.columns)):
-            for array, data, kind in zip(found, packed, kinds):
-                array.append(np.frombuffer(data, kind))
-            rows.append((chunk, part, len(packed[0]) // 8))
-    return rows, [np.concatenate(arrays) for arrays in found]
-
-
-def _answers(rows: list[tuple[int, int, int]], values: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    at = 0
-    for chunk, part, size in rows:
-        yield chunk, part, squeeze(values[at : at + size])
-        at += size
-
-
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order that sorts the keys, where each distinct one begins in it, and how often it occurs."""
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return order, begins, np.diff(np.append(begins, len(keys)))
-
-
-def count_ngrams(chunks: DataFrame, parts: int) -> DataFrame:
+def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
     """The table of n-gram counts, dealt by hash: (chunk, part, found, summary).
 
     `found` has, for each key the chunk asked for, twice its count in all training texts, plus
@@ -169,27 +81,27 @@ def count_ngrams(chunks: DataFrame, parts: int) -> DataFrame:
     def ask_for(chunk: int, docs: pa.RecordBatch) -> pa.RecordBatch:
         ngrams = Ngrams(docs)
         seen = ngrams.counts(~docs.column(1).to_numpy(zero_copy_only=False).astype(bool))
-        return _asked(parts, chunk, ngrams.keys, seen.astype(np.int32))
+        return chunks.asked(parts, chunk, ngrams.keys, seen.astype(np.int32))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                yield ask_for(chunk, from_bytes(data.as_buffer()))
+                yield ask_for(chunk, chunks.from_bytes(data.as_buffer()))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, (keys, seen) = _requests(batches, "u8", "i4")
-        order, begins, often = _groups(keys)
+        rows, (keys, seen) = chunks.requests(batches, "u8", "i4")
+        order, begins, often = chunks.groups(keys)
         sums = np.add.reduceat(seen[order].astype(np.int64), begins) if len(keys) else np.zeros(0, np.int64)
         found = np.empty(len(keys), np.int64)
         found[order] = np.repeat(2 * sums, often)
         found[order[begins]] += sums > 0
         single = (keys[order[begins]] & _LAST_BIT) == 0
         summary = [int((sums[single] > 0).sum()), int(sums[single].sum()), *(int((sums[~single] == n).sum()) for n in range(1, DISCOUNTED + 2))]
-        for chunk, part, data in _answers(rows, found):
+        for chunk, part, data in chunks.answers(rows, found):
             yield pa.record_batch([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([data]), pa.array([None], pa.list_(pa.int64()))], names=["chunk", "part", "found", "summary"])
         yield pa.record_batch([pa.array([None], pa.int64()), pa.array([None], pa.int32()), pa.array([None], pa.binary()), pa.array([summary])], names=["chunk", "part", "found", "summary"])
 
-    asked = chunks.mapInArrow(ask, "part int, keys binary, value0 binary, chunk long")
+    asked = texts.mapInArrow(ask, "part int, keys binary, value0 binary, chunk long")
     return exchange.deal(asked, parts).mapInArrow(total, "chunk long, part int, found binary, summary array<long>")
 
 
@@ -210,26 +122,14 @@ def discounts(often: list[int]) -> np.ndarray:
     return values
 
 
-def with_answers(chunks: DataFrame, answers: DataFrame) -> DataFrame:
-    """Every chunk with the answers to it, in order of their parts."""
-    own = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "found"))).alias("answers"))
-    return chunks.join(own, "chunk", "left").select(*chunks.columns, F.col("answers.found").alias("found"))
-
-
-def _collected(found: pa.Scalar, ends: np.ndarray, kind: str) -> np.ndarray:
-    """All answers to a chunk, in the order in which its keys were packed."""
-    sizes = np.diff(ends, prepend=0)
-    return np.concatenate([np.zeros(0, kind), *(expand(data, kind, size) for data, size in zip(found.as_py() or [], sizes[sizes > 0]))])
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Token counts, unigram score and model score of (doc_id, held_out, text).
 
     The model learns from the rows that are not held out.
     """
     parts = exchange.partitions(docs.sparkSession)
-    chunks = stored(chunked(docs), "chunks")
-    counts = stored(count_ngrams(chunks, parts), "counts")
+    texts = stored(chunks.chunked(docs.select("doc_id", "held_out", "text")), "chunks")
+    counts = stored(count_ngrams(texts, parts), "counts")
     sums = counts.where("summary is not null").agg(*(F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(DISCOUNTED + 3))).first()
     distinct, total = sums[0], sums[1]
     worth = discounts(list(sums[2:]))
@@ -238,9 +138,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def look_at(chunk: int, texts: pa.RecordBatch, found: pa.Scalar) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """What a chunk asks about its tokens, and its own state until the answers come."""
         ngrams = Ngrams(texts)
-        order, ends = exchange.places(parts, ngrams.keys)
-        answers = np.empty(len(order), np.int64)
-        answers[order] = _collected(found, ends, "i8")
+        answers = chunks.answered(parts, ngrams.keys, found, "i8")
         single, pair, report = answers[: ngrams.singles] >> 1, answers[ngrams.singles :] >> 1, (answers[ngrams.singles :] & 1).astype(bool)
         lower = (single + 0.5) / whole
         # Half a count is left over after every token, so that there is always something to back off with.
@@ -263,40 +161,40 @@ def score_texts(docs: DataFrame) -> DataFrame:
             [texts.column(0), texts.column(1), *map(pa.array, (ngrams.sizes, np.add.reduceat((single > 0)[ngrams.token].astype(np.int64), ngrams.begins), np.add.reduceat(base, ngrams.begins), np.add.reduceat(score, ngrams.begins), misses))],
             names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "misses"],
         )
-        rows = _asked(parts, chunk, keys, kept[asked], below[asked])
+        rows = chunks.asked(parts, chunk, keys, kept[asked], below[asked])
         nothing = pa.nulls(len(rows), pa.binary())
         asks = pa.record_batch([*rows.columns, nothing, nothing, nothing], names=[*rows.schema.names, "state", "missed", "ends"])
-        own = [[None], [None], [None], [None], [chunk], [to_bytes(state)], [squeeze(position[ngrams.before[missed]])], [squeeze(ends)]]
+        own = [[None], [None], [None], [None], [chunk], [chunks.to_bytes(state)], [chunks.squeeze(position[ngrams.before[missed]])], [chunks.squeeze(ends)]]
         kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         return asks, pa.record_batch([pa.array(v, k) for v, k in zip(own, kinds)], names=asks.schema.names)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                yield from look_at(chunk, from_bytes(data.as_buffer()), found)
+                yield from look_at(chunk, chunks.from_bytes(data.as_buffer()), found)
 
     def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, (keys, kept, below) = _requests(batches, "u8", "f8", "f8")
-        order, begins, often = _groups(keys)
+        rows, (keys, kept, below) = chunks.requests(batches, "u8", "f8", "f8")
+        order, begins, often = chunks.groups(keys)
         if len(keys):
             left, free = (np.maximum(1 - np.add.reduceat(v[order], begins), 1e-12) for v in (kept, below))
             weights = np.empty(len(keys))
             weights[order] = np.repeat(np.log10(left / free), often)
-            for chunk, part, data in _answers(rows, weights):
+            for chunk, part, data in chunks.answers(rows, weights):
                 yield pa.record_batch([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([data])], names=["chunk", "part", "found"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for state, missed, ends, found in zip(*batch.columns[1:]):
-                docs = from_bytes(state.as_buffer())
+                docs = chunks.from_bytes(state.as_buffer())
                 misses = docs.column(6).to_numpy()
-                weights = _collected(found, expand(ends.as_py(), "i8", parts), "f8")[expand(missed.as_py(), "i4", misses.sum())]
+                weights = chunks.collected(found, chunks.expand(ends.as_py(), "i8", parts), "f8")[chunks.expand(missed.as_py(), "i4", misses.sum())]
                 scores = docs.column(5).to_numpy() + np.bincount(np.repeat(np.arange(len(docs)), misses), weights, len(docs))
                 yield pa.record_batch([*docs.columns[:5], pa.array(scores)], names=docs.schema.names[:6])
 
-    looked = stored(with_answers(chunks, counts.where("chunk is not null")).mapInArrow(look, "part int, keys binary, value0 binary, value1 binary, chunk long, state binary, missed binary, ends binary"), "scores")
+    looked = stored(chunks.with_answers(texts, counts.where("chunk is not null")).mapInArrow(look, "part int, keys binary, value0 binary, value1 binary, chunk long, state binary, missed binary, ends binary"), "scores")
     weights = exchange.deal(looked.where("part is not null").select("part", "keys", "value0", "value1", "chunk"), parts).mapInArrow(back_off, "chunk long, part int, found binary")
-    scored = with_answers(looked.where("part is null").select("chunk", "state", "missed", "ends"), weights).mapInArrow(finish, _SCORES)
+    scored = chunks.with_answers(looked.where("part is null").select("chunk", "state", "missed", "ends"), weights).mapInArrow(finish, _SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 

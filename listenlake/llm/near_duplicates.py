@@ -1,12 +1,13 @@
 """Link documents whose sets of word n-grams are nearly equal (n-gram Jaccard join).
 
-The sets of linked documents differ in few n-grams. Cutting the range of n-gram hashes into
-more parts than two such sets may differ in leaves at least one part the same in both, so
-sets that agree on no part are never compared. Sets that do, directly or through others,
-form a block, and each block is joined in a prefix tree: its sets, in one global order of
-n-grams, are visited as the tree's paths. The overlaps with all other sets are kept along
-the path, shared by the sets below, and a subtree is left out when even its remaining n-grams
-can't lift any overlap to the threshold, or when all that could be linked is linked already.
+A document is left out at once if too many of its n-grams stand in no other document. The
+sets of linked documents differ in few n-grams. Cutting the range of n-gram hashes into more
+parts than two such sets may differ in leaves at least one part the same in both, so sets
+that agree on no part are never compared. Sets that do, directly or through others, form a
+block, and each block is joined in a prefix tree: its sets, in one global order of n-grams,
+are visited as the tree's paths. The overlaps with all other sets are kept along the path,
+shared by the sets below, and a subtree is left out when even its remaining n-grams can't
+lift any overlap to the threshold, or when all that could be linked is linked already.
 
 Sets are compared whole and no candidates are dropped. Equal sets are compared once. A block
 with more than ``BLOCK`` n-grams is cut into chunks, and each pair of chunks is a task of its
@@ -20,13 +21,14 @@ count as one document with several sets. Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.llm import exchange
+from listenlake.llm import chunks, exchange
 from listenlake.llm.components import components
 from listenlake.llm.stored import stored
 from listenlake.llm.text_arrays import WHITE_SPACE, Texts, grams, mix, signed, slices
@@ -34,7 +36,7 @@ from listenlake.sources.tables import read_table
 
 BLOCK = 3_000_000
 #: Sets of one size class have at most this many times the n-grams of the smallest.
-CLASS_WIDTH = 1.5
+CLASS_WIDTH = 1.25
 
 
 def ngram_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +56,33 @@ def ngram_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
 
 
+def chunk_sets(docs: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram sets of all texts of a chunk, as `ngram_sets` gives them."""
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, _, texts in slices(docs.column(1), lower=True):
+        own, firsts = ngram_sets(texts, n)
+        hashes.append(own)
+        sizes.append(np.diff(firsts))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
+
+
 def set_keys(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """A hash for each set; equal sets have equal ones."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
     return mix(sums[firsts[1:]] - sums[firsts[:-1]])
 
 
+@cache
+def _spare(parts: int, size: float) -> int:
+    """How many parts to add so that hardly any set of this size leaves more than those empty."""
+    for deviations in (4, 3, 2, 1):
+        for spare in range(parts + 1):
+            empty = (parts + spare) * np.exp(-size / (parts + spare))
+            if parts > 1 and spare >= empty + deviations * np.sqrt(empty):
+                return spare
+    return 0 if parts == 1 else 1
+
+
 def size_class(size: int, percent: int) -> list[tuple[int, int, int]]:
     """(class, parts, empty parts to spare) under which a set of this size is looked up.
 
@@ -70,7 +93,7 @@ def size_class(size: int, percent: int) -> list[tuple[int, int, int]]:
         high = max(low + 1, int(low * CLASS_WIDTH))
         if size < high:
             differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-            spare = int(1.5 * differ * np.exp(-low / (differ + 1))) + 1 if differ else 0
+            spare = _spare(differ + 1, low * percent / 100)
             found.append((number, differ + 1 + spare, spare))
         low, number = high, number + 1
     return found
@@ -82,7 +105,7 @@ def signatures(hashes: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[np
     classes = {size: size_class(size, percent) for size in np.unique(sizes[sizes > 0]).tolist()}
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     spread = mix(hashes + np.uint64(1))
-    for which in (0, 1):
+    for which in range(max(map(len, classes.values()), default=0)):
         chosen = np.array([classes[s][which] if s and which < len(classes[s]) else (0, 0, 0) for s in sizes.tolist()], dtype=np.int64).reshape(-1, 3)
         number, parts, spare = chosen[:, 0], chosen[:, 1], chosen[:, 2]
         owner = np.repeat(np.arange(len(sizes)), np.where(parts > 0, sizes, 0))
@@ -181,28 +204,46 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Documents are linked when 100 * |intersection| >= percent * |union| of their sets of
     `words`-word shingles; component_id is the smallest doc_id reachable over links.
     """
-    spark = docs.sparkSession
-    parts = exchange.partitions(spark)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    parts = exchange.partitions(docs.sparkSession)
+    texts = stored(chunks.chunked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))), "chunks")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                hashes, _ = chunk_sets(chunks.from_bytes(data.as_buffer()), words)
+                order, begins, often = chunks.groups(hashes)
+                yield chunks.asked(parts, chunk, hashes[order[begins]], often > 1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tell the chunks which n-grams stand in more than one document."""
+        rows, (keys, several) = chunks.requests(batches, "u8", "?")
+        order, begins, often = chunks.groups(keys)
+        shared = np.zeros(len(keys), bool)
+        if len(keys):
+            shared[order] = np.repeat(np.logical_or.reduceat(several[order], begins) | (often > 1), often)
+        for chunk, part, data in chunks.answers(rows, shared):
+            yield pa.record_batch([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([data])], names=["chunk", "part", "found"])
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size and key of every set; the n-grams, too, of each set that may be linked, once for a chunk."""
         for batch in batches:
-            for low, high, found in slices(batch.column(1), lower=True):
-                hashes, firsts = ngram_sets(found, words)
-                yield pa.record_batch([batch.column(0).slice(low, high - low), pa.array(np.diff(firsts)), signed(set_keys(hashes, firsts))], names=["doc_id", "n_shingles", "set_key"])
+            for data, found in zip(batch.column(1), batch.column(2)):
+                rows = chunks.from_bytes(data.as_buffer())
+                hashes, firsts = chunk_sets(rows, words)
+                keys, _, number = chunks.numbered(hashes)
+                shared = np.concatenate([[0], np.cumsum(chunks.answered(parts, keys, found, "?")[number])])
+                sizes, own = np.diff(firsts), set_keys(hashes, firsts)
+                once = np.zeros(len(own), bool)
+                once[np.unique(own, return_index=True)[1]] = True
+                near = once & (sizes > 0) & (100 * np.diff(shared[firsts]) >= percent * sizes)
+                sets = [hashes[a:b].tobytes() if keep else None for a, b, keep in zip(firsts[:-1], firsts[1:], near)]
+                yield pa.record_batch([rows.column(0), pa.array(sizes), signed(own), pa.array(sets, pa.binary())], names=["doc_id", "n_shingles", "set_key", "hashes"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for _, _, found in slices(batch.column(0), lower=True):
-                hashes, firsts = ngram_sets(found, words)
-                keys, owners = signatures(hashes, firsts, percent)
-                held.append((keys, set_keys(hashes, firsts)[owners]))
-                if sum(len(k) for k, _ in held) > 2_000_000:
-                    yield exchange.pack(parts, *map(np.concatenate, zip(*held)))
-                    held = []
-        if held:
-            yield exchange.pack(parts, *map(np.concatenate, zip(*held)))
+            firsts = np.concatenate([[0], np.cumsum(batch.column(1).to_numpy())])
+            keys, owners = signatures(exchange.blob(batch.column(2), "u8"), firsts, percent)
+            yield exchange.pack(parts, keys, batch.column(0).to_numpy()[owners])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets = exchange.unpack(batches, "u8", "i8")
@@ -214,28 +255,18 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         pairs = np.unique(np.stack([sets[apart], lowest[apart]], axis=1), axis=0)
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    summaries = stored(texts.mapInArrow(summarize, "doc_id long, n_shingles long, set_key long"), "sets")
-    dealt = exchange.deal(texts.select("text").mapInArrow(look_up, exchange.schema(1)), parts)
+    asked = exchange.deal(texts.mapInArrow(ask, "part int, keys binary, value0 binary, chunk long"), parts)
+    answers = asked.mapInArrow(compare, "chunk long, part int, found binary")
+    summaries = stored(chunks.with_answers(texts, answers).mapInArrow(summarize, "doc_id long, n_shingles long, set_key long, hashes binary"), "sets")
+    near = stored(summaries.where("hashes is not null").groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("hashes").alias("hashes")), "near")
+    dealt = exchange.deal(near.mapInArrow(look_up, exchange.schema(1)), parts)
     blocks = stored(components(dealt.mapInArrow(meet, "a long, b long")), "blocks")
 
-    # One document stands for each set; blocks over the limit are cut into chunks that meet in pairs.
-    chosen = summaries.where("n_shingles > 0").groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_shingles"), F.col("doc_id")).alias("one")).select("set_key", "one.*")
-    chosen = chosen.join(blocks, F.col("set_key") == F.col("node"))
-    chunks = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("chunks"))
+    # Blocks over the limit are cut into chunks that meet in pairs.
+    blocks = near.join(blocks, F.col("set_key") == F.col("node"))
+    counts = blocks.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("set_key"), F.col("chunks")).cast("int")
-    numbers = F.sequence(F.lit(0), F.col("chunks") - 1)
-    own_tasks = F.transform(numbers, lambda other: F.xxhash64("component", F.least(chunk, other), F.greatest(chunk, other)))
-    chosen = chosen.join(chunks, "component").select(F.col("doc_id").alias("_id"), F.col("set_key").alias("_set"), own_tasks.alias("_tasks"))
-    near = texts.join(chosen.hint("shuffle_hash"), texts["doc_id"] == chosen["_id"]).select("text", "_set", "_tasks")
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, found in slices(batch.column(0), lower=True):
-                hashes, firsts = ngram_sets(found, words)
-                keys = set_keys(hashes, firsts).view(np.int64)
-                wanted = keys == batch.column(1)[low:high].to_numpy()  # a repeated doc_id may have other sets
-                sets = [hashes[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
-                yield pa.record_batch([batch.column(2).slice(low, high - low), pa.array(keys), pa.array(np.diff(firsts)), pa.array(sets, pa.binary())], names=["tasks", "set_key", "size", "hashes"]).filter(pa.array(wanted))
+    own_tasks = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.xxhash64("component", F.least(chunk, other), F.greatest(chunk, other)))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _tasks(batches):
@@ -246,8 +277,9 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if links:
                     yield pa.record_batch([pa.array([keys[i] for i, _ in links]), pa.array([keys[j] for _, j in links])], names=["a", "b"])
 
-    sets = near.mapInArrow(gather, "tasks array<long>, set_key long, size long, hashes binary")
-    tasks = sets.select(F.explode("tasks").alias("task"), "set_key", "size", "hashes").repartition(parts, "task").sortWithinPartitions("task")
+    tasks = blocks.join(counts, "component").select(F.explode(own_tasks).alias("task"), "set_key", "size", "hashes")
+    tasks = tasks.repartition(parts, "task").sortWithinPartitions("task")
+
     # A repeated doc_id is one document: its sets belong together.
     own = summaries.where("doc_id is not null and n_shingles > 0")
     several = own.groupBy("doc_id").agg(F.min("set_key").alias("b"), F.max("set_key").alias("top")).where("b != top").select("doc_id", "b")

@@ -4,12 +4,12 @@ A window is ``WINDOW`` consecutive words of one document. A word goes if any win
 covers it also begins in a document with a smaller doc_id, so of every repeated passage the
 copy in the first document stays. Windows are judged on the input, not on what is left.
 
-The windows of all documents are hashed and dealt out by hash, so that equal windows meet in
-one task; it tells each later document which of its windows came before. A document's whole
-words are then read again and the covered ones removed. Work and shuffled data grow with the
-number of words. (Suffix automata of reference shards, through which every document streams,
-give the same spans for a fixed reference; here the reference is the corpus itself, and each
-document would have to pass through every shard.)
+Documents are gathered into chunks. A chunk asks once for every distinct window it holds,
+with the smallest doc_id it knows for it; equal windows of all chunks meet in one task, which
+tells each chunk whether the window stands in a smaller document elsewhere. Work and shuffled
+data grow with the number of words. (Suffix automata of reference shards, through which every
+document streams, give the same spans for a fixed reference; here the reference is the corpus
+itself, and each document would have to pass through every shard.)
 
 Kept words are joined by one space. Null and empty texts have no words. Rows without a doc_id
 keep all their words and take none from others. Rows that repeat a doc_id don't count as
@@ -25,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.llm import exchange
+from listenlake.llm import chunks, exchange
+from listenlake.llm.stored import stored
 from listenlake.llm.text_arrays import WHITE_SPACE, Texts, covered, grams, slices
 from listenlake.sources.tables import read_table
 
 WINDOW = 13
-#: Window hashes that a task gathers before it packs them.
-PACKED = 3_000_000
+_NO_ID = np.iinfo(np.int64).max
 
 
 def _windows(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,82 +57,73 @@ def _joined(texts: Texts, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarr
     return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~last])])
 
 
+class ChunkWindows:
+    """The windows of a chunk's texts: their distinct hashes, and the smallest doc_id of each."""
+
+    def __init__(self, docs: pa.RecordBatch, window: int) -> None:
+        hashes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+        for low, high, texts in slices(docs.column(1)):
+            _, _, firsts, at, found = _windows(texts, window)
+            hashes.append(found)
+            rows.append(np.repeat(np.arange(low, high, dtype=np.int32), np.diff(np.searchsorted(at, firsts))))
+        together = np.concatenate(hashes)
+        self.ids = docs.column(0).fill_null(_NO_ID).to_numpy()[np.concatenate(rows)]
+        order, begins, often = chunks.groups(together)
+        self.keys = together[order[begins]]
+        self.lowest = np.minimum.reduceat(self.ids[order], begins) if len(order) else self.ids
+        self.number = np.empty(len(order), np.int32)
+        self.number[order] = np.repeat(np.arange(len(begins), dtype=np.int32), often)
+
+    def repeated(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Which windows stand in an earlier document, given the keys that do so in other chunks."""
+        return (elsewhere[self.number] | (self.ids > self.lowest[self.number])) & (self.ids != _NO_ID)
+
+
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, n_words, n_removed, text) of every document, without passages of earlier ones."""
     parts = exchange.partitions(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = stored(chunks.chunked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))), "chunks")
+
+    def ask_for(chunk: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        own = ChunkWindows(rows, window)
+        return chunks.asked(parts, chunk, own.keys, own.lowest)
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for low, high, found in slices(batch.column(1)):
-                _, _, firsts, at, hashes = _windows(found, window)
-                bounds = np.searchsorted(at, firsts)
-                held.append((hashes, np.repeat(ids[low:high], np.diff(bounds))))
-                if sum(len(h) for h, _ in held) > PACKED:
-                    yield packed(held)
-                    held = []
-        if held:
-            yield packed(held)
-
-    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        """Hashes of each partition in runs of one document: its id and the length of its run."""
-        hashes, ids = map(np.concatenate, zip(*held))
-        part = ((hashes >> np.uint64(33)) % np.uint64(parts)).astype(np.uint16 if parts < 65536 else np.uint32)
-        order = np.argsort(part, kind="stable")
-        part, hashes, ids = part[order], hashes[order], ids[order]
-        begins = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (part[1:] != part[:-1])])) if len(ids) else np.zeros(0, np.int64)
-        runs = np.diff(np.append(begins, len(ids))).astype(np.int32)
-
-        def cut(values: np.ndarray, owner: np.ndarray) -> pa.Array:
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=parts))]) * values.itemsize
-            return pa.Array.from_buffers(pa.binary(), parts, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
-
-        return pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), cut(hashes, part), cut(ids[begins], part[begins]), cut(runs, part[begins])], names=["part", "keys", "value0", "value1"])
+            for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                yield ask_for(chunk, chunks.from_bytes(data.as_buffer()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, runs = exchange.unpack(batches, "u8", "i8", "i4")
-        if not len(hashes):
-            return
-        ids = np.repeat(ids, runs)
-        order = np.argsort(hashes, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        first = np.repeat(np.minimum.reduceat(ids, begins), np.diff(np.append(begins, len(ids))))
-        later = ids > first
-        hashes, ids = hashes[later], ids[later]
-        order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        for low in range(0, len(ids), PACKED):
-            own, found = ids[low : low + PACKED], hashes[low : low + PACKED]
-            begins = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-            ends = pa.py_buffer((8 * np.append(begins, len(own))).astype(np.int32))
-            yield pa.record_batch([pa.array(own[begins]), pa.Array.from_buffers(pa.binary(), len(begins), [None, ends, pa.py_buffer(np.ascontiguousarray(found))])], names=["_id", "seen"])
+        rows, (keys, lowest) = chunks.requests(batches, "u8", "i8")
+        order, begins, often = chunks.groups(keys)
+        earlier = np.zeros(len(keys), bool)
+        if len(keys):
+            earlier[order] = np.repeat(np.minimum.reduceat(lowest[order], begins), often) < lowest[order]
+        for chunk, part, data in chunks.answers(rows, earlier):
+            yield pa.record_batch([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([data])], names=["chunk", "part", "found"])
+
+    def clean_chunk(rows: pa.RecordBatch, found: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        own = ChunkWindows(rows, window)
+        gone, before = own.repeated(chunks.answered(parts, own.keys, found, "?")), 0
+        del own
+        for low, high, part in slices(rows.column(1)):
+            starts, ends, firsts, at, _ = _windows(part, window)
+            removed = covered(at[gone[before : before + len(at)]], window, len(starts))
+            before += len(at)
+            dropped = np.concatenate([[0], np.cumsum(removed)])
+            yield pa.record_batch(
+                [rows.column(0).slice(low, high - low), pa.array(np.diff(firsts)), pa.array(np.diff(dropped[firsts])), _joined(part, starts[~removed], ends[~removed], firsts - dropped[firsts])],
+                names=["doc_id", "n_words", "n_removed", "text"],
+            )
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, found in slices(batch.column(1)):
-                starts, ends, firsts, at, hashes = _windows(found, window)
-                bounds = np.searchsorted(at, firsts)
-                gone = [np.zeros(0, np.int64)]
-                for text, seen in enumerate(batch.column(2)[low:high].to_pylist()):
-                    if seen:
-                        begin, end = bounds[text], bounds[text + 1]
-                        known = np.frombuffer(b"".join(seen), np.uint64)
-                        gone.append(at[begin:end][np.isin(hashes[begin:end], known)])
-                removed = covered(np.concatenate(gone), window, len(starts)) if len(starts) else np.zeros(0, bool)
-                dropped = np.concatenate([[0], np.cumsum(removed)])
-                kept = firsts - dropped[firsts]
-                yield pa.record_batch(
-                    [batch.column(0).slice(low, high - low), pa.array(np.diff(firsts)), pa.array(np.diff(dropped[firsts])), _joined(found, starts[~removed], ends[~removed], kept)],
-                    names=["doc_id", "n_words", "n_removed", "text"],
-                )
-
-    dealt = exchange.deal(texts.where("doc_id is not null").mapInArrow(collect, "part int, keys binary, value0 binary, value1 binary"), parts)
-    seen = dealt.mapInArrow(compare, "_id long, seen binary").groupBy("_id").agg(F.collect_list("seen").alias("seen"))
-    joined = texts.join(seen.hint("shuffle_hash"), texts["doc_id"] == seen["_id"], "left").select("doc_id", "text", "seen")
-    return joined.mapInArrow(clean, "doc_id long, n_words long, n_removed long, text string")
+            for data, found in zip(batch.column(1), batch.column(2)):
+                yield from clean_chunk(chunks.from_bytes(data.as_buffer()), found)
+
+    asked = exchange.deal(texts.mapInArrow(ask, "part int, keys binary, value0 binary, chunk long"), parts)
+    answers = asked.mapInArrow(compare, "chunk long, part int, found binary")
+    return chunks.with_answers(texts, answers).mapInArrow(clean, "doc_id long, n_words long, n_removed long, text string")
 
 
 def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:

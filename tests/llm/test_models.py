@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from listenlake.llm import language, language_model, quality
+from listenlake.llm import chunks, language, language_model, quality
 
 _spec = importlib.util.spec_from_file_location("plain_text_rules", Path(__file__).with_name("plain.py"))
 plain = importlib.util.module_from_spec(_spec)
@@ -76,7 +76,7 @@ def test_language_of_odd_texts(spark, docs, no_docs, texts):
 
 @pytest.mark.parametrize("chunk_docs", [7, 10_000])
 def test_backoff_model(docs, texts, chunk_docs, monkeypatch):
-    monkeypatch.setattr(language_model, "CHUNK_DOCS", chunk_docs)
+    monkeypatch.setattr(chunks, "CHUNK_DOCS", chunk_docs)
     held = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False)))
     found = sorted(map(tuple, language_model.score_texts(held).select("doc_id", "n_tokens", "n_known", "base_score", "score").collect()), key=str)
     expected = sorted(plain.backoff_scores([(r[0], r[0] is not None and r[0] % 4 == 1, r[1]) for r in texts], language_model.discounts), key=str)
