@@ -20,8 +20,8 @@ def whole_seconds(text: Column) -> Column:
 def counter_value(text: Column) -> Column:
     """Number or numeric text -> whole number, halves to even; missing or bad -> 0."""
     stripped = strip_space(text)
-    as_double = F.when(stripped.rlike(_DECIMAL), stripped.try_cast("double"))
-    return F.coalesce(F.rint(as_double).try_cast("bigint"), F.lit(0).cast("bigint"))
+    exact = F.when(stripped.rlike(_DECIMAL), stripped.try_cast("decimal(38,10)"))
+    return F.coalesce(F.bround(exact, 0).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def ratio_2dp(numerator: Column, denominator: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO 8601 date-time: date, 'T', time with seconds, optional fraction,
 # optional 'Z' or +HH:MM / -HH:MM offset.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 NEW_YORK = "America/New_York"
 

@@ -33,15 +33,15 @@ def daily_listening_time(archive: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     )
 
 
-def track_reach_approx(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per track (HyperLogLog++) and exact play counts.
+def track_reach_approx(records: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct listeners per track (theta sketch) and exact play counts.
 
-    Each group carries a fixed-size sketch through the partial aggregation, so the
-    shuffle does not grow with the number of listeners of a popular track.
+    A sketch grows with a track's listeners up to 2 ** log_entries hashes and is exact
+    until then, so small tracks cost little and popular ones stay bounded.
     """
     plays = decode_plays(records).where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
     return plays.groupBy("track_id").agg(
-        F.approx_count_distinct("user_id", relative_error).cast("double").alias("listeners"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries)).cast("double").alias("listeners"),
         F.count(F.lit(1)).alias("plays"),
     )
 

@@ -86,9 +86,8 @@ def schema_passed(output: Column, required: list[str] = REQUIRED_KEYS) -> Column
 
 def unknown_versions(output: Column, source: Column) -> Column:
     """Distinct versions stated in ``output`` that do not occur in ``source``, sorted."""
-    stated = F.coalesce(F.regexp_extract_all(output, F.lit(VERSION), 0), F.array().cast("array<string>"))
-    unknown = F.filter(stated, lambda v: ~F.coalesce(F.instr(source, v) > 0, F.lit(False)))
-    return F.array_sort(F.array_distinct(unknown))
+    stated, known = (F.coalesce(F.regexp_extract_all(text, F.lit(VERSION), 0), F.array().cast("array<string>")) for text in (output, source))
+    return F.array_sort(F.array_except(stated, known))
 
 
 def disallowed_tools(tools: Column, allowed: list[str] = ALLOWED_TOOLS) -> Column:

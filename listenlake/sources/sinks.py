@@ -22,7 +22,9 @@ LEDGER = "_offsets"
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable table is not an empty one
+            raise
         return None
 
 
@@ -114,19 +116,19 @@ def merge_messages(spark: SparkSession, records: DataFrame, table_dir: str) -> N
 def merge_cursors(spark: SparkSession, advanced: DataFrame, cursor_dir: str, saved_at_col: str = "saved_at") -> None:
     """Write the next version of the cursor table: one row per account.
 
-    ``advanced`` holds user_id, last_ts and advanced; accounts whose cursor did not
-    move keep their previous ``saved_at``.
+    ``advanced`` holds user_id, last_ts and advanced. Accounts it lacks stay, cursors never
+    move back, and accounts whose cursor did not move keep their previous ``saved_at``.
     """
     n, current = latest_version(spark, cursor_dir)
     rows = advanced.select("user_id", "last_ts", "advanced")
     if current is not None:
-        rows = rows.join(current.select("user_id", F.col(saved_at_col).alias("_prev_saved")), "user_id", "left")
+        before = current.select("user_id", F.col("last_ts").alias("_prev_ts"), F.col(saved_at_col).alias("_prev_saved"))
+        rows = rows.join(before, "user_id", "full")
     else:
-        rows = rows.withColumn("_prev_saved", F.lit(None).cast("timestamp"))
-    saved = F.when(F.col("advanced") | F.col("_prev_saved").isNull(), F.current_timestamp()).otherwise(
-        F.col("_prev_saved")
-    )
-    rows.select("user_id", "last_ts", saved.alias("saved_at")).write.parquet(f"{cursor_dir}/v={n + 1}")
+        rows = rows.withColumns({"_prev_ts": F.lit(None).cast("timestamp"), "_prev_saved": F.lit(None).cast("timestamp")})
+    moved = F.coalesce(F.col("advanced") & (F.col("_prev_ts").isNull() | (F.col("last_ts") > F.col("_prev_ts"))), F.lit(False))
+    saved = F.when(moved | F.col("_prev_saved").isNull(), F.current_timestamp()).otherwise(F.col("_prev_saved"))
+    rows.select("user_id", F.greatest("last_ts", "_prev_ts").alias("last_ts"), saved.alias("saved_at")).write.parquet(f"{cursor_dir}/v={n + 1}")
 
 
 def append_rows(rows: DataFrame, folder: str) -> None:

@@ -30,7 +30,7 @@ def versions_unknown(output, source):
         return []
     seen = []
     for v in VERSION.findall(output):
-        if v not in (source or "") and v not in seen:
+        if v not in VERSION.findall(source or "") and v not in seen:
             seen.append(v)
     return seen
 
