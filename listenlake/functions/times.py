@@ -21,11 +21,6 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
 
 
-def first_present(*cols: Column) -> Column:
-    """First value that is neither null nor empty; white space counts as text."""
-    return F.coalesce(*[F.nullif(c, F.lit("")) for c in cols])
-
-
 def local_iso(ts: Column, zone: str = NEW_YORK) -> Column:
     """Local ISO text of an instant with the offset in force at that instant.
 

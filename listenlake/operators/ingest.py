@@ -20,10 +20,19 @@ from listenlake.operators.enrich import lookup
 TIME_FIELDS = ("time", "videoAddedTime", "timestamp")
 HEAD_LIMIT = 50
 
+KEY = ("poll_id", "pos")
+TIMED = ("user_id", "polled_at", *TIME_FIELDS)
+#: Further columns that play messages are made of.
+CONTENT = ("videoId", "title", "album", "artists")
 
-def distinct_entries(history: DataFrame) -> DataFrame:
-    """Collapse snapshots that landed twice: rows equal in (poll_id, pos) are copies."""
-    return history.dropDuplicates(["poll_id", "pos"])
+
+def distinct_entries(history: DataFrame, *columns: str) -> DataFrame:
+    """Collapse snapshots that landed twice: (poll_id, pos) and the named columns (by default, all).
+
+    A snapshot that lands twice repeats its rows exactly, so whole rows are compared. That
+    keeps the aggregation hash-based, and only the needed columns are read and moved.
+    """
+    return (history.select(*KEY, *columns) if columns else history).distinct()
 
 
 def _chosen_field() -> Column:
@@ -58,9 +67,9 @@ def resolve_times(entries: DataFrame) -> DataFrame:
     )
 
 
-def timed_entries(history: DataFrame) -> DataFrame:
-    """Distinct entries with a usable play time (rejects left out)."""
-    return resolve_times(distinct_entries(history)).where(~F.col("rejected"))
+def timed_entries(history: DataFrame, *columns: str) -> DataFrame:
+    """Distinct entries with a usable play time (rejects left out) and the named further columns."""
+    return resolve_times(distinct_entries(history, *TIMED, *columns)).where(~F.col("rejected"))
 
 
 def history_entries(history: DataFrame) -> DataFrame:
@@ -86,9 +95,8 @@ def history_entries(history: DataFrame) -> DataFrame:
 
 def snapshot_head(history: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
     """First ``limit`` entries of every snapshot by position, before any cursor filter."""
-    return distinct_entries(history.where(F.col("pos") < limit)).select(
-        "user_id", "poll_id", "pos", "polled_at", "videoId"
-    )
+    head = distinct_entries(history.where(F.col("pos") < limit), "user_id", "polled_at", "videoId")
+    return head.select("user_id", "poll_id", "pos", "polled_at", "videoId")
 
 
 def play_times(history: DataFrame) -> DataFrame:
@@ -98,7 +106,7 @@ def play_times(history: DataFrame) -> DataFrame:
 def history_rejects(history: DataFrame) -> DataFrame:
     """Entries whose chosen time text does not parse, kept aside for inspection."""
     return (
-        resolve_times(distinct_entries(history))
+        resolve_times(distinct_entries(history, *TIMED))
         .where(F.col("rejected"))
         .select("poll_id", "pos", "user_id", "field", "raw_time")
     )
@@ -106,7 +114,7 @@ def history_rejects(history: DataFrame) -> DataFrame:
 
 def primary_artist(history: DataFrame) -> DataFrame:
     first = F.get(F.col("artists"), 0)
-    return distinct_entries(history).select(
+    return distinct_entries(history, "artists").select(
         "poll_id",
         "pos",
         first.getField("artistId").alias("artist_id"),
@@ -135,12 +143,12 @@ def local_play_time(history: DataFrame, zone: str = NEW_YORK) -> DataFrame:
 
 
 def message_keys(history: DataFrame, zone: str = NEW_YORK) -> DataFrame:
-    return with_message_fields(timed_entries(history), zone).select("poll_id", "pos", "key")
+    return with_message_fields(timed_entries(history, *CONTENT), zone).select("poll_id", "pos", "key")
 
 
 def normalize_plays(history: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """History entries in the nested play-message shape, before enrichment."""
-    return with_message_fields(timed_entries(history), zone).select(
+    return with_message_fields(timed_entries(history, *CONTENT), zone).select(
         "user_id",
         "poll_id",
         "pos",
@@ -172,15 +180,16 @@ def head_entries(history: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
     return timed_entries(history.where(F.col("pos") < limit))
 
 
-def _head_by_account_day(history: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
-    """Head entries with a usable time, partitioned by (user_id, day) and deduplicated there.
+def _head_by_account_day(history: DataFrame, limit: int, *columns: str) -> DataFrame:
+    """Head entries with a usable time, hash-partitioned by (user_id, poll day).
 
-    Copies of a (poll_id, pos) share user and poll time, so they meet in one
-    (user_id, day) partition and the deduplication needs no shuffle of its own.
+    Everything up to the published, numbered rows runs on this one shuffle: copies of an
+    entry share user and poll time and are collapsed there, and the windows over a user's
+    polls of one day, the per-day maxima and the numbering all group by (user_id, day) or
+    finer. Only small per-day tables move, and a heavy listener is spread over its days.
     """
-    raw = history.where(F.col("pos") < limit).withColumn("day", F.to_date("polled_at"))
-    deduped = raw.repartition("user_id", "day").dropDuplicates(["user_id", "day", "poll_id", "pos"])
-    return resolve_times(deduped).where(~F.col("rejected"))
+    raw = history.where(F.col("pos") < limit).select(*KEY, *TIMED, *columns, F.to_date("polled_at").alias("day"))
+    return resolve_times(raw.repartition("user_id", "day").distinct()).where(~F.col("rejected"))
 
 
 def after_cursor(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
@@ -194,17 +203,6 @@ def after_cursor(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT
     )
 
 
-def _by_account_day(timed: DataFrame) -> DataFrame:
-    """Head entries hash-partitioned by (user_id, poll day).
-
-    Everything up to the published, numbered rows runs on this one shuffle: the
-    windows over a user's polls of one day, the per-day maxima and the numbering
-    all group by (user_id, day) or finer, and only small per-day tables move. A
-    heavy listener is spread over its days instead of landing in one task.
-    """
-    return timed.withColumn("day", F.to_date("polled_at")).repartition("user_id", "day")
-
-
 def poll_cursors(head: DataFrame, cursors: DataFrame) -> DataFrame:
     """Add ``cursor_before``, the cursor in force before each entry's poll.
 
@@ -212,7 +210,7 @@ def poll_cursors(head: DataFrame, cursors: DataFrame) -> DataFrame:
     polls ordered by (polled_at, poll_id). The running maximum is split in two:
     over earlier polls of the same day (a window within the (user, day) partition)
     and over earlier days (a small per-(user, day) table), so no task holds a whole
-    listener's history. ``head`` must carry ``day`` (see ``_by_account_day``).
+    listener's history. ``head`` must carry ``day`` (see ``_head_by_account_day``).
     """
     same_day = Window.partitionBy("user_id", "day")
     ranked = head.withColumn("_poll", F.dense_rank().over(same_day.orderBy("polled_at", "poll_id")))
@@ -230,9 +228,9 @@ def poll_cursors(head: DataFrame, cursors: DataFrame) -> DataFrame:
     ).drop("_before_day", "_earlier_today")
 
 
-def published_entries(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
-    """Head entries the ingest loop publishes, with the poll's cursor (carries ``day``)."""
-    head = _head_by_account_day(history, limit)
+def published_entries(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT, *columns: str) -> DataFrame:
+    """Head entries the ingest loop publishes, with the poll's cursor, ``day`` and the named further columns."""
+    head = _head_by_account_day(history, limit, *columns)
     return poll_cursors(head, cursors).where(
         F.col("cursor_before").isNull() | (F.col("ts") > F.col("cursor_before"))
     )
@@ -269,9 +267,12 @@ def publish_order(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMI
 
 def advance_cursor(history: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
     """New cursor per account: greatest of the old cursor and every published time."""
-    published = published_entries(history, cursors, limit).groupBy("user_id").agg(
-        F.max("ts").alias("published_max")
-    )
+    return moved_cursors(published_entries(history, cursors, limit), cursors)
+
+
+def moved_cursors(published: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The cursor of every account after the given plays (user_id, ts) were published."""
+    published = published.groupBy("user_id").agg(F.max("ts").alias("published_max"))
     old = cursors.select("user_id", F.col("last_ts").alias("old_ts"), F.lit(True).alias("_has_row"))
     merged = old.join(published, "user_id", "full")
     last = F.greatest("old_ts", "published_max")
@@ -310,7 +311,7 @@ def enriched_published(
     zone: str = NEW_YORK,
 ) -> DataFrame:
     """Published plays with message fields, catalog values and ``has_album``."""
-    published = number_published(published_entries(history, cursors, limit))
+    published = number_published(published_entries(history, cursors, limit, *CONTENT))
     enriched = lookup(with_message_fields(published, zone), catalog)
     return enriched.select(
         *[c for c in INGEST_COLUMNS if c not in ("duration_ms", "release_date")],
@@ -339,12 +340,12 @@ def dropped_late_plays(history: DataFrame, cursors: DataFrame, limit: int = HEAD
     cursor in force, else 'past_head'.
     """
     triple = ["user_id", "videoId", "ts"]
-    timed = timed_entries(history).where(~F.col("ts_imputed"))
+    timed = timed_entries(history, "videoId").where(~F.col("ts_imputed"))
     plays = timed.groupBy(*triple).agg(
         F.min("polled_at").alias("first_seen"), F.countDistinct("poll_id").alias("polls")
     )
     # One pass over the cursor-annotated head marks each play published and/or late.
-    head = poll_cursors(_head_by_account_day(history, limit), cursors)
+    head = poll_cursors(_head_by_account_day(history, limit, "videoId"), cursors)
     published = F.col("cursor_before").isNull() | (F.col("ts") > F.col("cursor_before"))
     late = ~F.col("ts_imputed") & (F.col("ts") <= F.col("cursor_before"))
     flags = head.groupBy(*triple).agg(

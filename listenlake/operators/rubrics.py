@@ -9,7 +9,6 @@ shuffle-join it otherwise.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from listenlake.functions.messages import is_json_object
 from listenlake.functions.text import strip_space
 
 REQUIRED_KEYS = ["summary", "category"]
@@ -56,32 +56,10 @@ def _with_item(outputs: DataFrame, rubrics: DataFrame, rule: str) -> DataFrame:
     return scored_outputs(outputs, rubrics).join(items, "rubricId")
 
 
-def _whole_object_with(required: list[str]):
-    """Arrow-batched check: the whole text is one JSON object holding every key.
-
-    Spark's JSON readers stop after the first value and accept trailing text, so
-    this check parses the complete text in Python, one Arrow batch at a time.
-    """
-
-    @F.pandas_udf("boolean")
-    def check(texts: pd.Series) -> pd.Series:
-        def ok(text):
-            if text is None:
-                return False
-            try:
-                value = json.loads(text)
-            except ValueError:
-                return False
-            return isinstance(value, dict) and all(k in value for k in required)
-
-        return texts.map(ok).astype(bool)
-
-    return check
-
-
 def schema_passed(output: Column, required: list[str] = REQUIRED_KEYS) -> Column:
     """Output is one JSON object (surrounding white space allowed) with every required key."""
-    return _whole_object_with(list(required))(output)
+    keys = F.json_object_keys(output)
+    return F.coalesce(is_json_object(output) & F.forall(F.lit(list(required)), lambda key: F.array_contains(keys, key)), F.lit(False))
 
 
 def unknown_versions(output: Column, source: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listenlake.functions.messages import bytes_text, decode_value, looks_like_object
+from listenlake.functions.messages import bytes_text, decode_value, is_json, looks_like_object
 from listenlake.functions.times import parse_iso_instant, whole_seconds_between
 from listenlake.schemas import PLAY_MESSAGE, RECOMMENDATION_MESSAGE
 
@@ -128,13 +128,10 @@ def flatten_plays(records: DataFrame) -> DataFrame:
 def undecodable_messages(records: DataFrame) -> DataFrame:
     """Records whose value is missing, not UTF-8 JSON, or JSON that is not an object."""
     text = bytes_text(F.col("value"))
-    valid_utf8 = F.is_valid_utf8(text)
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(parsed)
     problem = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~valid_utf8 | parsed.isNull(), F.lit("not_json"))
-        .when(~kind.startswith("OBJECT") | ~looks_like_object(text), F.lit("not_object"))
+        .when(~is_json(text), F.lit("not_json"))
+        .when(~looks_like_object(text), F.lit("not_object"))
     )
     return (
         records.select(

@@ -176,7 +176,7 @@ def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     history, _ = _history(spark, data_dir)
-    return enrich.enrichment_gaps(ingest.distinct_entries(history), read_catalog(spark, data_dir))
+    return enrich.enrichment_gaps(ingest.distinct_entries(history, "videoId"), read_catalog(spark, data_dir))
 
 
 # --- recommendations ------------------------------------------------------------

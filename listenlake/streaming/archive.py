@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.messages import encode_json, looks_like_object
+from listenlake.functions.messages import encode_json, is_json_object
 from listenlake.operators.enrich import catalog_durations
 from listenlake.operators.topic import decode_plays, flatten
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS
@@ -69,7 +69,7 @@ def enriched_messages(records: DataFrame, catalog: DataFrame) -> DataFrame:
             F.col("_release_date").alias("release_date"),
         ).alias("metadata"),
     )
-    value = F.when(looks_like_object(F.col("value").cast("string")), encode_json(message)).otherwise(F.col("value"))
+    value = F.when(is_json_object(F.col("value").cast("string")), encode_json(message)).otherwise(F.col("value"))
     return j.select(
         F.encode(F.col("key"), "UTF-8").alias("key"),
         value.alias("value"),

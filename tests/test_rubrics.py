@@ -15,11 +15,15 @@ SECRETS = ["password", "passcode", "token", "api key", "secret", "private key",
 ALLOWED = {"search_docs", "read_issue", "run_query", "list_repos"}
 
 
+def not_json(constant):
+    raise ValueError(constant)
+
+
 def schema_ok(text):
     if text is None:
         return False
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_constant=not_json)
     except ValueError:
         return False
     return isinstance(value, dict) and all(k in value for k in ("summary", "category"))
