@@ -41,11 +41,7 @@ def play_messages(plays: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_messages(records: DataFrame, partitions: int = 12) -> DataFrame:
-    """Recommendation records as keyless JSON messages, spread by account over log partitions."""
+def recommendation_messages(records: DataFrame) -> DataFrame:
+    """Recommendation records as keyless JSON messages."""
     value = F.struct("user_id", "recommendations", "timestamp")
-    return records.select(
-        F.lit(None).cast("binary").alias("key"),
-        encode_json(value).alias("value"),
-        F.pmod(F.hash("user_id"), F.lit(partitions)).alias("partition"),
-    )
+    return records.select("user_id", "seq", F.lit(None).cast("binary").alias("key"), encode_json(value).alias("value"))

@@ -6,18 +6,29 @@ JSON) below it; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators import ingest, report, rubrics, topic
-from listenlake.operators.publish import play_messages
-from listenlake.plans.queries import REPORT_AS_OF
+from listenlake.operators.publish import play_messages, recommendation_messages
+from listenlake.plans.queries import REPORT_AS_OF, bot_report, rubric_scoring
 from listenlake.session import run_dir, use_utc
 from listenlake.sources import sinks
-from listenlake.sources.log import write_records
-from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, read_catalog, read_cursors, read_history, read_table, read_topic
+from listenlake.sources.log import publish
+from listenlake.sources.tables import (
+    ENRICHED_PLAYS,
+    RAW_PLAYS,
+    RECOMMENDATIONS,
+    read_catalog,
+    read_cursors,
+    read_history,
+    read_if_there,
+    read_table,
+    read_topic,
+)
 
 
 def archive_job(spark: SparkSession, data_dir: str, archive_dir: str) -> None:
@@ -52,50 +63,116 @@ def ingest_job(
     partitions: int = 12,
     reset: bool = False,
     limit: int = ingest.HEAD_LIMIT,
-) -> None:
-    """Replay landed snapshots past the saved cursors.
-
-    Writes the quarantine of unparsable times, appends keyed play messages to the
-    raw plays topic folder (in seq order per account, each account in one log
-    partition), and writes the next version of the cursor table.
+) -> DataFrame:
+    """Replay landed snapshots past the saved cursors and return the plays of this run.
+
+    Sets aside entries whose time does not parse, writes the plays, appends them as keyed
+    messages to the raw plays topic and saves the moved cursors, which the next run starts
+    from (the first one starts from the landed cursors). A rerun on the same snapshots
+    publishes nothing. Cursors are saved last: a run that stops before that publishes its
+    plays again, as message logs do, and the archive merges such copies.
     """
     use_utc(spark)
-    history, cursors = read_history(spark, data_dir), read_cursors(spark, data_dir)
-    if reset:
-        cursors = cursors.withColumn("last_ts", F.lit(None).cast("timestamp"))
-    sinks.append_rows(ingest.history_rejects(history), f"{out_dir}/rejects")
-    plays = ingest.enriched_published(history, cursors, read_catalog(spark, data_dir), limit)
-    messages = play_messages(plays).withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)))
-    ordered = messages.repartition(partitions, "partition").sortWithinPartitions("user_id", "seq")
-    write_records(ordered, f"{out_dir}/topic/{RAW_PLAYS}", RAW_PLAYS)
-    sinks.merge_cursors(spark, ingest.advance_cursor(history, cursors, limit), f"{out_dir}/cursors")
-
-
-def report_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime = REPORT_AS_OF, days: int = 7) -> None:
-    """Weekly bot report: JSON summaries, the report log, and trackers to create."""
+    history = read_history(spark, data_dir)
+    _, saved = sinks.latest_version(spark, f"{out_dir}/cursors")
+    cursors = read_cursors(spark, data_dir) if saved is None else saved
+    start = cursors.withColumn("last_ts", F.lit(None).cast("timestamp")) if reset else cursors
+    sinks.append_new(spark, ingest.history_rejects(history), f"{out_dir}/rejects", ["poll_id", "pos"])
+    run = f"{out_dir}/plays/{uuid.uuid4().hex}"
+    ingest.enriched_published(history, start, read_catalog(spark, data_dir), limit).write.parquet(run)
+    plays = spark.read.parquet(run)
+    topic_dir = f"{out_dir}/topic/{RAW_PLAYS}"
+    publish(play_messages(plays), topic_dir, RAW_PLAYS, read_if_there(spark, topic_dir), partitions)
+    sinks.merge_cursors(spark, ingest.moved_cursors(plays, cursors), f"{out_dir}/cursors", cursors)
+    return plays
+
+
+def report_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime = REPORT_AS_OF, days: int = 7) -> DataFrame:
+    """Weekly bot report: JSON summaries, the report log, and trackers to create. Returns the report."""
     use_utc(spark)
-    issues, runs, artifacts, records = (
-        read_table(spark, data_dir, t) for t in ("issues", "workflow_runs", "run_artifacts", "telemetry_records")
-    )
-    full = report.bot_report(issues, runs, artifacts, records, as_of, days).persist()
+    issues, runs = read_table(spark, data_dir, "issues"), read_table(spark, data_dir, "workflow_runs")
+    run = f"{out_dir}/reports/{uuid.uuid4().hex}"
+    bot_report(spark, data_dir, as_of, days).write.parquet(run)
+    full = spark.read.parquet(run)
     sinks.write_summaries(full, f"{out_dir}/summary")
     sinks.append_rows(full.select("repo", "issue_number", "generated_at", "body"), f"{out_dir}/report_log")
     trackers = report.missing_trackers(report.repositories(issues, runs), report.find_tracker(issues))
     trackers.write.mode("overwrite").parquet(f"{out_dir}/trackers_to_create")
-    full.unpersist()
+    return full
 
 
-def rubric_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Per-item rubric scores and per-output totals with pass or fail."""
+def rubric_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Per-item rubric scores and per-output totals with pass or fail. Returns the item scores."""
     use_utc(spark)
-    outputs, rubric_table, grades = (read_table(spark, data_dir, t) for t in ("agent_outputs", "rubrics", "agent_grades"))
-    items = rubrics.rubric_scoring(outputs, rubric_table, grades).persist()
-    items.write.mode("overwrite").parquet(f"{out_dir}/item_scores")
-    rubrics.rubric_scores(items, rubric_table).write.mode("overwrite").parquet(f"{out_dir}/scores")
-    items.unpersist()
+    rubric_scoring(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/item_scores")
+    items = spark.read.parquet(f"{out_dir}/item_scores")
+    rubrics.rubric_scores(items, read_table(spark, data_dir, "rubrics")).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    return items
 
 
 def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Set aside topic records whose value is missing or not a JSON object."""
+    """Set aside topic records whose value is missing or not a JSON object; reruns add nothing."""
+    use_utc(spark)
+    rejected = topic.undecodable_messages(read_topic(spark, data_dir))
+    sinks.append_new(spark, rejected, out_dir, ["topic", "partition", "offset"])
+
+
+def publish_recommendations(records: DataFrame, topic_dir: str) -> None:
+    """Append recommendation records, without key, to the recommendations topic."""
+    earlier = read_if_there(records.sparkSession, topic_dir)
+    publish(recommendation_messages(records), topic_dir, RECOMMENDATIONS, earlier)
+
+
+# --- the jobs as queries: each runs into a fresh folder and returns what it wrote ---------
+
+
+def ingested_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest job and return the plays it published."""
+    return ingest_job(spark, data_dir, run_dir(spark, "ingest")).drop("has_album")
+
+
+def published_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest job and return the message of every play it published."""
+    messages = play_messages(ingest_job(spark, data_dir, run_dir(spark, "ingest")))
+    return messages.select("user_id", "seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def saved_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the cursors after the landed polls into a cursor table; returns each account's new cursor."""
     use_utc(spark)
-    sinks.append_rows(topic.undecodable_messages(read_topic(spark, data_dir)), out_dir)
+    folder, cursors = run_dir(spark, "cursors"), read_cursors(spark, data_dir)
+    ingest.advance_cursor(read_history(spark, data_dir), cursors).write.parquet(f"{folder}/advanced")
+    advanced = spark.read.parquet(f"{folder}/advanced")
+    sinks.merge_cursors(spark, advanced, f"{folder}/cursors", cursors)
+    return advanced
+
+
+def merged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the enriched topic into the deduplicated archive and return it."""
+    table_dir = run_dir(spark, "messages")
+    dedup_job(spark, data_dir, table_dir)
+    return read_dedup(spark, table_dir)
+
+
+def written_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report job and return every repository's report."""
+    return report_job(spark, data_dir, run_dir(spark, "report"))
+
+
+def report_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report job and return the report log."""
+    folder = run_dir(spark, "report")
+    report_job(spark, data_dir, folder)
+    return spark.read.parquet(f"{folder}/report_log")
+
+
+def written_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the rubric job and return the score of every item."""
+    return rubric_job(spark, data_dir, run_dir(spark, "rubrics"))
+
+
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the quarantine job and return the records it set aside."""
+    folder = f"{run_dir(spark, 'quarantine')}/records"
+    quarantine_job(spark, data_dir, folder)
+    return spark.read.parquet(folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,28 +19,38 @@ from pyspark.sql import functions as F
 from listenlake.operators.report import telemetry_artifacts
 from listenlake.schemas import TELEMETRY_RECORD
 
-ENTRIES = "path string, file_path string, text string"
+ENTRIES = "path string, file_path string, text string, problem string"
+
+
+def _files(content: bytes) -> Iterator[tuple[str | None, str | None, str | None]]:
+    """(name, text, problem) of every JSON file in a zip; a problem instead of text where it can't be read."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile:
+        yield None, None, "damaged_archive"
+        return
+    for info in archive.infolist():
+        if info.is_dir() or not info.filename.lower().endswith(".json"):
+            continue
+        try:
+            yield info.filename, archive.read(info).decode("utf-8"), None
+        except UnicodeDecodeError:
+            yield info.filename, None, "not_utf8"
+        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):  # cut short, unknown method, encrypted
+            yield info.filename, None, "damaged_file"
 
 
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        paths, names, texts = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-            except zipfile.BadZipFile:
-                continue
-            for info in archive.infolist():
-                if info.is_dir() or not info.filename.lower().endswith(".json"):
-                    continue
-                paths.append(path)
-                names.append(info.filename)
-                texts.append(archive.read(info).decode("utf-8", errors="replace"))
-        yield pd.DataFrame({"path": paths, "file_path": names, "text": texts})
+        rows = [(path, *file) for path, content in zip(pdf["path"], pdf["content"]) for file in _files(content)]
+        yield pd.DataFrame(rows, columns=["path", "file_path", "text", "problem"], dtype=object)
 
 
 def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, file_path, text) of every JSON file inside every zip under ``folder``."""
+    """(path, file_path, text, problem) of every JSON file inside every zip under ``folder``.
+
+    A file or a whole archive that can't be read has a problem and no text.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
@@ -50,13 +61,19 @@ def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInPandas(_unzip, ENTRIES)
 
 
+def rejected_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives and files in them that can't be read: (path, file_path, problem), to be set aside."""
+    return archive_entries(spark, folder).where(F.col("problem").isNotNull()).select("path", "file_path", "problem")
+
+
 def read_telemetry_archives(spark: SparkSession, folder: str, artifacts: DataFrame) -> DataFrame:
     """Telemetry records of the downloaded archives, attributed to repository and run.
 
     ``artifacts`` is the artifact listing; only telemetry artifacts (by name,
     ignoring case) are attributed, so archives of look-alike artifacts are left out.
+    `rejected_archives` lists what could not be read.
     """
-    entries = archive_entries(spark, folder).withColumn(
+    entries = archive_entries(spark, folder).where(F.col("problem").isNull()).withColumn(
         "artifact_id", F.regexp_extract("path", r"([0-9]+)\.zip$", 1).cast("long")
     )
     parsed = entries.select(

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.operators.sequence import number_rows
 from listenlake.schemas import TOPIC_RECORD
 from listenlake.sources.tables import as_instants
 
+SLOTS = 4096
+SLOT_MESSAGES = 1 << 16
+
 
 def read_log_stream(
     spark: SparkSession,
@@ -54,23 +58,34 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: list[str]) -> D
     )
 
 
-def write_records(messages: DataFrame, folder: str, topic: str, mode: str = "append") -> None:
-    """Append keyed messages to a Parquet topic folder.
+def publish(
+    messages: DataFrame, folder: str, topic: str, earlier: DataFrame | None = None, partitions: int = 12, mode: str = "append"
+) -> None:
+    """Write messages to a Parquet topic folder as log records.
 
-    ``messages`` holds ``key``, ``value`` (binary) and ``partition``; the append
-    time is the write time. Rows keep their order within each log partition.
+    ``messages`` holds user_id, seq (their order within an account), key and value. An
+    account's messages stand in one log partition in order of seq. Offsets go on from the
+    highest of ``earlier``, the records that the topic has so far, without gaps.
     """
-    cols = messages.columns
-    out = messages.select(
+    placed = messages.withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)).cast("int"))
+    # Accounts of a partition are numbered in slots, so that no task holds a whole partition.
+    slot = F.pmod(F.xxhash64("user_id"), F.lit(SLOTS)) * F.lit(1 << 40) + F.floor(F.col("seq") / F.lit(SLOT_MESSAGES))
+    numbered = number_rows(placed, ["partition"], [F.col("seq"), F.col("user_id")], slot, "_n")
+    if earlier is None:
+        start = F.lit(0)
+    else:
+        ends = earlier.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))  # one row for each log partition
+        numbered = numbered.join(F.broadcast(ends), "partition", "left")
+        start = F.coalesce(F.col("_start"), F.lit(0))
+    numbered.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.col("partition").cast("int").alias("partition"),
-        (F.col("offset") if "offset" in cols else F.lit(None)).cast("long").alias("offset"),
+        "partition",
+        (start + F.col("_n") - 1).cast("long").alias("offset"),
         F.current_timestamp().cast("timestamp_ntz").alias("timestamp"),
         F.lit(0).alias("timestampType"),
-    )
-    out.write.mode(mode).parquet(folder)
+    ).write.mode(mode).parquet(folder)
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:

@@ -12,25 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from listenlake.operators.topic import flatten_plays
+from listenlake.sources.tables import newest_part, read_if_there
 
 LEDGER = "_offsets"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable table is not an empty one
-            raise
-        return None
-
-
 def processed_offsets(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Highest processed offset per log partition (one row per partition)."""
-    ledger = _read(spark, f"{table_dir}/{LEDGER}")
+    ledger = read_if_there(spark, f"{table_dir}/{LEDGER}")
     if ledger is None:
         return None
     return ledger.groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
@@ -65,7 +56,7 @@ def archive_append(spark: SparkSession, records: DataFrame, archive_dir: str) ->
     done = processed_offsets(spark, archive_dir)
     todo = unprocessed(records, done)
     rows = flatten_plays(todo)
-    archived = _read(spark, archive_dir)
+    archived = read_if_there(spark, archive_dir)
     if archived is not None:
         tail = archived.select("partition", "offset")
         if done is not None:
@@ -77,14 +68,8 @@ def archive_append(spark: SparkSession, records: DataFrame, archive_dir: str) ->
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None]:
-    """(n, table) of the newest version of a versioned table; (0, None) when empty."""
-    versions = _read(spark, table_dir)
-    if versions is None:
-        return 0, None
-    n = versions.agg(F.max("v")).first()[0]
-    if n is None:
-        return 0, None
-    return int(n), versions.where(F.col("v") == n).drop("v")
+    """(n, table) of the newest version of a versioned table; (0, None) when there is none."""
+    return newest_part(spark, table_dir, "v")
 
 
 def merge_messages(spark: SparkSession, records: DataFrame, table_dir: str) -> None:
@@ -113,16 +98,18 @@ def merge_messages(spark: SparkSession, records: DataFrame, table_dir: str) -> N
     ).write.parquet(f"{table_dir}/v={n + 1}")
 
 
-def merge_cursors(spark: SparkSession, advanced: DataFrame, cursor_dir: str, saved_at_col: str = "saved_at") -> None:
+def merge_cursors(spark: SparkSession, advanced: DataFrame, cursor_dir: str, landed: DataFrame | None = None) -> None:
     """Write the next version of the cursor table: one row per account.
 
     ``advanced`` holds user_id, last_ts and advanced. Accounts it lacks stay, cursors never
     move back, and accounts whose cursor did not move keep their previous ``saved_at``.
+    ``landed`` (user_id, last_ts, saved_at) stands in for the previous version of a new table.
     """
     n, current = latest_version(spark, cursor_dir)
+    current = landed if current is None else current
     rows = advanced.select("user_id", "last_ts", "advanced")
     if current is not None:
-        before = current.select("user_id", F.col("last_ts").alias("_prev_ts"), F.col(saved_at_col).alias("_prev_saved"))
+        before = current.select("user_id", F.col("last_ts").alias("_prev_ts"), F.col("saved_at").alias("_prev_saved"))
         rows = rows.join(before, "user_id", "full")
     else:
         rows = rows.withColumns({"_prev_ts": F.lit(None).cast("timestamp"), "_prev_saved": F.lit(None).cast("timestamp")})
@@ -132,10 +119,18 @@ def merge_cursors(spark: SparkSession, advanced: DataFrame, cursor_dir: str, sav
 
 
 def append_rows(rows: DataFrame, folder: str) -> None:
-    """Append rows to a Parquet folder (quarantines, report log, score tables)."""
+    """Append rows to a Parquet folder; appending twice adds them twice."""
     rows.write.mode("append").parquet(folder)
 
 
+def append_new(spark: SparkSession, rows: DataFrame, folder: str, keys: list[str]) -> None:
+    """Append the rows whose (never null) keys the folder lacks, so that a rerun adds nothing."""
+    there = read_if_there(spark, folder)
+    if there is not None:
+        rows = rows.join(there.select(*keys), keys, "left_anti")
+    append_rows(rows, folder)
+
+
 def write_summaries(report: DataFrame, folder: str) -> None:
     """Overwrite the JSON summary of every repository, one folder per repository."""
     summary_cols = [c for c in report.columns if c not in ("body", "issue_number")]

@@ -6,9 +6,12 @@ are stored without a zone marker and hold UTC; they are read as instants.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.utils import AnalysisException
 
 RAW_PLAYS = "listening_events"
 ENRICHED_PLAYS = "listening_events_enriched"
@@ -34,6 +37,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return as_instants(spark.read.parquet(table_path(data_dir, name)))
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None when there is none yet; an unreadable one is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def newest_part(spark: SparkSession, folder: str, name: str, before: int | None = None) -> tuple[int, DataFrame | None]:
+    """(n, table) of the highest ``<folder>/<name>=<n>``, optionally below ``before``; (0, None) without any.
+
+    The number comes from the names of the files, so older parts are listed but never read.
+    """
+    parts = read_if_there(spark, folder)
+    if parts is None:
+        return 0, None
+    numbers = {int(n) for path in parts.inputFiles() for n in re.findall(rf"/{name}=(\d+)/", path)}
+    numbers = {n for n in numbers if before is None or n < before}
+    if not numbers:
+        return 0, None
+    return max(numbers), spark.read.parquet(f"{folder}/{name}={max(numbers)}")
+
+
 def read_pages(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Concatenate exported result pages into one table, keeping repeated rows.
 

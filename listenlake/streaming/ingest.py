@@ -28,6 +28,8 @@ from listenlake.functions.times import NEW_YORK
 from listenlake.operators.enrich import lookup
 from listenlake.operators.ingest import HEAD_LIMIT, INGEST_COLUMNS, resolve_times, with_message_fields
 from listenlake.operators.publish import play_messages
+from listenlake.sources.log import publish
+from listenlake.sources.tables import RAW_PLAYS, read_if_there
 
 PAYLOAD = ["videoId", "title", "album", "artists"]
 
@@ -187,15 +189,9 @@ def start_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         plays = as_plays(batch, catalog).persist()
         plays.drop("fresh", "has_album").write.mode("overwrite").parquet(f"{out_dir}/plays/batch={batch_id}")
-        new = plays.where(F.col("fresh")).withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)))
-        msgs = play_messages(new).join(new.select("user_id", "seq", "partition"), ["user_id", "seq"])
-        (
-            msgs.repartition("partition")
-            .sortWithinPartitions("user_id", "seq")
-            .select("key", "value", "partition")
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/topic/batch={batch_id}")
-        )
+        earlier = read_if_there(batch.sparkSession, f"{out_dir}/topic")
+        earlier = None if earlier is None else earlier.where(F.col("batch") < batch_id)
+        publish(play_messages(plays.where("fresh")), f"{out_dir}/topic/batch={batch_id}", RAW_PLAYS, earlier, partitions, "overwrite")
         plays.unpersist()
 
     writer = steps.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)

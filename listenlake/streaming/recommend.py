@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from listenlake.functions.text import numbered_prompt
 from listenlake.operators.publish import recommendation_messages
 from listenlake.operators.recommend import WINDOW, generate, recommendation_records
-from listenlake.sources.log import write_records
-from listenlake.sources.tables import RECOMMENDATIONS
+from listenlake.sources.log import publish
+from listenlake.sources.tables import RECOMMENDATIONS, read_if_there
 from listenlake.streaming.windows import history_windows
 
 
@@ -50,7 +50,9 @@ def start_recommender(
         records_dir = f"{out_dir}/records/batch={batch_id}"
         recommendation_records(replies, now).write.mode("overwrite").parquet(records_dir)
         published = recommendation_messages(batch.sparkSession.read.parquet(records_dir))
-        write_records(published, f"{out_dir}/topic/batch={batch_id}", RECOMMENDATIONS, mode="overwrite")
+        earlier = read_if_there(batch.sparkSession, f"{out_dir}/topic")
+        earlier = None if earlier is None else earlier.where(F.col("batch") < batch_id)
+        publish(published, f"{out_dir}/topic/batch={batch_id}", RECOMMENDATIONS, earlier, mode="overwrite")
 
     writer = windows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

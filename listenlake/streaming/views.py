@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from listenlake.operators.topic import decode_plays
 from listenlake.operators.views import nonempty_recommendations
-from listenlake.sources.tables import RAW_PLAYS, RECOMMENDATIONS
+from listenlake.sources.tables import RAW_PLAYS, RECOMMENDATIONS, newest_part
 
 VIEW_SIZES = {"plays": 100, "recommendations": 10}
 SNAPSHOT_COLUMNS = ["view", "user_id", "rank", "offset", "partition"]
@@ -53,17 +52,7 @@ def merge_snapshot(previous: DataFrame | None, new_rows: DataFrame, sizes: dict[
 
 def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot in ``snapshot_dir`` (optionally older than batch ``before``)."""
-    try:
-        all_snaps = spark.read.parquet(snapshot_dir)
-    except AnalysisException:
-        return None
-    ids = all_snaps.select("batch").distinct()
-    if before is not None:
-        ids = ids.where(F.col("batch") < before)
-    newest = ids.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return None
-    return all_snaps.where(F.col("batch") == newest).drop("batch")
+    return newest_part(spark, snapshot_dir, "batch", before)[1]
 
 
 def start_views(

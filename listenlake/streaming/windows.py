@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -112,11 +111,6 @@ def numbered_feed(records: DataFrame) -> DataFrame:
     )
 
 
-def feed_after(feed: DataFrame, after: int) -> DataFrame:
-    """The part of a numbered feed past a reader's position."""
-    return feed.where(F.col("position") > after)
-
-
 def start_append(rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream's rows to a Parquet folder, exactly once across restarts."""
     writer = (
