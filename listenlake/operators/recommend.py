@@ -21,6 +21,7 @@ from listenlake.operators.sequence import number_rows, trailing_values
 from listenlake.operators.topic import decode_plays
 
 WINDOW = 10
+MAX_TOKENS = 150
 OFFSET_BUCKET = 1 << 16
 
 
@@ -87,12 +88,14 @@ GENERATED = StructType(
 
 def generate(
     prompts: DataFrame,
-    model_factory: Callable[[], Callable[[str], str]],
+    model_factory: Callable[[], Callable[[str, int], str]],
     pause_seconds: float = 1.0,
+    max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
     """One completion per prompt from a caller-supplied model.
 
-    ``model_factory`` is called once per task and returns ``model(prompt) -> text``.
+    ``model_factory`` is called once per task and returns ``model(prompt, max_tokens)
+    -> text``, a completion of at most that many tokens.
     A prompt whose call raises ``RateLimited`` is marked 'rate_limited' after a
     pause and gets no text; other errors fail the task. Calls run in Arrow batches
     inside executors; the planner parallelises them over the prompt partitions.
@@ -104,7 +107,7 @@ def generate(
             texts, statuses = [], []
             for prompt in pdf["prompt"]:
                 try:
-                    texts.append(model(prompt))
+                    texts.append(model(prompt, max_tokens))
                     statuses.append("ok")
                 except RateLimited:
                     time.sleep(pause_seconds)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.session import run_dir, use_utc
-from listenlake.sources.log import read_kafka_stream, read_log_stream
+from listenlake.sources.log import BATCH_BYTES, read_kafka_stream, read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors
 from listenlake.operators.topic import decode_topic
 from listenlake.streaming import archive, ingest, views, windows
@@ -29,7 +29,7 @@ def _log(spark: SparkSession, data_dir: str, topics: list[str], kafka_servers: s
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    reader = spark.readStream.schema(HISTORY_ENTRY).option("pathGlobFilter", "listen_history.parquet")
+    reader = spark.readStream.schema(HISTORY_ENTRY).option("pathGlobFilter", "listen_history.parquet").option("maxBytesPerTrigger", BATCH_BYTES)
     return as_instants(reader.parquet(data_dir))
 
 

@@ -15,6 +15,9 @@ from listenlake.operators.sequence import number_rows
 from listenlake.schemas import TOPIC_RECORD
 from listenlake.sources.tables import as_instants
 
+#: How much one micro-batch reads, so that a backlog is worked off in bounded steps.
+BATCH_BYTES = "512m"
+BATCH_RECORDS = 5_000_000
 SLOTS = 4096
 SLOT_MESSAGES = 1 << 16
 
@@ -29,13 +32,13 @@ def read_log_stream(
     """Records of a Parquet topic folder as a stream, from the earliest file.
 
     ``glob`` narrows the folder to matching file names (for example one table file
-    in a folder of tables); ``files_per_batch`` caps the files of one micro-batch.
+    in a folder of tables). A micro-batch takes ``files_per_batch`` files or, by default,
+    files of about ``BATCH_BYTES``.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     df = as_instants(reader.parquet(folder))
     if topics:
         df = df.where(F.col("topic").isin(topics))
@@ -54,6 +57,7 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: list[str]) -> D
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "false")
+        .option("maxOffsetsPerTrigger", BATCH_RECORDS)
         .load()
     )
 

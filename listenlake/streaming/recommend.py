@@ -24,7 +24,7 @@ from listenlake.streaming.windows import history_windows
 
 def start_recommender(
     records: DataFrame,
-    model_factory: Callable[[], Callable[[str], str]],
+    model_factory: Callable[[], Callable[[str, int], str]],
     out_dir: str,
     checkpoint_dir: str,
     now: datetime,

@@ -5,7 +5,8 @@ state per listener with ``applyInPandasWithState``: the last offset seen, a
 running position and, for windows, the last ``n - 1`` labels. Rows of one group
 arrive in no particular order within a batch, so each group's rows are sorted by
 offset first; records at or before the last seen (offset, partition) (replays) are ignored.
-State per listener is bounded by ``n``, whatever the listener's history length.
+State per listener is bounded by ``n``, whatever the listener's history length, and the
+source bounds a micro-batch, so no task holds more of a listener's backlog than one batch.
 """
 
 from __future__ import annotations

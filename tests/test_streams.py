@@ -9,6 +9,7 @@ the checkpoint after the rest have landed.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
@@ -22,6 +23,7 @@ from listenlake.sources.log import read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors, read_history, read_topic
 from listenlake.streaming import archive, views as view_stream, windows
 from listenlake.streaming.ingest import read_ingested, start_ingest
+from listenlake.streaming.recommend import start_recommender
 
 SLICES = 6
 
@@ -141,6 +143,31 @@ def test_views_stream_equals_retained(spark, odd, work):
     same(got, expected, ["view", "user_id", "rank", "offset"])
 
 
+def test_recommender_stream_publishes_once(spark, odd, work):
+    """A restart calls the model for new windows only; refused prompts are not published. The model is made up."""
+    parts = _staged_topic(spark, odd, work, [ENRICHED_PLAYS])
+    now = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+    def factory():
+        def model(prompt, max_tokens):
+            if len(prompt) % 5 == 0:
+                raise recommend.RateLimited(prompt)
+            return f" {len(prompt)} "
+
+        return model
+
+    def start():
+        src = read_log_stream(spark, f"{work}/source", files_per_batch=1)
+        return start_recommender(src, factory, f"{work}/out", f"{work}/ck", now, pause_seconds=0.0)
+
+    _two_runs(start, parts, work)
+    prompts = recommend.recommendation_prompts(read_topic(spark, odd, ENRICHED_PLAYS))
+    expected = recommend.recommendation_records(recommend.generate(prompts, factory, 0.0), now)
+    same(spark.read.parquet(f"{work}/out/records"), expected, expected.columns)
+    log = spark.read.parquet(f"{work}/out/topic")
+    assert log.count() == log.select("partition", "offset").distinct().count() == expected.count() > 0
+
+
 def test_ingest_stream_equals_batch_replay(spark, odd, work):
     history = read_history(spark, odd)
     parts = land_slices(spark, history, ["polled_at", "poll_id", "pos"], f"{work}/staging")
@@ -157,7 +184,7 @@ def test_ingest_stream_equals_batch_replay(spark, odd, work):
     assert got.count() == expected.count()
     same(got, expected, ["user_id", "seq", "poll_id", "pos", "ts", "key", "track_id", "duration_ms", "release_date"])
     published = spark.read.parquet(f"{work}/out/topic")
-    assert published.count() == expected.count()
+    assert published.count() == published.select("partition", "offset").distinct().count() == expected.count()
     keys = sorted(r[0] for r in published.select(F.col("key").cast("string")).collect())
     assert keys == sorted(r[0] for r in expected.select("key").collect())
 
