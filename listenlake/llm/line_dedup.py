@@ -103,34 +103,34 @@ class LineStore:
         return self._merged(runs) if runs else self.spark.createDataFrame([], "key long, docs long")
 
 
-def drop_shared_lines(docs: DataFrame, lines: DataFrame, counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, lines: DataFrame, counts: DataFrame, min_docs: int = MIN_DOCS, tally: bool = True) -> DataFrame:
     """The documents without lines whose key `counts` holds at least min_docs times.
 
-    Adds n_lines (before dropping) and n_dropped.
+    With `tally`, n_lines (before dropping) and n_dropped are added, in place of columns of these names.
     """
     # Written first, so that the join can split a line that most documents have.
     shared = stored(counts.where(F.col("docs") >= min_docs).select("key"), "shared")
     dropped = lines.join(shared, "key", "left_semi").groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_at"))
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    stays = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("_at", at))
+    stays = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains(dropped["_at"], at))
     # A hash join keeps the texts unsorted; its built side is one small row for each changed document.
     joined = docs.join(dropped.hint("shuffle_hash"), row_key(docs) == dropped["_row"], "left")
-    return joined.select(
-        *(docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")),
-        F.when(F.col("_at").isNull(), text).otherwise(F.array_join(stays, "\n")).alias("text"),
-        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_at"), F.lit(0)).cast("long").alias("n_dropped"),
-    )
+    columns = {name: docs[name] for name in docs.columns}
+    columns["text"] = F.when(dropped["_at"].isNull(), text).otherwise(F.array_join(stays, "\n"))
+    if tally:
+        columns["n_lines"] = (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long")
+        columns["n_dropped"] = F.coalesce(F.size(dropped["_at"]), F.lit(0)).cast("long")
+    return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def clean(spark: SparkSession, docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+def clean(spark: SparkSession, docs: DataFrame, batches: int = BATCHES, tally: bool = True) -> DataFrame:
     """Count all lines in a fresh line store, then drop the shared ones."""
     folder = run_dir(spark, "lines")
     line_keys(docs).write.parquet(f"{folder}/keys")
     lines = spark.read.parquet(f"{folder}/keys")
     store = LineStore(spark, f"{folder}/store")
     store.add(lines, batches)
-    return drop_shared_lines(docs, lines, store.counts())
+    return drop_shared_lines(docs, lines, store.counts(), tally=tally)
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +141,4 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The same documents without shared lines; columns as they came."""
-    return clean(spark, docs).select(*docs.columns)
+    return clean(spark, docs, tally=False)
