@@ -90,13 +90,12 @@ def ingest_job(
 def report_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime = REPORT_AS_OF, days: int = 7) -> DataFrame:
     """Weekly bot report: JSON summaries, the report log, and trackers to create. Returns the report."""
     use_utc(spark)
-    issues, runs = read_table(spark, data_dir, "issues"), read_table(spark, data_dir, "workflow_runs")
     run = f"{out_dir}/reports/{uuid.uuid4().hex}"
     bot_report(spark, data_dir, as_of, days).write.parquet(run)
     full = spark.read.parquet(run)
     sinks.write_summaries(full, f"{out_dir}/summary")
     sinks.append_rows(full.select("repo", "issue_number", "generated_at", "body"), f"{out_dir}/report_log")
-    trackers = report.missing_trackers(report.repositories(issues, runs), report.find_tracker(issues))
+    trackers = report.missing_trackers(full.select("repo"), full.where("issue_number is not null").select("repo"))
     trackers.write.mode("overwrite").parquet(f"{out_dir}/trackers_to_create")
     return full
 

@@ -16,7 +16,7 @@ from listenlake.schemas import TOPIC_RECORD
 from listenlake.sources.tables import as_instants
 
 #: How much one micro-batch reads, so that a backlog is worked off in bounded steps.
-BATCH_BYTES = "512m"
+BATCH_BYTES = 512 << 20
 BATCH_RECORDS = 5_000_000
 SLOTS = 4096
 SLOT_MESSAGES = 1 << 16

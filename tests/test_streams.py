@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators import ingest, recommend, topic, views
 from listenlake.operators.enrich import enrich_plays
+from listenlake.plans import queries, streams
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.sources.log import read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors, read_history, read_topic
@@ -204,3 +205,8 @@ def test_enricher_stream_equals_enrich_plays(spark, odd, work):
     same(got, expected, ["partition", "offset", "user_id", "track_id", "duration_ms", "release_date"])
     raw = topic.decode_topic(records).drop("duration_ms", "release_date")
     same(got.drop("duration_ms", "release_date"), raw, raw.columns)
+
+
+def test_ready_made_streams_equal_their_batch_queries(spark, sf001):
+    same(streams.archive_topic_stream(spark, sf001), queries.flatten_plays(spark, sf001), ["user_id", "track_id", "ts", "duration_ms"])
+    same(streams.ingest_polls_stream(spark, sf001), queries.ingest_polls(spark, sf001), ["user_id", "seq", "poll_id", "pos", "key"])
