@@ -72,7 +72,7 @@ def recommendation_feed_stream(spark: SparkSession, data_dir: str, kafka_servers
     base = run_dir(spark, "feed_stream")
     rows = windows.numbered_feed(_log(spark, data_dir, [RECOMMENDATIONS], kafka_servers))
     _finish(windows.start_append(rows, f"{base}/feed", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/feed")
+    return windows.read_feed(spark, f"{base}/feed")
 
 
 def recent_views_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:

@@ -15,17 +15,18 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from listenlake.operators.recommend import WINDOW, listener_plays
-from listenlake.operators.views import nonempty_recommendations
+from listenlake.operators.views import nonempty_recommendations, number_recommendations
 
 WINDOW_ROWS = "partition int, offset bigint, user_id string, position bigint, history array<string>"
 WINDOW_STATE = "last_offset bigint, last_partition int, position bigint, recent string"
 
-FEED_ROWS = "user_id string, position bigint, offset bigint, recommendations string, timestamp string"
+FEED_ROWS = "user_id string, position bigint, partition int, offset bigint, recommendations string, timestamp string"
 FEED_STATE = "last_offset bigint, last_partition int, position bigint"
 
 
@@ -84,7 +85,9 @@ def history_windows(records: DataFrame, n: int = WINDOW) -> DataFrame:
 def numbered_feed(records: DataFrame) -> DataFrame:
     """Non-empty recommendations numbered per listener from 1 by offset.
 
-    Records without a user id form one group of their own.
+    A listener's records lie in one log partition. Those without a user id lie in all of them,
+    and partitions do not advance together: each has its own last offset, and their position
+    stays null until the feed is read (see ``read_feed``).
     """
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -99,7 +102,8 @@ def numbered_feed(records: DataFrame) -> DataFrame:
         yield pd.DataFrame(
             {
                 "user_id": [key[0]] * len(rows),
-                "position": positions,
+                "position": pd.Series(positions if key[0] is not None else [None] * len(rows), dtype="Int64"),
+                "partition": rows["partition"].astype("int32").tolist(),
                 "offset": rows["offset"].astype("int64").tolist(),
                 "recommendations": rows["recommendations"].tolist(),
                 "timestamp": rows["timestamp"].tolist(),
@@ -107,11 +111,19 @@ def numbered_feed(records: DataFrame) -> DataFrame:
         )
 
     recs = nonempty_recommendations(records).select("partition", "offset", "user_id", "recommendations", "timestamp")
-    return recs.groupBy("user_id").applyInPandasWithState(
+    recs = recs.withColumn("log", F.when(F.col("user_id").isNull(), F.col("partition")))
+    return recs.groupBy("user_id", "log").applyInPandasWithState(
         step, FEED_ROWS, FEED_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The written feed; records without a user id are numbered here, as one group by offset."""
+    written = spark.read.schema(FEED_ROWS).parquet(folder)
+    nobody = number_recommendations(written.where(F.col("user_id").isNull()).drop("position"))
+    return written.where(F.col("user_id").isNotNull()).unionByName(nobody).drop("partition")
+
+
 def start_append(rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream's rows to a Parquet folder, exactly once across restarts."""
     writer = (

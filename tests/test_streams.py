@@ -70,9 +70,9 @@ def work(tmp_path):
     return str(tmp_path)
 
 
-def _staged_topic(spark, odd, work, topics):
+def _staged_topic(spark, odd, work, topics, order=("offset", "partition", "topic")):
     records = read_topic(spark, odd, *topics)
-    parts = land_slices(spark, records, ["offset", "partition", "topic"], f"{work}/staging")
+    parts = land_slices(spark, records, order, f"{work}/staging")
     os.makedirs(f"{work}/source")
     return parts
 
@@ -98,8 +98,9 @@ def test_history_stream_equals_full_windows(spark, odd, work):
     same(got, expected, ["partition", "offset", "user_id", "position", "history"])
 
 
-def test_feed_stream_equals_feed(spark, odd, work):
-    parts = _staged_topic(spark, odd, work, [RECOMMENDATIONS])
+@pytest.mark.parametrize("order", [("offset", "partition"), ("partition", "offset")], ids=["partitions_advance_together", "one_partition_after_another"])
+def test_feed_stream_equals_feed(spark, odd, work, order):
+    parts = _staged_topic(spark, odd, work, [RECOMMENDATIONS], order)
 
     def start():
         src = read_log_stream(spark, f"{work}/source", files_per_batch=1)
@@ -107,7 +108,7 @@ def test_feed_stream_equals_feed(spark, odd, work):
 
     _two_runs(start, parts, work)
     expected = views.recommendation_feed(read_topic(spark, odd, RECOMMENDATIONS))
-    same(spark.read.parquet(f"{work}/out"), expected, ["user_id", "position", "offset", "recommendations", "timestamp"])
+    same(windows.read_feed(spark, f"{work}/out"), expected, ["user_id", "position", "offset", "recommendations", "timestamp"])
 
 
 def test_archive_stream_equals_flatten(spark, odd, work):
