@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators import analytics, enrich, ingest, recommend, report, rubrics, topic, views
 from listenlake.session import use_utc
+from listenlake.sources.artifacts import landed_downloads, telemetry
 from listenlake.sources.tables import (
     ENRICHED_PLAYS,
     RAW_PLAYS,
@@ -269,6 +270,12 @@ def telemetry_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.telemetry_artifacts(artifacts).select("repo", "run_id", "artifact_id", "name", "archive_download_url")
 
 
+def read_telemetry_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry records inside the downloaded archives."""
+    archives = landed_downloads(read_table(spark, data_dir, "artifact_archives"))
+    return telemetry(archives, read_table(spark, data_dir, "run_artifacts"))
+
+
 def tracked_labels(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, days: int = 7) -> DataFrame:
     issues = _report_inputs(spark, data_dir)[0]
     return report.tracked_labels(report.issues_in_lookback(issues, as_of, days))

@@ -1,8 +1,8 @@
 """Downloaded telemetry artifacts: zip archives of JSON files, read into records.
 
 Each archive is one file named ``<artifact_id>.zip`` (as downloaded from the
-artifact's URL). Spark lists and reads the archives; a pandas step per Arrow
-batch only unzips them, and the JSON text is parsed on the JVM side.
+artifact's URL) or one row of a landed table. Spark reads the archives; a pandas step
+per Arrow batch only unzips them, and the JSON text is parsed on the JVM side.
 """
 
 from __future__ import annotations
@@ -15,15 +15,20 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from listenlake.functions.messages import is_json
 from listenlake.operators.report import telemetry_artifacts
 from listenlake.schemas import TELEMETRY_RECORD
 
 ENTRIES = "path string, file_path string, text string, problem string"
 
 
-def _files(content: bytes) -> Iterator[tuple[str | None, str | None, str | None]]:
+def _files(content: bytes | None) -> Iterator[tuple[str | None, str | None, str | None]]:
     """(name, text, problem) of every JSON file in a zip; a problem instead of text where it can't be read."""
+    if content is None:
+        yield None, None, "not_downloaded"
+        return
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
     except zipfile.BadZipFile:
@@ -46,39 +51,57 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["path", "file_path", "text", "problem"], dtype=object)
 
 
-def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, file_path, text, problem) of every JSON file inside every zip under ``folder``.
+def downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, content) of every zip under ``folder``."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+    return reader.load(folder).select("path", "content")
+
+
+def landed_downloads(archives: DataFrame) -> DataFrame:
+    """(path, content) of a table of (artifact_id, content), named as the archives' files would be."""
+    return archives.select(F.concat(F.col("artifact_id").cast("string"), F.lit(".zip")).alias("path"), "content")
+
+
+def archive_entries(archives: DataFrame) -> DataFrame:
+    """(path, file_path, text, problem) of every JSON file inside every archive.
 
     A file or a whole archive that can't be read has a problem and no text.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
+    files = archives.mapInPandas(_unzip, ENTRIES)
+    broken = F.col("text").isNotNull() & ~is_json(F.col("text"))
+    return files.select(
+        "path",
+        "file_path",
+        F.when(~broken, F.col("text")).alias("text"),
+        F.when(broken, F.lit("not_json")).otherwise(F.col("problem")).alias("problem"),
     )
-    return files.mapInPandas(_unzip, ENTRIES)
 
 
-def rejected_archives(spark: SparkSession, folder: str) -> DataFrame:
+def rejects(archives: DataFrame) -> DataFrame:
     """Archives and files in them that can't be read: (path, file_path, problem), to be set aside."""
-    return archive_entries(spark, folder).where(F.col("problem").isNotNull()).select("path", "file_path", "problem")
+    return archive_entries(archives).where(F.col("problem").isNotNull()).select("path", "file_path", "problem")
 
 
-def read_telemetry_archives(spark: SparkSession, folder: str, artifacts: DataFrame) -> DataFrame:
-    """Telemetry records of the downloaded archives, attributed to repository and run.
+def rejected_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """`rejects` of the zips under ``folder``."""
+    return rejects(downloads(spark, folder))
+
+
+def telemetry(archives: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Telemetry records of the archives, attributed to repository and run.
 
     ``artifacts`` is the artifact listing; only telemetry artifacts (by name,
     ignoring case) are attributed, so archives of look-alike artifacts are left out.
-    `rejected_archives` lists what could not be read.
+    A file that holds an array gives a record for each object in it. `rejects` lists what
+    could not be read.
     """
-    entries = archive_entries(spark, folder).where(F.col("problem").isNull()).withColumn(
+    entries = archive_entries(archives).where(F.col("problem").isNull()).withColumn(
         "artifact_id", F.regexp_extract("path", r"([0-9]+)\.zip$", 1).cast("long")
     )
+    several = F.when(F.col("text").rlike(r"^\s*\["), F.col("text")).otherwise(F.concat(F.lit("["), F.col("text"), F.lit("]")))
     parsed = entries.select(
-        "artifact_id", "file_path", F.from_json("text", TELEMETRY_RECORD).alias("r")
-    )
+        "artifact_id", "file_path", F.explode(F.from_json(several, ArrayType(TELEMETRY_RECORD))).alias("r")
+    ).where(F.col("r").isNotNull())
     owners = telemetry_artifacts(artifacts).select("repo", "run_id", "artifact_id")
     return parsed.join(owners, "artifact_id").select(
         "repo",
@@ -89,3 +112,8 @@ def read_telemetry_archives(spark: SparkSession, folder: str, artifacts: DataFra
         F.col("r.commentCount").alias("commentCount"),
         F.col("r.loopCount").alias("loopCount"),
     )
+
+
+def read_telemetry_archives(spark: SparkSession, folder: str, artifacts: DataFrame) -> DataFrame:
+    """`telemetry` of the zips under ``folder``."""
+    return telemetry(downloads(spark, folder), artifacts)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import io
+import json
 import zipfile
 
 from pyspark.sql import functions as F
 
 from listenlake.operators import views
 from listenlake.plans import jobs, queries
-from listenlake.sources.artifacts import read_telemetry_archives, rejected_archives
+from listenlake.sources.artifacts import landed_downloads, read_telemetry_archives, rejected_archives, rejects, telemetry
 from listenlake.sources.sinks import latest_version
-from listenlake.sources.tables import read_cursors
+from listenlake.sources.tables import read_cursors, read_table
 
 
 def test_ingest_job_publishes_once(spark, sf001, tmp_path):
@@ -96,3 +97,36 @@ def test_damaged_archives_are_set_aside(spark, tmp_path):
     assert [(r.run_id, r.file_path, r.commentCount) for r in found] == [(5, "deep/er/a.json", "3")]
     rejects = {(r.path.rsplit("/", 1)[1], r.file_path, r.problem) for r in rejected_archives(spark, str(tmp_path)).collect()}
     assert rejects == {("1.zip", "b.json", "not_utf8"), ("2.zip", None, "damaged_archive")}
+
+
+def test_landed_archives_are_read_or_set_aside(spark, sf01):
+    landed = read_table(spark, sf01, "artifact_archives")
+    expected, problems = set(), set()
+    names = {r.artifact_id for r in read_table(spark, sf01, "run_artifacts").collect() if r.name.lower() == "supportbot-telemetry"}
+    for artifact, content in landed.select("artifact_id", "content").collect():
+        if content is None or not zipfile.is_zipfile(io.BytesIO(content)):
+            problems.add((f"{artifact}.zip", None))
+            continue
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            for name in z.namelist():
+                if name.endswith(".json"):
+                    try:
+                        record = json.loads(z.read(name))
+                    except ValueError:
+                        problems.add((f"{artifact}.zip", name))
+                        continue
+                    if isinstance(record, dict) and artifact in names:
+                        comments = record.get("commentCount")
+                        expected.add((artifact, name, None if comments is None else str(comments)))
+    found = [(r.artifact_id, r.file_path, r.commentCount) for r in queries.read_telemetry_archives(spark, sf01).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert {(r.path, r.file_path) for r in rejects(landed_downloads(landed)).collect()} == problems != set()
+
+
+def test_an_array_of_records_is_read_whole(spark):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("a.json", '[{"commentCount": 1}, {"commentCount": 2}]')  # made up for the test
+    archives = spark.createDataFrame([(1, packed.getvalue())], "artifact_id long, content binary")
+    artifacts = spark.createDataFrame([("o/a", 5, 1, "supportbot-telemetry")], "repo string, run_id long, artifact_id long, name string")
+    assert sorted(r.commentCount for r in telemetry(landed_downloads(archives), artifacts).collect()) == ["1", "2"]
