@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from listenlake.llm import chunks, exchange
 from listenlake.llm.components import components
+from listenlake.llm.line_dedup import row_key
 from listenlake.llm.stored import stored
 from listenlake.llm.text_arrays import WHITE_SPACE, Texts, grams, mix, signed, slices
 from listenlake.sources.tables import read_table
@@ -302,8 +303,13 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates (5-word shingles, 80 percent): the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.
+    Rows are told apart by doc_id and text: different texts under one doc_id, or without any,
+    are documents of their own. Rows without a doc_id come last. Of rows equal in both one stays.
     """
-    groups = duplicate_groups(docs, words=5, percent=80)
-    kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"] == kept["_id"], "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.select(row_key(docs).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    groups = duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    kept = rows.select("row", "id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("row"))
+    keyed = docs.select(row_key(docs).alias("row"), F.struct(*(docs[name] for name in docs.columns)).alias("doc"))
+    return keyed.join(kept.hint("shuffle_hash"), "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

@@ -50,9 +50,18 @@ def test_linked_sets_share_a_signature():
 
 def test_keep_one(spark, docs, texts):
     kept = near_duplicates.keep_one(spark, docs, "")
-    groups = plain.duplicate_groups(texts, 5, 80)
+    rows = sorted({row[:2] for row in texts}, key=lambda row: (row[0] is None, row[0] or 0))
+    groups = plain.duplicate_groups([(number, text) for number, (_, text) in enumerate(rows)], 5, 80)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id") == Counter((doc,) for doc in {group for doc, _, group in groups if doc is not None})
+    assert tuples(kept, "doc_id", "text") == Counter(rows[number] for number in {group for _, _, group in groups})
+
+
+def test_keep_one_leaves_texts_that_share_an_id(spark):
+    """Made-up documents: a used id, no id, and a near copy of the second text under the used id."""
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, first), (1, second), (2, second + " more"), (None, third), (None, third), (None, first)]
+    kept = near_duplicates.keep_one(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert tuples(kept, "doc_id", "text") == Counter([(1, first), (1, second), (None, third)])
 
 
 def test_components(spark):
