@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.llm.line_dedup import row_key
 from listenlake.llm.sampling import labelled_sample
 from listenlake.llm.text_arrays import WHITE_SPACE, Texts, covered, grams, mix, slices
 from listenlake.sources.tables import read_table
@@ -215,7 +216,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass; columns as they came. Rows without a doc_id can't be told apart and go."""
+    """The documents that pass, each row judged by its own text; columns as they came."""
     field = fit(docs, read_table(spark, data_dir, "labels"))
-    kept = judge(docs, field).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    rows = docs.select(row_key(docs).alias("doc_id"), "text")
+    kept = judge(rows, field).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, row_key(docs) == kept["_kept"], "left_semi")

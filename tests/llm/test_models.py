@@ -52,6 +52,14 @@ def test_line_field_learns():
     assert quality.train_field([features], [1]) is None
 
 
+def test_rows_are_kept_by_their_own_text(spark, tmp_path):
+    """Made-up documents without an id or with a used one."""
+    good, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(None, good), (None, "short"), (1, other), (1, "short"), (1, None)], "doc_id long, text string")
+    assert {tuple(r) for r in quality.keep_good(spark, docs, str(tmp_path)).collect()} == {(None, good), (1, other)}
+
+
 def test_empty_quality_tables(spark, docs, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.fit(docs, labels) is None
