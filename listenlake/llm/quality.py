@@ -6,8 +6,8 @@ its features and its neighbours' labels; Viterbi decoding finds the best label s
 A document is kept if it passes the counted rules and at least half of its words stand in
 content lines.
 
-The field is trained on at most ``SAMPLE`` labelled documents for each class (their first
-``TRAIN_LINES`` lines); a document's quality label is taken as the label of all its lines.
+The field is trained on all lines of at most ``SAMPLE`` labelled documents for each class; a
+document's quality label is taken as the label of all its lines.
 Without labels of both classes there is no field and every line counts as content.
 
 Null and empty texts have no words and fail the rules. Extra columns are ignored.
@@ -29,7 +29,6 @@ from listenlake.llm.text_arrays import WHITE_SPACE, Texts, covered, grams, mix,
 from listenlake.sources.tables import read_table
 
 SAMPLE = 1000
-TRAIN_LINES = 40
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_CONTENT_SHARE = 0.5
@@ -117,39 +116,47 @@ def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def train_field(sequences: list[np.ndarray], labels: list[int], steps: int = 150, rate: float = 0.1, decay: float = 1e-3) -> LineField | None:
-    """Fit the field by gradient ascent on the log-likelihood; None unless both labels occur."""
+    """Fit the field by gradient ascent on the log-likelihood; None unless both labels occur.
+
+    The longest sequences come first and lines are held by their place, all first lines before
+    all second ones. Each place is then one span, and nothing is padded to the longest sequence.
+    """
     if len(set(labels)) < 2:
         return None
-    longest, width = max(len(s) for s in sequences), sequences[0].shape[1]
-    features = np.zeros((longest, len(sequences), width))
-    real = np.zeros((longest, len(sequences)), dtype=bool)
-    for i, rows in enumerate(sequences):
-        features[: len(rows), i] = rows
-        real[: len(rows), i] = True
-    gold = np.array(labels, dtype=bool)
-    total = real.sum()
+    width = sequences[0].shape[1]
+    lengths = np.array([len(s) for s in sequences])
+    order = np.argsort(-lengths, kind="stable")
+    lengths, gold = lengths[order], np.array(labels, dtype=bool)[order]
+    going = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # sequences that have a line at each place
+    begins = np.concatenate([[0], np.cumsum(going)])
+    total, spans = begins[-1], list(zip(begins[:-1].tolist(), begins[1:].tolist()))
+    owner = np.concatenate([np.arange(n) for n in going])
+    features = np.empty((total, width))
+    for i, which in enumerate(order):
+        features[begins[: lengths[i]] + i] = sequences[which]
+    lasts = begins[lengths - 1] + np.arange(len(lengths))
+    later = slice(going[0], total)  # lines with one before them
+    before = np.arange(total)[later] - np.repeat(going[:-1], going[1:])
     theta = np.zeros(width + 4)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         moves = theta[width:].reshape(2, 2)
         scores = features @ theta[:width]
-        emit = np.stack([np.zeros_like(scores), scores], axis=2)
-        ahead, behind = np.zeros_like(emit), np.zeros_like(emit)
-        ahead[0] = emit[0]
-        for t in range(1, longest):
-            ahead[t] = np.where(real[t][:, None], np.logaddexp(ahead[t - 1][:, :1] + moves[0], ahead[t - 1][:, 1:] + moves[1]) + emit[t], ahead[t - 1])
-        for t in range(longest - 2, -1, -1):
-            after = behind[t + 1] + emit[t + 1]
-            behind[t] = np.where(real[t + 1][:, None], np.logaddexp(after[:, :1] + moves[:, 0], after[:, 1:] + moves[:, 1]), behind[t + 1])
-        norm = np.logaddexp(ahead[-1][:, 0], ahead[-1][:, 1])
-        likely = np.exp(ahead[:, :, 1] + behind[:, :, 1] - norm) * real
+        emit = np.stack([np.zeros_like(scores), scores], axis=1)
+        ahead, behind = emit.copy(), np.zeros_like(emit)
+        for (low, _), (at, end) in zip(spans, spans[1:]):
+            past = ahead[low : low + end - at]
+            ahead[at:end] += np.logaddexp(past[:, :1] + moves[0], past[:, 1:] + moves[1])
+        for (low, _), (at, end) in zip(spans[-2::-1], spans[:0:-1]):
+            after = behind[at:end] + emit[at:end]
+            behind[low : low + end - at] = np.logaddexp(after[:, :1] + moves[:, 0], after[:, 1:] + moves[:, 1])
+        norm = np.logaddexp(ahead[lasts, 0], ahead[lasts, 1])[owner]
         slope = np.zeros_like(theta)
-        slope[:width] = np.einsum("tn,tnf->f", real * gold - likely, features)
-        both = real[1:]
+        slope[:width] = (gold[owner] - np.exp(ahead[:, 1] + behind[:, 1] - norm)) @ features
         for a in (0, 1):
             for b in (0, 1):
-                chance = np.exp(ahead[:-1, :, a] + moves[a, b] + emit[1:, :, b] + behind[1:, :, b] - norm) * both
-                slope[width + 2 * a + b] = (both * (gold == a) * (a == b)).sum() - chance.sum()
+                chance = np.exp(ahead[before, a] + moves[a, b] + emit[later, b] + behind[later, b] - norm[later])
+                slope[width + 2 * a + b] = ((gold[owner[later]] == a) & (a == b)).sum() - chance.sum()
         slope = slope / total - decay * theta
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta = theta + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -165,7 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineField |
         for batch in batches:
             for low, high, texts in slices(batch.column(0)):
                 values, firsts, _, _ = line_features(texts)
-                out = [values[a : min(b, a + TRAIN_LINES)].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
+                out = [values[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
                 yield pa.record_batch([pa.array(out, pa.binary()), batch.column(1).slice(low, high - low)], names=["features", "label"])
 
     found = sorted((bytes(r.features), r.label) for r in rows.mapInArrow(features, "features binary, label int").collect())

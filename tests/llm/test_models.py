@@ -52,6 +52,14 @@ def test_line_field_learns():
     assert quality.train_field([features], [1]) is None
 
 
+def test_field_learns_from_late_lines(spark):
+    """Made-up documents that differ only after fifty lines."""
+    same = "\n".join(["The river runs slowly through the old town."] * 50)
+    docs = spark.createDataFrame([(1, same + "\nIt was warm."), (2, same + "\n$$$ BUY NOW!!! $$$" * 50)], "doc_id long, text string")
+    field = quality.fit(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert field.weights[1] < -0.1 and field.weights[2] < -0.1  # symbols and exclamation marks
+
+
 def test_rows_are_kept_by_their_own_text(spark, tmp_path):
     """Made-up documents without an id or with a used one."""
     good, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
