@@ -1,11 +1,12 @@
 """Drop lines that many documents share, with counts kept in levelled sorted runs.
 
-A line store holds, for every line key, in how many documents it was seen. Each batch of
-documents adds one run: a table of (key, documents) dealt by key range and sorted by key.
-When a level has ``FANOUT`` runs they are merged into one run of the next level, so a key
-lies in few runs and each row is rewritten only as often as there are levels. To clean a
-batch, its lines are joined with the merged runs and the lines that too many documents
-share are left out.
+A line store holds, for every line key, in how many documents it was seen. Batches of
+documents are counted one after another. The keys of a batch are joined with the runs of
+earlier ones and added as one run: a table of (key, documents so far) dealt by key range and
+sorted by key. When a level has ``FANOUT`` runs they are merged into one run of the next
+level, so a key lies in few runs and each row is rewritten only as often as there are levels.
+To clean documents, their lines are joined with the merged runs and the lines that too many
+documents share are left out.
 
 A line's key is the line without white space at its ends, A-Z lower-cased. Keys of at least
 ``MIN_CHARS`` code points that occur in at least ``MIN_DOCS`` documents lose all their
@@ -83,19 +84,19 @@ class LineStore:
         return f"{self.folder}/level-{level}/run-{self.written}"
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*runs).groupBy("key").agg(F.sum("docs").alias("docs"))
+        """Documents per key; the newest run that holds a key has its largest count."""
+        return self.spark.read.parquet(*runs).groupBy("key").agg(F.max("docs").alias("docs"))
 
-    def add(self, lines: DataFrame, batches: int = 1) -> None:
-        """Count the lines of documents none of which was counted before, and add a run for each batch of them.
+    def add(self, lines: DataFrame) -> None:
+        """Add the run of a batch: its line keys, each with all documents that had it up to now.
 
-        All lines of a document go to one batch; the runs of one call are written in one pass.
+        No document may have been counted before, so all lines of a document go to one batch.
         """
-        batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
-        counts = lines.select(batch, "key", F.coalesce("doc_id", F.lit(-1)).alias("doc")).groupBy("batch", "key").agg(F.count_distinct("doc").alias("docs"))
-        folder = self._next_folder(0)
-        counts.repartitionByRange("batch", "key").sortWithinPartitions("batch", "key").write.partitionBy("batch").parquet(folder)
-        for (found,) in self.spark.read.schema("key long, docs long, batch long").parquet(folder).select("batch").distinct().collect():  # at most `batches` numbers
-            self._keep(f"{folder}/batch={found}", 0)
+        own = lines.select("key", F.coalesce("doc_id", F.lit(-1)).alias("doc")).groupBy("key").agg(F.count_distinct("doc").alias("own"))
+        docs = F.col("own") + F.coalesce("docs", F.lit(0))
+        run = self._next_folder(0)
+        own.join(self.counts(), "key", "left").select("key", docs.alias("docs")).repartitionByRange("key").sortWithinPartitions("key").write.parquet(run)
+        self._keep(run, 0)
 
     def counts(self) -> DataFrame:
         """Documents per key over all runs."""
@@ -124,12 +125,14 @@ def drop_shared_lines(docs: DataFrame, lines: DataFrame, counts: DataFrame, min_
 
 
 def clean(spark: SparkSession, docs: DataFrame, batches: int = BATCHES, tally: bool = True) -> DataFrame:
-    """Count all lines in a fresh line store, then drop the shared ones."""
+    """Count all lines in a fresh line store, batch by batch, then drop the shared ones."""
     folder = run_dir(spark, "lines")
-    line_keys(docs).write.parquet(f"{folder}/keys")
-    lines = spark.read.parquet(f"{folder}/keys")
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
+    line_keys(docs).withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/keys")
+    lines = spark.read.schema(f"{LINE_KEYS}, batch int").parquet(f"{folder}/keys")
     store = LineStore(spark, f"{folder}/store")
-    store.add(lines, batches)
+    for number in range(batches):
+        store.add(lines.where(F.col("batch") == number))
     return drop_shared_lines(docs, lines, store.counts(), tally=tally)
 
 

@@ -74,12 +74,22 @@ def test_shared_lines(spark, docs, texts):
     for min_docs in (2, 5):
         lines = line_dedup.line_keys(docs)
         store = line_dedup.LineStore(spark, line_dedup.run_dir(spark, "test-lines"))
-        store.add(lines, batches=6)  # more runs than one level holds
+        for batch in range(6):  # more runs than one level holds
+            store.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(6)) == batch))
         cleaned = line_dedup.drop_shared_lines(docs, lines, store.counts(), min_docs)
         expected = plain.without_shared_lines(texts, min_docs)
         assert tuples(cleaned, "doc_id", "n_lines", "n_dropped", "text") == expected
 
 
+def test_runs_continue_the_counts_of_earlier_ones(spark):
+    store = line_dedup.LineStore(spark, line_dedup.run_dir(spark, "test-runs"))
+    for rows in ([(1, "a\nb"), (2, "a")], [(3, "a\nc"), (4, "c")]):
+        store.add(line_dedup.line_keys(spark.createDataFrame(rows, "doc_id long, text string")))
+    first, second = (sorted(r.docs for r in spark.read.parquet(run).collect()) for run in store.levels[0])
+    assert (first, second) == ([1, 2], [2, 3])
+    assert sorted(r.docs for r in store.counts().collect()) == [1, 2, 3]
+
+
 def test_repeated_passages(docs, texts):
     for window in (13, 3):
         found = repeated_spans.remove_repeated(docs, window)
