@@ -21,7 +21,6 @@ count as one document with several sets. Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +72,7 @@ def set_keys(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mix(sums[firsts[1:]] - sums[firsts[:-1]])
 
 
-@cache
-def _spare(parts: int, size: float) -> int:
+def spare_parts(parts: int, size: float) -> int:
     """How many parts to add so that hardly any set of this size leaves more than those empty."""
     for deviations in (4, 3, 2, 1):
         for spare in range(parts + 1):
@@ -94,7 +92,7 @@ def size_class(size: int, percent: int) -> list[tuple[int, int, int]]:
         high = max(low + 1, int(low * CLASS_WIDTH))
         if size < high:
             differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-            spare = _spare(differ + 1, low * percent / 100)
+            spare = spare_parts(differ + 1, low * percent / 100)
             found.append((number, differ + 1 + spare, spare))
         low, number = high, number + 1
     return found

@@ -19,6 +19,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ SLACK = 6
 #: A remainder is shared out in pieces of at most this many tokens.
 PIECE = 512
 CACHED_WORDS = 400_000
+#: A longer run of white space is more than the splitting pattern can go back over.
+LONG_SPACE = re.compile(r"\s{100000}")
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,9 +58,11 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     """Token ids of a text under a byte-level vocabulary file, without special tokens added.
 
     A space between two words always begins a new token, so each word's ids can be
-    remembered. Texts with longer runs of white space around a space are encoded whole.
+    remembered. Texts with longer runs of white space around a space are encoded whole, and
+    those with runs beyond LONG_SPACE by the slower reader of the vocabulary file.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -72,6 +77,8 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
         first, *words = text.split(" ")
         new = {w for w in words if w not in known}
         if first[-1:].isspace() or not first or any(w.strip() != w or not w for w in new) or any(s in text for s in special):
+            if LONG_SPACE.search(text):
+                return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, dtype="<u4")
             return np.array(tokens.encode(text, allowed_special="all"), dtype="<u4")
         if len(known) > CACHED_WORDS:
             known.clear()

@@ -118,3 +118,11 @@ def test_archives_reject_damage():
 def test_seeds_have_both_labels(spark):
     assert {r.blocked for r in labelled_urls(spark).select("blocked").distinct().collect()} == {True, False}
     assert labelled_urls(spark).where(F.col("url").isNull()).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no vocabulary file")
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000])
+def test_very_long_white_space(text):
+    from tokenizers import Tokenizer
+
+    assert packing.encoder(TOKENIZER)(text).tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import importlib.util
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from listenlake.llm import components, decontaminate, line_dedup, near_duplicates, repeated_spans
@@ -48,6 +51,14 @@ def test_linked_sets_share_a_signature():
             assert keys[0] & keys[1], (size, percent)
 
 
+def test_signatures_where_the_package_is_not_installed():
+    """Executors get the functions by value; nothing in them may need an import of the package."""
+    sent = cloudpickle.dumps((near_duplicates.signatures, np.arange(50, dtype=np.uint64), np.array([0, 50]), 90))
+    code = "import pickle, sys; f, *args = pickle.load(sys.stdin.buffer); print(len(f(*args)[0]))"
+    ran = subprocess.run([sys.executable, "-I", "-c", code], input=sent, capture_output=True, cwd="/")
+    assert int(ran.stdout) > 0, ran.stderr.decode()
+
+
 def test_keep_one(spark, docs, texts):
     kept = near_duplicates.keep_one(spark, docs, "")
     rows = sorted({row[:2] for row in texts}, key=lambda row: (row[0] is None, row[0] or 0))
