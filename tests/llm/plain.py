@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 from math import log10
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -138,3 +139,76 @@ def backoff_scores(rows: list[tuple], worth) -> list[tuple]:
         chances = [high(b, t) if pairs[b, t] else left(b) * low(t) for b, t in zip([end, *tokens], tokens)]
         out.append((doc, len(tokens), sum(single[t] > 0 for t in tokens), sum(log10(low(t)) for t in tokens), sum(map(log10, chances))))
     return out
+
+
+def equal_texts(rows: list[tuple]) -> Counter:
+    """(doc_id, keep_id, group size, kept, normalised text) of (doc_id, text) rows."""
+    groups = defaultdict(list)
+    for doc, text, *_ in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc)
+    out = Counter()
+    for text, ids in groups.items():
+        keep = min((doc for doc in ids if doc is not None), default=None)
+        out.update((doc, keep, len(ids), doc == keep, text) for doc in ids)
+    return out
+
+
+def filter_steps(rows: list[tuple], marks: dict[int, tuple[int, int]]) -> Counter:
+    """Every order of the filters applied one by one to (doc_id, text, source) rows."""
+    by_id = sorted(range(len(rows)), key=lambda i: (rows[i][0] is None, rows[i][0] or 0))
+    seen, fails = set(), [set() for _ in rows]
+    for i in by_id:
+        text = rows[i][1] or ""
+        found = words(text)
+        if len(found) < 200:
+            fails[i].add("A")
+        if 100 * len(set(found)) < 50 * len(found):
+            fails[i].add("B")
+        if 100 * len(re.findall("[A-Z]", text)) > 2 * len(text):
+            fails[i].add("C")
+        if re.search(r"[#$%&*|]", text):
+            fails[i].add("D")
+        if text in seen:
+            fails[i].add("E")
+        seen.add(text)
+    out = Counter()
+    for part in {row[2] or "" for row in rows}:
+        own = [i for i, row in enumerate(rows) if (row[2] or "") == part]
+        found, total = [], Counter()
+        for order in permutations("ABCDE"):
+            left = set(own)
+            for step, name in enumerate(order, start=1):
+                gone = {i for i in left if name in fails[i]}
+                left -= gone
+                total[name] += len(gone)
+                redundant = sum(name in fails[i] for i in own) - len(gone)
+                lost = [sum(marks.get(rows[i][0], (0, 0))[k] for i in gone) for k in (0, 1)]
+                found.append((name, ("".join(order), step, len(left), len(gone), redundant, sum(fails[i] == {name} for i in own), *lost)))
+        out.update((part, *row, total[name]) for name, row in found)
+    return out
+
+
+def source_differences(rows: list[tuple], min_docs: int, top: int) -> Counter:
+    """(lang, source, part, item, value, rank) of (lang, source, text) rows, with every share compared."""
+    counts, docs = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in rows:
+        found = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+        counts[lang or "", source or ""].update(found)
+        docs[lang or ""].update(set(found))
+    out = Counter()
+    for lang, seen in docs.items():
+        terms = [t for t, n in seen.items() if n >= min_docs]
+        own = {s: c for (l, s), c in counts.items() if l == lang}
+
+        def shares(count: Counter) -> dict:
+            total = sum(count[t] for t in terms)
+            return {t: 1 + 1_000_000_000 * (count[t] + 5) // (total + 5 * len(terms)) for t in terms}
+
+        whole, each = shares(sum(own.values(), Counter())), {s: shares(c) for s, c in own.items()}
+        for source, p in each.items():
+            pairs = [(-sum(abs(p[t] - q[t]) for t in terms), other) for other, q in each.items() if other != source]
+            out_of = [(whole[t] - p[t], t) for t in terms if own[source][t] and p[t] > whole[t]]
+            for part, found, last in (("pair", pairs, None), ("term", out_of, top)):
+                ordered = sorted(found, key=lambda f: (f[0], f[1].encode()))[:last]
+                out.update((lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(ordered, start=1))
+    return out
