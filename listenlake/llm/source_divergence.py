@@ -10,7 +10,8 @@ corrected for the terms that occur:
 - for a term in both: in a frequent-pattern tree. A term's row lists its sources in order, with
   their shares. Rows are inserted in sorted order, so terms with the same beginning share its
   nodes. A node is finished when a row leaves it; it then corrects its source and each
-  ancestor's once, times the number of terms that ran through it. Only the open path is held.
+  ancestor's once, times the number of terms that ran through it. Each task builds the tree of its
+  own terms and holds only the open path.
 
 All numbers are whole, so any grouping of the work gives the same sums. A task of the tree holds
 at most about ``HELD`` corrections before it passes their sums on.
@@ -198,7 +199,7 @@ def numbered_groups(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def pair_differences(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value): the summed difference of every source and each other one of its language."""
     rows = entries.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("number", "share", "missing"))).alias("nodes")).select("nodes")
-    tree = tree_corrections(rows.repartitionByRange("nodes").sortWithinPartitions("nodes"))
+    tree = tree_corrections(rows.sortWithinPartitions("nodes"))
     shares = entries.groupBy("number", "share").agg(F.count("*").alias("n")).groupBy("number").agg(F.collect_list(F.struct("share", "n")).alias("shares"))
     others = groups.groupBy("lang").agg(F.collect_list(F.struct("number", "missing")).alias("others"))
     single = single_corrections(groups.join(shares, "number", "left").join(others, "lang"))
