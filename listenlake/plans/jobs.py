@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from listenlake.operators import ingest, report, rubrics, topic
 from listenlake.operators.publish import play_messages, recommendation_messages
 from listenlake.plans.queries import REPORT_AS_OF, bot_report, rubric_scoring
-from listenlake.session import run_dir, use_utc
+from listenlake.session import finish, run_dir, use_utc
 from listenlake.sources import sinks
 from listenlake.sources.log import publish
 from listenlake.sources.tables import (
@@ -29,6 +29,7 @@ from listenlake.sources.tables import (
     read_table,
     read_topic,
 )
+from listenlake.streaming import landed
 
 
 def archive_job(spark: SparkSession, data_dir: str, archive_dir: str) -> None:
@@ -56,6 +57,18 @@ def read_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
     return topic.archive_dedup(current)
 
 
+def import_job(spark: SparkSession, landing_dir: str, out_dir: str, whole_files: bool = False) -> DataFrame:
+    """Import landed JSON documents into the tables under ``out_dir`` and report what they hold.
+
+    All other jobs and queries can then read ``out_dir``. A rerun imports only new files.
+    """
+    use_utc(spark)
+    imports = [landed.start_import(spark, landing_dir, out_dir, landing, whole_files) for landing in landed.LANDINGS]
+    for query in imports:
+        finish(query)
+    return landed.import_report(spark, out_dir)
+
+
 def ingest_job(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.schemas import HISTORY_ENTRY
-from listenlake.session import run_dir, use_utc
+from listenlake.session import finish, run_dir, use_utc
 from listenlake.sources.log import BATCH_BYTES, read_kafka_stream, read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors
 from listenlake.operators.topic import decode_topic
@@ -33,22 +33,16 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_instants(reader.parquet(data_dir))
 
 
-def _finish(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def archive_topic_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "archive_stream")
-    _finish(archive.start_archive(_log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers), f"{base}/archive", f"{base}/checkpoint"))
+    finish(archive.start_archive(_log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers), f"{base}/archive", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/archive")
 
 
 def enrich_topic_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "enrich_stream")
     records = _log(spark, data_dir, [RAW_PLAYS], kafka_servers)
-    _finish(archive.start_enricher(records, read_catalog(spark, data_dir), f"{base}/topic", f"{base}/checkpoint"))
+    finish(archive.start_enricher(records, read_catalog(spark, data_dir), f"{base}/topic", f"{base}/checkpoint"))
     return decode_topic(spark.read.parquet(f"{base}/topic"))
 
 
@@ -56,29 +50,29 @@ def ingest_polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "ingest_stream")
     snapshots = _snapshots(spark, data_dir)
     cursors = read_cursors(spark, data_dir)
-    _finish(ingest.start_quarantine(snapshots, f"{base}/rejects", f"{base}/checkpoint_rejects"))
-    _finish(ingest.start_ingest(snapshots, cursors, read_catalog(spark, data_dir), base, f"{base}/checkpoint"))
+    finish(ingest.start_quarantine(snapshots, f"{base}/rejects", f"{base}/checkpoint_rejects"))
+    finish(ingest.start_ingest(snapshots, cursors, read_catalog(spark, data_dir), base, f"{base}/checkpoint"))
     return ingest.read_ingested(spark, base)
 
 
 def history_stream(spark: SparkSession, data_dir: str, n: int = 10, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "history_stream")
     rows = windows.history_windows(_log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers), n)
-    _finish(windows.start_append(rows, f"{base}/windows", f"{base}/checkpoint"))
+    finish(windows.start_append(rows, f"{base}/windows", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/windows")
 
 
 def recommendation_feed_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "feed_stream")
     rows = windows.numbered_feed(_log(spark, data_dir, [RECOMMENDATIONS], kafka_servers))
-    _finish(windows.start_append(rows, f"{base}/feed", f"{base}/checkpoint"))
+    finish(windows.start_append(rows, f"{base}/feed", f"{base}/checkpoint"))
     return windows.read_feed(spark, f"{base}/feed")
 
 
 def recent_views_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "views_stream")
     records = _log(spark, data_dir, [RAW_PLAYS, RECOMMENDATIONS], kafka_servers)
-    _finish(views.start_views(records, f"{base}/snapshots", f"{base}/checkpoint"))
+    finish(views.start_views(records, f"{base}/snapshots", f"{base}/checkpoint"))
     snap = latest_snapshot(spark, f"{base}/snapshots")
     if snap is None:
         return spark.createDataFrame([], "view string, user_id string, rank int, offset bigint")

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -86,6 +87,43 @@ CURSOR = StructType(
     ]
 )
 
+# Issue-tracker exports: issues, workflow runs and the artifacts they uploaded.
+ISSUE = StructType(
+    [
+        StructField("repo", StringType()),
+        StructField("number", LongType()),
+        StructField("title", StringType()),
+        StructField("state", StringType()),
+        StructField("created_at", TimestampNTZType()),
+        StructField("updated_at", TimestampNTZType()),
+        StructField("labels", ArrayType(StructType([StructField("name", StringType())]))),
+        StructField("pull_request", StringType()),
+    ]
+)
+
+RUN = StructType(
+    [
+        StructField("repo", StringType()),
+        StructField("run_id", LongType()),
+        StructField("workflow", StringType()),
+        StructField("created_at", TimestampNTZType()),
+        StructField("status", StringType()),
+        StructField("conclusion", StringType()),
+    ]
+)
+
+ARTIFACT = StructType(
+    [
+        StructField("repo", StringType()),
+        StructField("run_id", LongType()),
+        StructField("artifact_id", LongType()),
+        StructField("name", StringType()),
+        StructField("archive_download_url", StringType()),
+        StructField("size_in_bytes", LongType()),
+        StructField("expired", BooleanType()),
+    ]
+)
+
 TELEMETRY_RECORD = StructType(
     [
         StructField("tokenUsage", StructType([StructField("totalTokens", StringType())])),
@@ -96,11 +134,14 @@ TELEMETRY_RECORD = StructType(
 
 __all__ = [
     "ALBUM",
+    "ARTIFACT",
     "ARTIST",
     "CURSOR",
     "HISTORY_ENTRY",
+    "ISSUE",
     "PLAY_MESSAGE",
     "RECOMMENDATION_MESSAGE",
+    "RUN",
     "TELEMETRY_RECORD",
     "TOPIC_RECORD",
 ]

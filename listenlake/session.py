@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -32,3 +33,10 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared work folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until a stream has worked off its input; an error in it is raised here."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

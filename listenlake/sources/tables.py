@@ -62,14 +62,6 @@ def newest_part(spark: SparkSession, folder: str, name: str, before: int | None
     return max(numbers), spark.read.parquet(f"{folder}/{name}={max(numbers)}")
 
 
-def read_pages(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Concatenate exported result pages into one table, keeping repeated rows.
-
-    Overlapping pages repeat rows; they stay repeated, as the report counts them.
-    """
-    return as_instants(spark.read.parquet(*paths))
-
-
 def read_topic(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """Message-log records, optionally of the given topics only (pushed to the scan)."""
     df = read_table(spark, data_dir, "topic_records")
