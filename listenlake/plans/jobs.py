@@ -16,7 +16,7 @@ from listenlake.operators import ingest, report, rubrics, topic
 from listenlake.operators.publish import play_messages, recommendation_messages
 from listenlake.plans.queries import REPORT_AS_OF, bot_report, rubric_scoring
 from listenlake.session import finish, run_dir, use_utc
-from listenlake.sources import sinks
+from listenlake.sources import artifacts, sinks
 from listenlake.sources.log import publish
 from listenlake.sources.tables import (
     ENRICHED_PLAYS,
@@ -100,6 +100,25 @@ def ingest_job(
     return plays
 
 
+def archive_audit_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Check all telemetry archives before a report uses them, and return their status.
+
+    Damaged archives are listed in ``<out_dir>/damaged_archives``, files that don't hold exactly one JSON
+    object in ``<out_dir>/unreadable_files``; both replace those of an earlier run.
+    """
+    use_utc(spark)
+    archives, listed = read_table(spark, data_dir, "artifact_archives"), read_table(spark, data_dir, "run_artifacts")
+    run = f"{out_dir}/checked/{uuid.uuid4().hex}"
+    artifacts.check_files(archives, listed).write.parquet(f"{run}/files")
+    files = spark.read.parquet(f"{run}/files")
+    artifacts.audit(archives, listed, files).write.parquet(f"{run}/archives")
+    checked = spark.read.parquet(f"{run}/archives")
+    checked.where("status = 'damaged'").write.mode("overwrite").parquet(f"{out_dir}/damaged_archives")
+    usable = checked.where("status = 'ok'").select("artifact_id")
+    files.where("problem is not null").join(usable, "artifact_id", "left_semi").write.mode("overwrite").parquet(f"{out_dir}/unreadable_files")
+    return checked
+
+
 def report_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime = REPORT_AS_OF, days: int = 7) -> DataFrame:
     """Weekly bot report: JSON summaries, the report log, and trackers to create. Returns the report."""
     use_utc(spark)
@@ -188,3 +207,8 @@ def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{run_dir(spark, 'quarantine')}/records"
     quarantine_job(spark, data_dir, folder)
     return spark.read.parquet(folder)
+
+
+def telemetry_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the archive audit and return the status of every telemetry artifact's archive."""
+    return archive_audit_job(spark, data_dir, run_dir(spark, "archive-audit"))

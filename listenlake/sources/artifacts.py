@@ -8,41 +8,60 @@ per Arrow batch only unzips them, and the JSON text is parsed on the JVM side.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from listenlake.functions.messages import is_json
+from listenlake.functions.messages import is_json, looks_like_object
 from listenlake.operators.report import telemetry_artifacts
 from listenlake.schemas import TELEMETRY_RECORD
 
 ENTRIES = "path string, file_path string, text string, problem string"
 
 
+#: What the zip reader raises on damaged, cut-off, encrypted or unknown content, whatever the method of compression.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError, struct.error, IndexError)
+#: How much of a file that is only checked is held at once.
+PIECE = 1 << 20
+
+
 def _files(content: bytes | None) -> Iterator[tuple[str | None, str | None, str | None]]:
-    """(name, text, problem) of every JSON file in a zip; a problem instead of text where it can't be read."""
+    """(name, text, problem) of every JSON file in a zip, and of other files that can't be unpacked.
+
+    There is a problem instead of text where a file or the whole archive can't be read.
+    """
     if content is None:
         yield None, None, "not_downloaded"
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile:
+    except UNREADABLE:
         yield None, None, "damaged_archive"
         return
     for info in archive.infolist():
-        if info.is_dir() or not info.filename.lower().endswith(".json"):
+        if info.is_dir():
             continue
         try:
-            yield info.filename, archive.read(info).decode("utf-8"), None
+            with archive.open(info) as file:
+                if not info.filename.lower().endswith(".json"):
+                    while file.read(PIECE):  # reading to the end compares the checksum
+                        pass
+                    continue
+                unpacked = file.read()
+        except UNREADABLE:
+            yield info.filename, None, "damaged_file"
+            continue
+        try:
+            yield info.filename, unpacked.decode("utf-8"), None
         except UnicodeDecodeError:
             yield info.filename, None, "not_utf8"
-        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):  # cut short, unknown method, encrypted
-            yield info.filename, None, "damaged_file"
 
 
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,14 +96,39 @@ def archive_entries(archives: DataFrame) -> DataFrame:
     )
 
 
-def rejects(archives: DataFrame) -> DataFrame:
-    """Archives and files in them that can't be read: (path, file_path, problem), to be set aside."""
-    return archive_entries(archives).where(F.col("problem").isNotNull()).select("path", "file_path", "problem")
+def check_files(archives: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """(artifact_id, file_path, problem) of every JSON file in the archives of telemetry artifacts.
 
+    ``problem`` is null for a file that holds exactly one JSON object. A damaged archive has a
+    row without a path, and one for each file in it that can't be unpacked. Other artifacts'
+    archives are not unzipped.
+    """
+    wanted = archives.where(F.col("content").isNotNull()).join(telemetry_artifacts(artifacts).select("artifact_id"), "artifact_id", "left_semi")
+    entries = archive_entries(landed_downloads(wanted))
+    problem = F.when(F.col("text").isNotNull() & ~looks_like_object(F.col("text")), F.lit("not_an_object")).otherwise(F.col("problem"))
+    return entries.select(artifact_number(F.col("path")).alias("artifact_id"), "file_path", problem.alias("problem"))
+
+
+def audit(archives: DataFrame, artifacts: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether each telemetry artifact's archive can be used: ``missing``, ``damaged`` or ``ok``.
+
+    ``files`` is the result of `check_files`. For usable archives, ``json_files`` counts the files
+    named ``*.json`` and ``bad_files`` those among them that don't hold exactly one JSON object.
+    """
+    named, broken = F.col("file_path").endswith(".json"), F.col("problem").isin("damaged_archive", "damaged_file")
+    found = files.groupBy("artifact_id").agg(
+        F.max(F.coalesce(broken, F.lit(False))).alias("damaged"), F.count_if(named).alias("json_files"), F.count_if(named & F.col("problem").isNotNull()).alias("bad_files")
+    )
+    there = archives.where(F.col("content").isNotNull()).select("artifact_id", F.lit(True).alias("there"))
+    status = F.when(F.col("there").isNull(), "missing").when(F.col("damaged"), "damaged").otherwise("ok")
+    counts = [F.when(F.col("status") == "ok", F.coalesce(name, F.lit(0))).otherwise(F.lit(0)).cast("long").alias(name) for name in ("json_files", "bad_files")]
+    listed = telemetry_artifacts(artifacts).join(there, "artifact_id", "left").join(found, "artifact_id", "left")
+    return listed.withColumn("status", status).select("artifact_id", "repo", "run_id", "status", *counts)
 
-def rejected_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """`rejects` of the zips under ``folder``."""
-    return rejects(downloads(spark, folder))
+
+def artifact_number(path: Column) -> Column:
+    """The artifact an archive's file is named after."""
+    return F.regexp_extract(path, r"([0-9]+)\.zip$", 1).cast("long")
 
 
 def telemetry(archives: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -92,12 +136,10 @@ def telemetry(archives: DataFrame, artifacts: DataFrame) -> DataFrame:
 
     ``artifacts`` is the artifact listing; only telemetry artifacts (by name,
     ignoring case) are attributed, so archives of look-alike artifacts are left out.
-    A file that holds an array gives a record for each object in it. `rejects` lists what
-    could not be read.
+    A file that holds an array gives a record for each object in it. What could not be read
+    is left out; `check_files` lists it.
     """
-    entries = archive_entries(archives).where(F.col("problem").isNull()).withColumn(
-        "artifact_id", F.regexp_extract("path", r"([0-9]+)\.zip$", 1).cast("long")
-    )
+    entries = archive_entries(archives).where(F.col("problem").isNull()).withColumn("artifact_id", artifact_number(F.col("path")))
     several = F.when(F.col("text").rlike(r"^\s*\["), F.col("text")).otherwise(F.concat(F.lit("["), F.col("text"), F.lit("]")))
     parsed = entries.select(
         "artifact_id", "file_path", F.explode(F.from_json(several, ArrayType(TELEMETRY_RECORD))).alias("r")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators import views
 from listenlake.plans import jobs, queries
-from listenlake.sources.artifacts import landed_downloads, read_telemetry_archives, rejected_archives, rejects, telemetry
+from listenlake.sources.artifacts import archive_entries, downloads, landed_downloads, read_telemetry_archives, telemetry
 from listenlake.sources.sinks import latest_version
 from listenlake.sources.tables import read_cursors, read_table
 
@@ -95,7 +95,7 @@ def test_damaged_archives_are_set_aside(spark, tmp_path):
     artifacts = spark.createDataFrame([("o/a", 5, 1, "supportbot-telemetry"), ("o/a", 6, 2, "supportbot-telemetry")], "repo string, run_id long, artifact_id long, name string")
     found = read_telemetry_archives(spark, str(tmp_path), artifacts).collect()
     assert [(r.run_id, r.file_path, r.commentCount) for r in found] == [(5, "deep/er/a.json", "3")]
-    rejects = {(r.path.rsplit("/", 1)[1], r.file_path, r.problem) for r in rejected_archives(spark, str(tmp_path)).collect()}
+    rejects = {(r.path.rsplit("/", 1)[1], r.file_path, r.problem) for r in archive_entries(downloads(spark, str(tmp_path))).where("problem is not null").collect()}
     assert rejects == {("1.zip", "b.json", "not_utf8"), ("2.zip", None, "damaged_archive")}
 
 
@@ -120,7 +120,7 @@ def test_landed_archives_are_read_or_set_aside(spark, sf01):
                         expected.add((artifact, name, None if comments is None else str(comments)))
     found = [(r.artifact_id, r.file_path, r.commentCount) for r in queries.read_telemetry_archives(spark, sf01).collect()]
     assert len(found) == len(expected) and set(found) == expected
-    assert {(r.path, r.file_path) for r in rejects(landed_downloads(landed)).collect()} == problems != set()
+    assert {(r.path, r.file_path) for r in archive_entries(landed_downloads(landed)).where("problem is not null").collect()} == problems != set()
 
 
 def test_an_array_of_records_is_read_whole(spark):
