@@ -311,7 +311,11 @@ def enriched_published(
     zone: str = NEW_YORK,
 ) -> DataFrame:
     """Published plays with message fields, catalog values and ``has_album``."""
-    published = number_published(published_entries(history, cursors, limit, *CONTENT))
+    return enriched_plays(number_published(published_entries(history, cursors, limit, *CONTENT)), catalog, zone)
+
+
+def enriched_plays(published: DataFrame, catalog: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+    """Numbered entries as play rows with catalog values and ``has_album``."""
     enriched = lookup(with_message_fields(published, zone), catalog)
     return enriched.select(
         *[c for c in INGEST_COLUMNS if c not in ("duration_ms", "release_date")],

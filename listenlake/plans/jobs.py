@@ -25,7 +25,6 @@ from listenlake.sources.tables import (
     read_catalog,
     read_cursors,
     read_history,
-    read_if_there,
     read_table,
     read_topic,
 )
@@ -95,7 +94,7 @@ def ingest_job(
     ingest.enriched_published(history, start, read_catalog(spark, data_dir), limit).write.parquet(run)
     plays = spark.read.parquet(run)
     topic_dir = f"{out_dir}/topic/{RAW_PLAYS}"
-    publish(play_messages(plays), topic_dir, RAW_PLAYS, read_if_there(spark, topic_dir), partitions)
+    publish(play_messages(plays), topic_dir, RAW_PLAYS, partitions=partitions)
     sinks.merge_cursors(spark, ingest.moved_cursors(plays, cursors), f"{out_dir}/cursors", cursors)
     return plays
 
@@ -150,8 +149,7 @@ def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 def publish_recommendations(records: DataFrame, topic_dir: str) -> None:
     """Append recommendation records, without key, to the recommendations topic."""
-    earlier = read_if_there(records.sparkSession, topic_dir)
-    publish(recommendation_messages(records), topic_dir, RECOMMENDATIONS, earlier)
+    publish(recommendation_messages(records), topic_dir, RECOMMENDATIONS)
 
 
 # --- the jobs as queries: each runs into a fresh folder and returns what it wrote ---------

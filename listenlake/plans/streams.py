@@ -49,23 +49,23 @@ def enrich_topic_stream(spark: SparkSession, data_dir: str, kafka_servers: str |
 def ingest_polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "ingest_stream")
     snapshots = _snapshots(spark, data_dir)
-    cursors = read_cursors(spark, data_dir)
+    cursors, catalog = read_cursors(spark, data_dir), read_catalog(spark, data_dir)
     finish(ingest.start_quarantine(snapshots, f"{base}/rejects", f"{base}/checkpoint_rejects"))
-    finish(ingest.start_ingest(snapshots, cursors, read_catalog(spark, data_dir), base, f"{base}/checkpoint"))
-    return ingest.read_ingested(spark, base)
+    finish(ingest.start_ingest(snapshots, cursors, catalog, base, f"{base}/checkpoint"))
+    return ingest.read_ingested(spark, base, f"{base}/checkpoint", catalog)
 
 
 def history_stream(spark: SparkSession, data_dir: str, n: int = 10, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "history_stream")
-    rows = windows.history_windows(_log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers), n)
-    finish(windows.start_append(rows, f"{base}/windows", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/windows")
+    records = _log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers)
+    finish(windows.start_windows(records, f"{base}/windows", f"{base}/checkpoint", n))
+    return windows.read_windows(spark, f"{base}/windows")
 
 
 def recommendation_feed_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
     base = run_dir(spark, "feed_stream")
-    rows = windows.numbered_feed(_log(spark, data_dir, [RECOMMENDATIONS], kafka_servers))
-    finish(windows.start_append(rows, f"{base}/feed", f"{base}/checkpoint"))
+    records = _log(spark, data_dir, [RECOMMENDATIONS], kafka_servers)
+    finish(windows.start_feed(records, f"{base}/feed", f"{base}/checkpoint"))
     return windows.read_feed(spark, f"{base}/feed")
 
 
@@ -73,7 +73,4 @@ def recent_views_stream(spark: SparkSession, data_dir: str, kafka_servers: str |
     base = run_dir(spark, "views_stream")
     records = _log(spark, data_dir, [RAW_PLAYS, RECOMMENDATIONS], kafka_servers)
     finish(views.start_views(records, f"{base}/snapshots", f"{base}/checkpoint"))
-    snap = latest_snapshot(spark, f"{base}/snapshots")
-    if snap is None:
-        return spark.createDataFrame([], "view string, user_id string, rank int, offset bigint")
-    return snap.select(*[c for c in SNAPSHOT_COLUMNS if c != "partition"])
+    return latest_snapshot(spark, f"{base}/snapshots").select(*[c for c in SNAPSHOT_COLUMNS if c != "partition"])

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.sequence import number_rows
 from listenlake.schemas import TOPIC_RECORD
-from listenlake.sources.tables import as_instants
+from listenlake.sources.tables import as_instants, newest_part, read_if_there
 
 #: How much one micro-batch reads, so that a backlog is worked off in bounded steps.
 BATCH_BYTES = 512 << 20
 BATCH_RECORDS = 5_000_000
+#: Folder beside a topic's batches with the next offset of each log partition; readers of the topic skip it.
+ENDS = "_ends"
 SLOTS = 4096
 SLOT_MESSAGES = 1 << 16
 
@@ -62,25 +64,32 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: list[str]) -> D
     )
 
 
-def publish(
-    messages: DataFrame, folder: str, topic: str, earlier: DataFrame | None = None, partitions: int = 12, mode: str = "append"
-) -> None:
+def publish(messages: DataFrame, folder: str, topic: str, batch: int | None = None, partitions: int = 12) -> None:
     """Write messages to a Parquet topic folder as log records.
 
     ``messages`` holds user_id, seq (their order within an account), key and value. An
-    account's messages stand in one log partition in order of seq. Offsets go on from the
-    highest of ``earlier``, the records that the topic has so far, without gaps.
+    account's messages stand in one log partition in order of seq. Offsets go on without gaps
+    from the ledger in ``_ends``, which has each log partition's next offset after every batch, so no
+    published message is read. ``batch`` numbers the batches of a stream from 0; by default it is the
+    next one. A batch that was not entered in the ledger is overwritten by its repetition.
     """
+    spark = messages.sparkSession
+    ledger = f"{folder}/{ENDS}"
+    if batch is None:
+        last, ends = newest_part(spark, ledger, "batch")
+        batch = 0 if ends is None else last + 1
+    else:
+        ends = read_if_there(spark, f"{ledger}/batch={batch - 1}")
+    if ends is None:
+        ends = spark.createDataFrame([], "partition int, end long")
+    ends = {r.partition: r.end for r in ends.collect()}  # one row for each log partition
     placed = messages.withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)).cast("int"))
     # Accounts of a partition are numbered in slots, so that no task holds a whole partition.
     slot = F.pmod(F.xxhash64("user_id"), F.lit(SLOTS)) * F.lit(1 << 40) + F.floor(F.col("seq") / F.lit(SLOT_MESSAGES))
     numbered = number_rows(placed, ["partition"], [F.col("seq"), F.col("user_id")], slot, "_n")
-    if earlier is None:
-        start = F.lit(0)
-    else:
-        ends = earlier.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))  # one row for each log partition
-        numbered = numbered.join(F.broadcast(ends), "partition", "left")
-        start = F.coalesce(F.col("_start"), F.lit(0))
+    start = F.lit(0)
+    for partition, end in ends.items():
+        start = F.when(F.col("partition") == partition, F.lit(end)).otherwise(start)
     numbered.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -89,7 +98,10 @@ def publish(
         (start + F.col("_n") - 1).cast("long").alias("offset"),
         F.current_timestamp().cast("timestamp_ntz").alias("timestamp"),
         F.lit(0).alias("timestampType"),
-    ).write.mode(mode).parquet(folder)
+    ).write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+    written = spark.read.parquet(f"{folder}/batch={batch}").groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    ends |= {r.partition: r.end for r in written.collect()}
+    spark.createDataFrame(list(ends.items()), "partition int, end long").coalesce(1).write.mode("overwrite").parquet(f"{ledger}/batch={batch}")
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:

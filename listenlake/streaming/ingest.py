@@ -1,169 +1,81 @@
 """Streaming ingest: snapshot rows in, plays past each account's cursor out.
 
-Per account the state holds the cursor, the number of plays already numbered,
-the last finished poll and the poll in progress (at most ``limit`` head rows), so
-it stays small however long the account's history is. Polls are applied in
-(polled_at, poll_id) order. A poll is finished when a later poll of the account
-arrives; until then its published rows are emitted with provisional numbers and
-emitted again, renumbered, whenever more of its rows arrive. The play table keeps
-the newest version of each (poll_id, pos), which equals the batch replay however
-the input is split. Each play is published to the message log once.
-
-The saved cursor table seeds the state: it is joined to the stream as a static
-table and read on an account's first row.
+A micro-batch is replayed like any landed history (see ``operators.ingest``), starting from
+what the earlier ones left: for each account its cursor, the number of plays so far, the last
+finished poll and the rows of the poll in progress, at most ``limit``. A poll is finished when
+a later one of its account arrives; only then are its plays final, since more of its rows may
+come, and they are written to the play table once. ``read_ingested`` adds the plays of polls
+still in progress from the state. To the message log each play goes as soon as it is seen, once.
+
+The saved cursor table gives the cursor of accounts without a state.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from listenlake.functions.times import NEW_YORK
-from listenlake.operators.enrich import lookup
-from listenlake.operators.ingest import HEAD_LIMIT, INGEST_COLUMNS, resolve_times, with_message_fields
+from listenlake.operators.ingest import CONTENT, HEAD_LIMIT, INGEST_COLUMNS, enriched_plays, number_published, published_entries, resolve_times
 from listenlake.operators.publish import play_messages
 from listenlake.sources.log import publish
-from listenlake.sources.tables import RAW_PLAYS, read_if_there
-
-PAYLOAD = ["videoId", "title", "album", "artists"]
+from listenlake.sources.tables import RAW_PLAYS
+from listenlake.streaming.keyed import KeyedState
 
-STEP_ROWS = (
-    "user_id string, poll_id bigint, pos int, seq bigint, ts_us bigint, ts_imputed boolean, "
-    "cursor_before_us bigint, fresh boolean, payload string"
+ENTRY = (
+    "user_id string, poll_id long, polled_at timestamp, pos int, time string, videoAddedTime string, timestamp string, "
+    "videoId string, title string, album struct<name:string,id:string>, artists array<struct<artistId:string,name:string>>"
 )
-STEP_STATE = (
-    "cursor_us bigint, numbered bigint, done_polled_at bigint, done_poll_id bigint, "
-    "cur_poll_id bigint, cur_polled_at bigint, cur_cursor_us bigint, cur_rows string"
-)
-
+ENTRY_COLUMNS = ["user_id", "poll_id", "polled_at", "pos", "time", "videoAddedTime", "timestamp", *CONTENT]
+STATE = f"user_id string, cursor timestamp, numbered long, done struct<polled_at:timestamp, poll_id:long>, open array<struct<{ENTRY}>>"
 
-def _micros(col: str) -> F.Column:
-    return F.unix_micros(F.col(col))
+def poll() -> Column:
+    """Polls in the order in which they are applied."""
+    return F.struct("polled_at", "poll_id")
 
 
-def head_rows(snapshots: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
-    """Head rows of streamed snapshots with a usable play time and the saved cursor."""
-    timed = resolve_times(snapshots.where(F.col("pos") < limit)).where(~F.col("rejected"))
-    saved = cursors.select("user_id", F.col("last_ts").alias("saved_ts"))
-    payload = F.to_json(F.struct(*[F.col(c) for c in PAYLOAD]))
-    return timed.join(saved, "user_id", "left").select(
-        "user_id",
-        "poll_id",
-        _micros("polled_at").alias("polled_at_us"),
-        "pos",
-        _micros("ts").alias("ts_us"),
-        "ts_imputed",
-        _micros("saved_ts").alias("saved_us"),
-        payload.alias("payload"),
-    )
+def account_states(spark: SparkSession, checkpoint_dir: str) -> KeyedState:
+    return KeyedState(spark, f"{checkpoint_dir}/accounts", "user_id", STATE)
 
 
-def _emit(user: str, poll_id: int, cursor_us, rows: dict, numbered: int, fresh: set, out: dict) -> None:
-    ordered = sorted(rows.values(), key=lambda r: (r["ts_us"], r["pos"]))
-    for i, r in enumerate(ordered, start=1):
-        out["user_id"].append(user)
-        out["poll_id"].append(poll_id)
-        out["pos"].append(r["pos"])
-        out["seq"].append(numbered + i)
-        out["ts_us"].append(r["ts_us"])
-        out["ts_imputed"].append(r["ts_imputed"])
-        out["cursor_before_us"].append(cursor_us)
-        out["fresh"].append(r["pos"] in fresh)
-        out["payload"].append(r["payload"])
-
-
-def _none(v):
-    return None if pd.isna(v) else int(v)
-
-
-def replay_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one batch of an account's snapshot rows to its cursor state."""
-    user = key[0]
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        cursor, numbered, done_at, done_id, cur_id, cur_at, cur_cursor, cur_rows = state.get
-        cur_rows = {int(k): v for k, v in json.loads(cur_rows).items()} if cur_rows else {}
-    else:
-        cursor, numbered, done_at, done_id = _none(rows["saved_us"].iloc[0]), 0, None, None
-        cur_id, cur_at, cur_cursor, cur_rows = None, None, None, {}
-    out: dict[str, list] = {c: [] for c in ["user_id", "poll_id", "pos", "seq", "ts_us", "ts_imputed", "cursor_before_us", "fresh", "payload"]}
-    fresh: set[int] = set()
-
-    rows = rows.sort_values(["polled_at_us", "poll_id", "pos"], kind="stable")
-    for (polled_at, poll_id), poll in rows.groupby(["polled_at_us", "poll_id"], sort=True):
-        polled_at, poll_id = int(polled_at), int(poll_id)
-        if done_at is not None and (polled_at, poll_id) <= (done_at, done_id):
-            continue  # a repeated landing of a finished poll
-        if cur_id is not None and (polled_at, poll_id) < (cur_at, cur_id):
-            continue  # older than the poll in progress: out of order, already superseded
-        if cur_id is not None and (polled_at, poll_id) > (cur_at, cur_id):
-            _emit(user, cur_id, cur_cursor, cur_rows, numbered, fresh, out)
-            numbered += len(cur_rows)
-            if cur_rows:
-                top = max(r["ts_us"] for r in cur_rows.values())
-                cursor = top if cursor is None else max(cursor, top)
-            done_at, done_id = cur_at, cur_id
-            cur_id, cur_rows, fresh = None, {}, set()
-        if cur_id is None:
-            cur_id, cur_at, cur_cursor = poll_id, polled_at, cursor
-        for pos, ts_us, imputed, payload in zip(poll["pos"], poll["ts_us"], poll["ts_imputed"], poll["payload"]):
-            pos, ts_us = int(pos), int(ts_us)
-            if pos in cur_rows or not (cur_cursor is None or ts_us > cur_cursor):
-                continue
-            cur_rows[pos] = {"pos": pos, "ts_us": ts_us, "ts_imputed": bool(imputed), "payload": payload}
-            fresh.add(pos)
-    if cur_id is not None:
-        _emit(user, cur_id, cur_cursor, cur_rows, numbered, fresh, out)
-    state.update(
-        (cursor, numbered, done_at, done_id, cur_id, cur_at, cur_cursor, json.dumps({str(k): v for k, v in cur_rows.items()}))
-    )
-    yield pd.DataFrame(out)
-
+def replay_batch(rows: DataFrame, state: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
+    """Published plays of new rows and polls in progress, numbered on; ``open`` marks each account's last poll.
 
-def replayed_rows(snapshots: DataFrame, cursors: DataFrame, limit: int = HEAD_LIMIT) -> DataFrame:
-    """Stream of published rows (possibly provisional) per account."""
-    return (
-        head_rows(snapshots, cursors, limit)
-        .groupBy("user_id")
-        .applyInPandasWithState(replay_step, STEP_ROWS, STEP_STATE, "append", GroupStateTimeout.NoTimeout)
+    ``cursors`` are the saved ones, for accounts without a state.
+    """
+    known = state.select("user_id", F.col("cursor").alias("last_ts"))
+    start = known.unionByName(cursors.select("user_id", "last_ts").join(known, "user_id", "left_anti"))
+    published = number_published(published_entries(rows, start, limit, *CONTENT))
+    last = rows.groupBy("user_id").agg(F.max(poll()).alias("_last"))
+    counted = state.select("user_id", F.col("numbered").alias("_before"))
+    marked = published.join(last, "user_id").join(counted, "user_id", "left")
+    return marked.withColumns({"open": poll() == F.col("_last"), "seq": F.col("seq") + F.coalesce("_before", F.lit(0))}).drop("_last", "_before")
+
+
+def unfinished_rows(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """Snapshot rows that still count: new ones and those of polls in progress, without rows of finished polls."""
+    kept = state.select(F.inline("open"))
+    done = state.select("user_id", "done")
+    return batch.select(*ENTRY_COLUMNS).unionByName(kept).distinct().join(done, "user_id", "left").where(F.col("done").isNull() | (poll() > F.col("done"))).drop("done")
+
+
+def next_accounts(rows: DataFrame, published: DataFrame, state: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The state of every account after a batch."""
+    ranked = rows.join(rows.groupBy("user_id").agg(F.max(poll()).alias("_last")), "user_id")
+    in_progress = poll() == F.col("_last")
+    polls = ranked.groupBy("user_id").agg(
+        F.max(F.when(~in_progress, poll())).alias("_done"), F.collect_list(F.when(in_progress, F.struct(*ENTRY_COLUMNS))).alias("_open")
     )
-
-
-_PAYLOAD_SCHEMA = (
-    "videoId string, title string, album struct<name:string,id:string>, "
-    "artists array<struct<artistId:string,name:string>>"
-)
-
-
-def as_plays(step_rows: DataFrame, catalog: DataFrame, zone: str = NEW_YORK) -> DataFrame:
-    """Step rows -> ingest play rows (message fields and catalog lookup)."""
-    p = F.from_json("payload", _PAYLOAD_SCHEMA)
-    rows = step_rows.select(
+    final = published.where(~F.col("open")).groupBy("user_id").agg(F.max("ts").alias("_ts"), F.max("seq").alias("_seq"))
+    saved = cursors.select("user_id", F.col("last_ts").alias("_saved"))
+    joined = state.withColumn("_known", F.lit(True)).join(polls, "user_id", "full").join(final, "user_id", "left").join(saved, "user_id", "left")
+    before = F.when(F.col("_known"), F.col("cursor")).otherwise(F.col("_saved"))
+    return joined.select(
         "user_id",
-        "seq",
-        "poll_id",
-        "pos",
-        F.timestamp_micros("ts_us").alias("ts"),
-        "ts_imputed",
-        "fresh",
-        p.getField("videoId").alias("videoId"),
-        p.getField("title").alias("title"),
-        p.getField("album").alias("album"),
-        p.getField("artists").alias("artists"),
-    )
-    enriched = lookup(with_message_fields(rows, zone), catalog)
-    return enriched.select(
-        *[c for c in INGEST_COLUMNS if c not in ("duration_ms", "release_date")],
-        F.col("lookup_duration_ms").alias("duration_ms"),
-        F.col("lookup_release_date").alias("release_date"),
-        "has_album",
-        "fresh",
+        F.greatest(before, "_ts").alias("cursor"),
+        F.coalesce("_seq", "numbered", F.lit(0)).alias("numbered"),
+        F.coalesce("_done", "done").alias("done"),
+        F.coalesce("_open", "open").alias("open"),
     )
 
 
@@ -179,22 +91,29 @@ def start_ingest(
 ) -> StreamingQuery:
     """Run the streaming ingest.
 
-    Each micro-batch writes its play rows to ``<out_dir>/plays/batch=<id>`` and the
-    plays it publishes for the first time to the raw plays topic folder
-    ``<out_dir>/topic/batch=<id>``; both are overwritten when a batch is replayed
-    after a failure, so a restart repeats nothing.
+    Each micro-batch writes the plays of finished polls to ``<out_dir>/plays/batch=<id>`` and the
+    plays it sees for the first time to the raw plays topic ``<out_dir>/topic``. Both, and the
+    state in ``<checkpoint_dir>/accounts``, are overwritten when a batch is replayed after a
+    failure, so a restart repeats nothing.
     """
-    steps = replayed_rows(snapshots, cursors, limit)
+    spark = snapshots.sparkSession
+    states = account_states(spark, checkpoint_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        plays = as_plays(batch, catalog).persist()
-        plays.drop("fresh", "has_album").write.mode("overwrite").parquet(f"{out_dir}/plays/batch={batch_id}")
-        earlier = read_if_there(batch.sparkSession, f"{out_dir}/topic")
-        earlier = None if earlier is None else earlier.where(F.col("batch") < batch_id)
-        publish(play_messages(plays.where("fresh")), f"{out_dir}/topic/batch={batch_id}", RAW_PLAYS, earlier, partitions, "overwrite")
-        plays.unpersist()
-
-    writer = steps.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+        batch = batch.persist()
+        state = states.before(batch_id, batch).persist()
+        rows = unfinished_rows(batch, state).persist()
+        published = replay_batch(rows, state, cursors, limit).persist()
+        enriched_plays(published.where(~F.col("open")), catalog).drop("has_album").write.mode("overwrite").parquet(f"{out_dir}/plays/batch={batch_id}")
+        sent = state.select(F.inline("open")).select("user_id", "poll_id", "pos")
+        fresh = published.join(sent, ["user_id", "poll_id", "pos"], "left_anti")
+        publish(play_messages(enriched_plays(fresh, catalog)), f"{out_dir}/topic", RAW_PLAYS, batch_id, partitions)
+        states.save(batch_id, next_accounts(rows, published, state, cursors))
+        for held in (published, rows, state, batch):
+            held.unpersist()
+
+    head = snapshots.where(F.col("pos") < limit).select(*ENTRY_COLUMNS)
+    writer = head.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
 
@@ -212,12 +131,10 @@ def start_quarantine(snapshots: DataFrame, out_dir: str, checkpoint_dir: str, av
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Ingest play rows as they stand: the newest version of each (poll_id, pos)."""
-    plays = spark.read.parquet(f"{out_dir}/plays")
-    newest = Window.partitionBy("user_id", "poll_id", "pos").orderBy(F.col("batch").desc())
-    return (
-        plays.withColumn("_v", F.row_number().over(newest))
-        .where(F.col("_v") == 1)
-        .select(*INGEST_COLUMNS)
-    )
+def read_ingested(spark: SparkSession, out_dir: str, checkpoint_dir: str, catalog: DataFrame) -> DataFrame:
+    """All plays so far: those of finished polls as written, and those of polls in progress as they stand."""
+    written = spark.read.parquet(f"{out_dir}/plays").select(*INGEST_COLUMNS)
+    state = account_states(spark, checkpoint_dir).latest()
+    nobody = spark.createDataFrame([], "user_id string, last_ts timestamp")
+    current = enriched_plays(replay_batch(state.select(F.inline("open")), state, nobody), catalog)
+    return written.unionByName(current.select(*INGEST_COLUMNS))

@@ -18,8 +18,8 @@ from listenlake.functions.text import numbered_prompt
 from listenlake.operators.publish import recommendation_messages
 from listenlake.operators.recommend import WINDOW, generate, recommendation_records
 from listenlake.sources.log import publish
-from listenlake.sources.tables import RECOMMENDATIONS, read_if_there
-from listenlake.streaming.windows import history_windows
+from listenlake.sources.tables import RECOMMENDATIONS
+from listenlake.streaming.windows import play_labels, started, window_writer
 
 
 def start_recommender(
@@ -38,22 +38,18 @@ def start_recommender(
     records to ``<out_dir>/records/batch=<id>`` and the same records as keyless
     recommendation messages to ``<out_dir>/topic/batch=<id>``.
     """
-    windows = history_windows(records, n)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prompts = batch.select(
+    def use(windows: DataFrame, batch_id: int) -> None:
+        prompts = windows.select(
             "partition", "offset", "user_id", "position", numbered_prompt(F.col("history")).alias("prompt")
         )
         replies_dir = f"{out_dir}/replies/batch={batch_id}"
         generate(prompts, model_factory, pause_seconds).write.mode("overwrite").parquet(replies_dir)
-        replies = batch.sparkSession.read.parquet(replies_dir)
+        replies = windows.sparkSession.read.parquet(replies_dir)
         records_dir = f"{out_dir}/records/batch={batch_id}"
         recommendation_records(replies, now).write.mode("overwrite").parquet(records_dir)
-        published = recommendation_messages(batch.sparkSession.read.parquet(records_dir))
-        earlier = read_if_there(batch.sparkSession, f"{out_dir}/topic")
-        earlier = None if earlier is None else earlier.where(F.col("batch") < batch_id)
-        publish(published, f"{out_dir}/topic/batch={batch_id}", RECOMMENDATIONS, earlier, mode="overwrite")
-
-    writer = windows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+        published = recommendation_messages(windows.sparkSession.read.parquet(records_dir))
+        publish(published, f"{out_dir}/topic", RECOMMENDATIONS, batch_id)
+
+    write = window_writer(records.sparkSession, f"{checkpoint_dir}/listeners", n, use)
+    return started(play_labels(records), write, checkpoint_dir, available_now)

@@ -1,10 +1,10 @@
 """Recent-plays and recent-recommendations views kept current from the message log.
 
 Every micro-batch merges its new records into the previous snapshot and writes the
-result as a new snapshot folder named by the batch id. The previous snapshot is
-read back from the folder, so it survives restarts; a replayed batch overwrites
-its own folder. A snapshot holds at most ``n`` rows per listener and view, so the
-merge reads little however much history there is.
+listeners it touched to a new folder named by the batch id; the rest of the snapshot stays in
+the folders of earlier batches (see ``keyed``). Snapshots survive restarts, and a replayed batch overwrites
+its own folder. A snapshot holds at most ``n`` rows per listener and view, so a batch reads and
+writes in proportion to the listeners it touches, however much history there is.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.operators.topic import decode_plays
 from listenlake.operators.views import nonempty_recommendations
-from listenlake.sources.tables import RAW_PLAYS, RECOMMENDATIONS, newest_part
+from listenlake.sources.tables import RAW_PLAYS, RECOMMENDATIONS
+from listenlake.streaming.keyed import KeyedState
 
 VIEW_SIZES = {"plays": 100, "recommendations": 10}
 SNAPSHOT_COLUMNS = ["view", "user_id", "rank", "offset", "partition"]
@@ -50,19 +51,26 @@ def merge_snapshot(previous: DataFrame | None, new_rows: DataFrame, sizes: dict[
     )
 
 
-def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot in ``snapshot_dir`` (optionally older than batch ``before``)."""
-    return newest_part(spark, snapshot_dir, "batch", before)[1]
+def _snapshots(spark: SparkSession, snapshot_dir: str) -> KeyedState:
+    return KeyedState(spark, snapshot_dir, "user_id", "view string, user_id string, rank int, offset long, partition int")
+
+
+def latest_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The newest snapshot in ``snapshot_dir``, of all listeners."""
+    return _snapshots(spark, snapshot_dir).latest()
 
 
 def start_views(
     records: DataFrame, snapshot_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     rows = view_rows(records)
+    snapshots = _snapshots(records.sparkSession, snapshot_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(batch.sparkSession, snapshot_dir, before=batch_id)
-        merge_snapshot(previous, batch).write.mode("overwrite").parquet(f"{snapshot_dir}/batch={batch_id}")
+        batch = batch.persist()
+        previous = snapshots.before(batch_id, batch)
+        snapshots.save(batch_id, merge_snapshot(previous, batch))
+        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -89,11 +89,11 @@ def test_history_stream_equals_full_windows(spark, odd, work):
 
     def start():
         src = read_log_stream(spark, f"{work}/source", files_per_batch=1)
-        return windows.start_append(windows.history_windows(src), f"{work}/out", f"{work}/ck")
+        return windows.start_windows(src, f"{work}/out", f"{work}/ck")
 
     _two_runs(start, parts, work)
     expected = recommend.full_windows(read_topic(spark, odd, ENRICHED_PLAYS))
-    got = spark.read.parquet(f"{work}/out")
+    got = windows.read_windows(spark, f"{work}/out")
     assert got.count() == expected.count()
     same(got, expected, ["partition", "offset", "user_id", "position", "history"])
 
@@ -104,7 +104,7 @@ def test_feed_stream_equals_feed(spark, odd, work, order):
 
     def start():
         src = read_log_stream(spark, f"{work}/source", files_per_batch=1)
-        return windows.start_append(windows.numbered_feed(src), f"{work}/out", f"{work}/ck")
+        return windows.start_feed(src, f"{work}/out", f"{work}/ck")
 
     _two_runs(start, parts, work)
     expected = views.recommendation_feed(read_topic(spark, odd, RECOMMENDATIONS))
@@ -182,7 +182,9 @@ def test_ingest_stream_equals_batch_replay(spark, odd, work):
 
     _two_runs(start, parts, work)
     expected = ingest.ingest_polls(history, cursors, catalog)
-    got = read_ingested(spark, f"{work}/out")
+    got = read_ingested(spark, f"{work}/out", f"{work}/ck", catalog)
+    written = spark.read.parquet(f"{work}/out/plays")
+    assert written.count() == written.select("poll_id", "pos").distinct().count() > 0
     assert got.count() == expected.count()
     same(got, expected, ["user_id", "seq", "poll_id", "pos", "ts", "key", "track_id", "duration_ms", "release_date"])
     published = spark.read.parquet(f"{work}/out/topic")
