@@ -15,7 +15,7 @@ from listenlake.session import finish, run_dir, use_utc
 from listenlake.sources.log import BATCH_BYTES, read_kafka_stream, read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors
 from listenlake.operators.topic import decode_topic
-from listenlake.streaming import archive, ingest, views, windows
+from listenlake.streaming import archive, hourly, ingest, views, windows
 from listenlake.streaming.views import SNAPSHOT_COLUMNS, latest_snapshot
 
 
@@ -74,3 +74,10 @@ def recent_views_stream(spark: SparkSession, data_dir: str, kafka_servers: str |
     records = _log(spark, data_dir, [RAW_PLAYS, RECOMMENDATIONS], kafka_servers)
     finish(views.start_views(records, f"{base}/snapshots", f"{base}/checkpoint"))
     return latest_snapshot(spark, f"{base}/snapshots").select(*[c for c in SNAPSHOT_COLUMNS if c != "partition"])
+
+
+def hourly_plays_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
+    base = run_dir(spark, "hourly_stream")
+    records = _log(spark, data_dir, [ENRICHED_PLAYS], kafka_servers)
+    finish(hourly.start_hourly_plays(records, f"{base}/hours", f"{base}/checkpoint"))
+    return hourly.read_hourly_plays(spark, f"{base}/hours")

@@ -22,7 +22,7 @@ from listenlake.plans import queries, streams
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.sources.log import read_log_stream
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors, read_history, read_topic
-from listenlake.streaming import archive, views as view_stream, windows
+from listenlake.streaming import archive, hourly, keyed, views as view_stream, windows
 from listenlake.streaming.ingest import read_ingested, start_ingest
 from listenlake.streaming.recommend import start_recommender
 
@@ -145,6 +145,43 @@ def test_views_stream_equals_retained(spark, odd, work):
     same(got, expected, ["view", "user_id", "rank", "offset"])
 
 
+def test_hourly_counts_equal_one_pass(spark, odd, work):
+    parts = _staged_topic(spark, odd, work, [ENRICHED_PLAYS])
+
+    def start():
+        src = read_log_stream(spark, f"{work}/source", files_per_batch=1)
+        return hourly.start_hourly_plays(src, f"{work}/out", f"{work}/ck")
+
+    _two_runs(start, parts, work)
+    expected = hourly.hourly_counts(read_topic(spark, odd))
+    assert expected.agg(F.sum("plays")).first()[0] == topic.flatten_plays(read_topic(spark, odd, ENRICHED_PLAYS)).where("track_id is not null and ts is not null").count()
+    same(hourly.read_hourly_plays(spark, f"{work}/out"), expected, expected.columns)
+
+    # the last batch again, as after a stop between its output and its commit
+    os.remove(f"{work}/ck/commits/{SLICES - 1}")
+    if os.path.exists(f"{work}/ck/commits/.{SLICES - 1}.crc"):
+        os.remove(f"{work}/ck/commits/.{SLICES - 1}.crc")
+    run(start())
+    same(hourly.read_hourly_plays(spark, f"{work}/out"), expected, expected.columns)
+
+
+def test_keyed_state_rewrites_what_a_batch_touches(spark, work):
+    def keys(*names):
+        return spark.createDataFrame([(n, 1) for n in names], "name string, n long")
+
+    state, expected = keyed.KeyedState(spark, work, "name", "name string, n long", holders=4), {}
+    for batch, names in enumerate([["a", "b"], ["b", "c"], ["c"], [], ["a"], ["d", "e"], ["e"], ["b"], ["a"]]):
+        for _ in range(2):  # each batch twice: a repetition starts from the same state
+            before = state.before(batch, keys(*names))
+            touched = {r.name for r in before.collect()}
+            assert touched >= set(names) & set(expected)
+            state.save(batch, before.unionByName(keys(*names)).groupBy("name").agg(F.sum("n").alias("n")))
+        for name in names:
+            expected[name] = expected.get(name, 0) + 1
+        assert {r.name: r.n for r in keyed.KeyedState(spark, work, "name", "name string, n long").latest().collect()} == expected
+    assert len([f for f in os.listdir(work) if f.startswith("batch=")]) < 7  # folders that nothing needs are gone
+
+
 def test_recommender_stream_publishes_once(spark, odd, work):
     """A restart calls the model for new windows only; refused prompts are not published. The model is made up."""
     parts = _staged_topic(spark, odd, work, [ENRICHED_PLAYS])
