@@ -11,7 +11,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -147,26 +147,58 @@ def recommendation_records(replies: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def colisten_counts(plays: DataFrame, n: int = WINDOW) -> DataFrame:
+    """(a, b, c): plays of b with a play of a among the listener's n - 1 plays before, over all listeners."""
+    windows = trailing_values(numbered_plays(plays), ["user_id"], "position", F.col("track_id"), n, "recent")
+    pairs = windows.select(
+        F.col("track_id").alias("b"),
+        F.explode(F.slice("recent", 1, F.greatest(F.size("recent") - 1, F.lit(0)))).alias("a"),
+    )
+    return pairs.where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _level(count: Column) -> Column:
+    """Whole part of the binary logarithm."""
+    return F.length(F.bin(count)) - 1
+
+
+def promising_tracks(recent: DataFrame, pairs: DataFrame, n: int, k: int) -> DataFrame:
+    """(user_id, b): every track that can be among a listener's k best, and few others.
+
+    The strongest n + k followers of each recent track give every listener k candidates whose
+    score is at least some bound. A track that reaches this bound follows one of the m recent
+    tracks at least bound / m times, so of a popular track's many followers only the strong
+    ones are joined. They are looked up by powers of two, as an equi-join.
+    """
+    strongest = Window.partitionBy("a").orderBy(F.col("c").desc(), "b")
+    heads = pairs.withColumn("_r", F.row_number().over(strongest)).where(F.col("_r") <= n + k)
+    outside = ~F.array_contains(F.col("_recent"), F.col("b"))
+    tracks = recent.select("user_id", "_recent", F.explode("_recent").alias("a"))
+    sums = tracks.join(heads, "a").where(outside).groupBy("user_id", "b").agg(F.sum("c").alias("_sum"))
+    best = Window.partitionBy("user_id").orderBy(F.col("_sum").desc())
+    kth = sums.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
+    bounds = kth.groupBy("user_id").agg(F.when(F.count("*") == k, F.min("_sum")).otherwise(F.lit(1)).alias("_bound"))
+    tops = heads.where(F.col("_r") == 1).select("a", _level(F.col("c")).alias("_top"))
+    least = _level(F.ceil(F.col("_bound") / F.size("_recent")))
+    wanted = tracks.join(bounds, "user_id").join(tops, "a").where(least <= F.col("_top"))
+    wanted = wanted.withColumns({"_size": F.size("_recent"), "_least": least, "_level": F.explode(F.sequence(least, F.col("_top")))})
+    found = wanted.join(pairs.withColumn("_level", _level(F.col("c"))), ["a", "_level"]).where(outside)
+    # Recent tracks without a strong link to b add less than 2 ** _least each.
+    weak = (F.max("_size") - F.count("*")) * (F.pow(F.lit(2), F.max("_least")).cast("long") - 1)
+    return found.groupBy("user_id", "b").agg((F.sum("c") + weak).alias("_most"), F.max("_bound").alias("_bound")).where("_most >= _bound").select("user_id", "b")
+
+
 def colisten_recommendations(records: DataFrame, n: int = WINDOW, k: int = 3) -> DataFrame:
     """k tracks per listener ranked by co-listen counts with the listener's recent tracks.
 
     c(a, b) counts plays of b preceded within the previous n - 1 plays of the same
-    listener by a play of a (a != b), over all listeners; the counting is a
-    map-side-combined aggregation over at most n - 1 pairs per play. A listener's
-    recent set R is the distinct tracks of the last n plays; each track b outside R
-    scores sum(c(a, b)) over a in R, and the reason is the a with the largest count.
+    listener by a play of a (a != b), over all listeners. A listener's recent set R is the
+    distinct tracks of the last n plays; each track b outside R scores sum(c(a, b)) over a
+    in R, and the reason is the a with the largest count. Only tracks that can be among the
+    k best are scored (see `promising_tracks`).
     """
     plays = listener_plays(records).where(F.col("track_id").isNotNull())
-    windows = trailing_values(numbered_plays(plays), ["user_id"], "position", F.col("track_id"), n, "recent")
-    pairs = (
-        windows.select(
-            F.col("track_id").alias("b"),
-            F.explode(F.slice("recent", 1, F.greatest(F.size("recent") - 1, F.lit(0)))).alias("a"),
-        )
-        .where(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    pairs = colisten_counts(plays, n)
     # R comes from a per-listener top-n by offset, which each map task already cuts
     # to n rows per listener; it stays a small sorted array so that the exclusion of
     # R is a filter rather than a second join.
@@ -177,16 +209,15 @@ def colisten_recommendations(records: DataFrame, n: int = WINDOW, k: int = 3) ->
         .groupBy("user_id")
         .agg(F.array_sort(F.collect_set("track_id")).alias("_recent"))
     )
-    recent_tracks = recent.select("user_id", "_recent", F.posexplode("_recent").alias("_place", "a"))
-    candidates = recent_tracks.join(pairs, "a").where(~F.array_contains(F.col("_recent"), F.col("b")))
+    likely = promising_tracks(recent, pairs, n, k).join(recent, "user_id").select("user_id", "b", F.posexplode("_recent").alias("_place", "a"))
     # The reason is the a with the largest count, the smallest a on ties. a's place
     # in the sorted R (below n) breaks ties, so count and place pack into one long
     # and the aggregation keeps fixed-width buffers: hash-based and combined
     # map-side, where a string argmax would sort every candidate row.
     packed = F.col("c") * F.lit(n) + (F.lit(n - 1) - F.col("_place"))
-    scored = candidates.groupBy("user_id", "b").agg(F.sum("c").alias("score"), F.max(packed).alias("_best"))
+    scored = likely.join(pairs, ["a", "b"]).groupBy("user_id", "b").agg(F.sum("c").alias("score"), F.max(packed).alias("_best"))
     ranked = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("b"))
-    top = scored.where(F.col("score") > 0).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    top = scored.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     place = F.lit(n - 1) - F.pmod(F.col("_best"), F.lit(n))
     return top.join(recent, "user_id").select(
         "user_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from listenlake.operators import recommend
@@ -41,8 +42,8 @@ def test_full_windows_count(spark, odd):
     assert recommend.full_windows(read_topic(spark, odd, ENRICHED_PLAYS)).count() == expected
 
 
-def test_colisten_matches_brute_force(spark, odd):
-    n, k = 10, 3
+@pytest.mark.parametrize("n, k", [(10, 3), (4, 1), (2, 20)])
+def test_colisten_matches_brute_force(spark, odd, n, k):
     pdf = _plays(spark, odd).where(F.col("track_id").isNotNull()).select("user_id", "partition", "offset", "track_id").toPandas()
     seqs = {u: [r.track_id for r in rows] for u, rows in _by_user(pdf).items()}
     c = Counter()
@@ -72,6 +73,18 @@ def test_colisten_matches_brute_force(spark, odd):
     assert {(r.user_id, r.rank): (r.track_id, r.score, r.reason_track_id) for r in got} == expected
 
 
+def test_few_followers_of_a_popular_track_are_scored(spark):
+    """Made-up counts: 'hit' is followed by 2,000 tracks once and by a few often."""
+    pairs = [("hit", f"t{i:04}", 1) for i in range(2000)] + [("hit", f"s{i}", 50 + i) for i in range(6)] + [("b", "s1", 9), ("b", "t0005", 3)]
+    recent = spark.createDataFrame([("u", ["b", "hit"]), ("v", ["b"]), ("w", ["none"])], "user_id string, _recent array<string>")
+    found = recommend.promising_tracks(recent, spark.createDataFrame(pairs, "a string, b string, c long"), n=10, k=3)
+    by_user = defaultdict(set)
+    for r in found.collect():
+        by_user[r.user_id].add(r.b)
+    assert {"s1", "s5", "s4"} <= by_user["u"] <= {f"s{i}" for i in range(6)}
+    assert by_user["v"] == {"s1", "t0005"} and "w" not in by_user
+
+
 def test_prompts_follow_windows(spark, sf001):
     prompts = recommend.recommendation_prompts(read_topic(spark, sf001, ENRICHED_PLAYS)).collect()
     for p in prompts[:50]:
