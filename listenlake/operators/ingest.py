@@ -314,14 +314,15 @@ def enriched_published(
     return enriched_plays(number_published(published_entries(history, cursors, limit, *CONTENT)), catalog, zone)
 
 
-def enriched_plays(published: DataFrame, catalog: DataFrame, zone: str = NEW_YORK) -> DataFrame:
-    """Numbered entries as play rows with catalog values and ``has_album``."""
+def enriched_plays(published: DataFrame, catalog: DataFrame, zone: str = NEW_YORK, *extra: str) -> DataFrame:
+    """Numbered entries as play rows with catalog values, ``has_album`` and the named further columns."""
     enriched = lookup(with_message_fields(published, zone), catalog)
     return enriched.select(
         *[c for c in INGEST_COLUMNS if c not in ("duration_ms", "release_date")],
         F.col("lookup_duration_ms").alias("duration_ms"),
         F.col("lookup_release_date").alias("release_date"),
         "has_album",
+        *extra,
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from listenlake.functions.times import NEW_YORK
 from listenlake.operators.ingest import CONTENT, HEAD_LIMIT, INGEST_COLUMNS, enriched_plays, number_published, published_entries, resolve_times
 from listenlake.operators.publish import play_messages
 from listenlake.sources.log import publish
@@ -53,10 +54,13 @@ def replay_batch(rows: DataFrame, state: DataFrame, cursors: DataFrame, limit: i
 
 
 def unfinished_rows(batch: DataFrame, state: DataFrame) -> DataFrame:
-    """Snapshot rows that still count: new ones and those of polls in progress, without rows of finished polls."""
+    """Snapshot rows that still count: new ones and those of polls in progress, without rows of finished polls.
+
+    Rows that landed twice are still there twice.
+    """
     kept = state.select(F.inline("open"))
     done = state.select("user_id", "done")
-    return batch.select(*ENTRY_COLUMNS).unionByName(kept).distinct().join(done, "user_id", "left").where(F.col("done").isNull() | (poll() > F.col("done"))).drop("done")
+    return batch.select(*ENTRY_COLUMNS).unionByName(kept).join(done, "user_id", "left").where(F.col("done").isNull() | (poll() > F.col("done"))).drop("done")
 
 
 def next_accounts(rows: DataFrame, published: DataFrame, state: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def next_accounts(rows: DataFrame, published: DataFrame, state: DataFrame, curso
     ranked = rows.join(rows.groupBy("user_id").agg(F.max(poll()).alias("_last")), "user_id")
     in_progress = poll() == F.col("_last")
     polls = ranked.groupBy("user_id").agg(
-        F.max(F.when(~in_progress, poll())).alias("_done"), F.collect_list(F.when(in_progress, F.struct(*ENTRY_COLUMNS))).alias("_open")
+        F.max(F.when(~in_progress, poll())).alias("_done"), F.collect_set(F.when(in_progress, F.struct(*ENTRY_COLUMNS))).alias("_open")
     )
     final = published.where(~F.col("open")).groupBy("user_id").agg(F.max("ts").alias("_ts"), F.max("seq").alias("_seq"))
     saved = cursors.select("user_id", F.col("last_ts").alias("_saved"))
@@ -102,14 +106,14 @@ def start_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         state = states.before(batch_id, batch).persist()
-        rows = unfinished_rows(batch, state).persist()
-        published = replay_batch(rows, state, cursors, limit).persist()
-        enriched_plays(published.where(~F.col("open")), catalog).drop("has_album").write.mode("overwrite").parquet(f"{out_dir}/plays/batch={batch_id}")
+        rows = unfinished_rows(batch, state)
+        plays = enriched_plays(replay_batch(rows, state, cursors, limit), catalog, NEW_YORK, "open").persist()
+        plays.where(~F.col("open")).select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/plays/batch={batch_id}")
         sent = state.select(F.inline("open")).select("user_id", "poll_id", "pos")
-        fresh = published.join(sent, ["user_id", "poll_id", "pos"], "left_anti")
-        publish(play_messages(enriched_plays(fresh, catalog)), f"{out_dir}/topic", RAW_PLAYS, batch_id, partitions)
-        states.save(batch_id, next_accounts(rows, published, state, cursors))
-        for held in (published, rows, state, batch):
+        fresh = plays.join(sent, ["user_id", "poll_id", "pos"], "left_anti")
+        publish(play_messages(fresh), f"{out_dir}/topic", RAW_PLAYS, batch_id, partitions)
+        states.save(batch_id, next_accounts(rows, plays, state, cursors))
+        for held in (plays, state, batch):
             held.unpersist()
 
     head = snapshots.where(F.col("pos") < limit).select(*ENTRY_COLUMNS)
