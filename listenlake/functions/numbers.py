@@ -9,6 +9,7 @@ from listenlake.functions.text import strip_space
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_EXPONENT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
 
 
 def whole_seconds(text: Column) -> Column:
@@ -18,10 +19,19 @@ def whole_seconds(text: Column) -> Column:
 
 
 def counter_value(text: Column) -> Column:
-    """Number or numeric text -> whole number, halves to even; missing or bad -> 0."""
+    """Number or numeric text -> whole number, halves to even; missing or bad -> 0.
+
+    Decimals of any length are rounded once, by their digits. Text with an exponent (``1e3``), as
+    JSON allows for numbers, is read to 18 places.
+    """
     stripped = strip_space(text)
-    exact = F.when(stripped.rlike(_DECIMAL), stripped.try_cast("decimal(38,10)"))
-    return F.coalesce(F.bround(exact, 0).try_cast("bigint"), F.lit(0).cast("bigint"))
+    whole = F.concat(F.lit("0"), F.regexp_extract(stripped, r"^[+-]?([0-9]*)", 1)).try_cast("decimal(38,0)")
+    places = F.regexp_extract(stripped, r"\.([0-9]*)$", 1)
+    up = places.rlike(r"^([6-9]|5[0-9]*[1-9])") | (places.rlike(r"^50*$") & (whole % 2 == 1))
+    size = whole + up.cast("int")
+    value = F.when(stripped.rlike(_DECIMAL), F.when(stripped.startswith("-"), -size).otherwise(size))
+    value = value.when(stripped.rlike(_EXPONENT), F.bround(stripped.try_cast("decimal(38,18)"), 0))
+    return F.coalesce(value.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def ratio_2dp(numerator: Column, denominator: Column) -> Column:

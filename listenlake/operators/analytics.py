@@ -46,6 +46,38 @@ def track_reach_approx(records: DataFrame, log_entries: int = 14) -> DataFrame:
     )
 
 
+def _local_week(ts: Column, zone: str) -> Column:
+    """Monday of the week of an instant's local calendar date."""
+    return F.date_trunc("week", local_date(ts, zone)).cast("date")
+
+
+def artist_reach_by_week(messages: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+    """Distinct listeners and plays per primary artist and local week.
+
+    ``messages`` are distinct play messages with user_id, ts, artist_id and artist_name. Plays are
+    first counted per listener, so the distinct count needs no further pass and a popular artist
+    is spread over tasks.
+    """
+    plays = messages.where("user_id is not null and ts is not null and artist_id is not null")
+    per_listener = plays.groupBy(_local_week(F.col("ts"), zone).alias("week_start"), "artist_id", "user_id").agg(
+        F.count("*").alias("plays"), F.max("artist_name").alias("artist_name")
+    )
+    return per_listener.groupBy("week_start", "artist_id").agg(
+        F.max("artist_name").alias("artist_name"), F.count("*").alias("listeners"), F.sum("plays").alias("plays")
+    )
+
+
+def listener_retention(archive: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+    """Of the listeners who started in the same local week, how many played in each later week."""
+    plays = archive.where("user_id is not null and ts is not null")
+    weeks = plays.select("user_id", _local_week(F.col("ts"), zone).alias("week")).distinct()
+    started = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))  # one row for each week
+    since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = started.groupBy("cohort_week", since.alias("weeks_since")).agg(F.count("*").alias("active"))
+    listeners = F.max(F.when(F.col("weeks_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("listeners", listeners).select("cohort_week", "weeks_since", "listeners", "active", (F.col("active") / F.col("listeners")).alias("retention"))
+
+
 SESSION_GAP_SECONDS = 30 * 60
 
 

@@ -227,6 +227,11 @@ def _decode_keep(df: DataFrame, extra: list[str]) -> DataFrame:
 
 def archive_dedup(records: DataFrame) -> DataFrame:
     """One row per distinct message: first copy's position, copy count and archive fields."""
+    return distinct_plays(records).drop("artist_id")
+
+
+def distinct_plays(records: DataFrame) -> DataFrame:
+    """`archive_dedup` with the primary artist's id."""
     msgs = message_copies(records)
     d = _decode_keep(msgs, ["copies"])
     return d.select(
@@ -235,6 +240,7 @@ def archive_dedup(records: DataFrame) -> DataFrame:
         "copies",
         "user_id",
         "track_id",
+        "artist_id",
         parse_iso_instant(F.col("timestamp")).alias("ts"),
         "duration_ms",
         "title",

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators import analytics, enrich, ingest, recommend, report, rubrics, topic, views
+from listenlake.operators import analytics, enrich, feedback, ingest, recommend, report, rubrics, topic, views
 from listenlake.session import use_utc
 from listenlake.sources.artifacts import landed_downloads, telemetry
 from listenlake.sources.tables import (
@@ -84,6 +84,14 @@ def listener_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = ana
     return analytics.listener_sessions(archive_dedup(spark, data_dir), gap_seconds)
 
 
+def artist_reach_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.artist_reach_by_week(topic.distinct_plays(_records(spark, data_dir, ENRICHED_PLAYS)))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.listener_retention(archive_dedup(spark, data_dir))
+
+
 def track_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.track_reach_approx(_records(spark, data_dir, ENRICHED_PLAYS))
 
@@ -203,6 +211,16 @@ def colisten_recommendations(spark: SparkSession, data_dir: str, n: int = recomm
     return recommend.colisten_recommendations(_records(spark, data_dir, ENRICHED_PLAYS), n, k)
 
 
+def feedback_prompts(spark: SparkSession, data_dir: str, n: int = recommend.WINDOW) -> DataFrame:
+    plays = _records(spark, data_dir, ENRICHED_PLAYS)
+    return feedback.feedback_prompts(plays, read_table(spark, data_dir, "track_feedback"), n)
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, days: int = feedback.HIT_DAYS) -> DataFrame:
+    recs = _records(spark, data_dir, RECOMMENDATIONS)
+    return feedback.recommendation_hit_rate(recs, archive_dedup(spark, data_dir), days)
+
+
 def clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = topic.decode_recommendations(_records(spark, data_dir, RECOMMENDATIONS))
     return recommend.clean_responses(recs)

@@ -15,6 +15,7 @@ from listenlake.sources.sinks import latest_version, merge_cursors
 
 def test_counters_are_exact(spark):
     cases = {"9007199254740993": 9007199254740993, "2.5": 2, "3.5": 4, "-1.5": -2, ".5": 0, "7.": 7, "n/a": 0, "": 0, None: 0}
+    cases |= {"2.50000000001": 3, "3.49999999999999": 3, "-2.5000000000000000000001": -3, "0.5": 0, "1.50": 2, "1e3": 1000, "25E-1": 2, "9" * 40: 0}
     rows = spark.createDataFrame([(k,) for k in cases], "text string")
     assert {r[0]: r[1] for r in rows.select("text", counter_value(F.col("text"))).collect()} == cases
 
