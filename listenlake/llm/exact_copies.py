@@ -17,11 +17,10 @@ than doc_id and text are ignored.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.llm.bucketed import bucketed_table
 from listenlake.llm.exchange import partitions
 from listenlake.llm.stored import stored
 from listenlake.session import run_dir
@@ -49,12 +48,7 @@ class DigestIndex:
         if layout is None:
             spark.range(1).select(F.lit(buckets or partitions(spark)).alias("buckets")).write.parquet(f"{folder}/layout")
             layout = spark.read.parquet(f"{folder}/layout")
-        self.table = "digests_" + hashlib.sha256(folder.encode()).hexdigest()[:32]
-        place = f"{folder}/digests".replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {layout.first().buckets} BUCKETS LOCATION '{place}'"
-        )
+        self.table = bucketed_table(spark, f"{folder}/digests", "digest BINARY, keep_id BIGINT", "digest", layout.first().buckets)
 
     def entries(self) -> DataFrame:
         """(digest, keep_id) of every distinct text."""

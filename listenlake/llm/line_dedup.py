@@ -1,10 +1,11 @@
 """Drop lines that many documents share, with counts kept in levelled sorted runs.
 
 A line store holds, for every line key, in how many documents it was seen. Batches of
-documents are counted one after another. The keys of a batch are joined with the runs of
-earlier ones and added as one run: a table of (key, documents so far) dealt by key range and
-sorted by key. When a level has ``FANOUT`` runs they are merged into one run of the next
+documents are counted one after another. The keys of a batch are merge-joined with the runs of
+earlier ones and added as one run: a table of (key, documents so far) dealt into buckets and
+sorted by key, so that only the batch is shuffled. When a level has ``FANOUT`` runs they are merged into one run of the next
 level, so a key lies in few runs and each row is rewritten only as often as there are levels.
+The store notes its runs beside them and goes on from there when it is opened again.
 To clean documents, their lines are joined with the merged runs and the lines that too many
 documents share are left out.
 
@@ -23,10 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.llm.bucketed import bucketed_table
+from listenlake.llm.exchange import partitions
 from listenlake.llm.stored import stored
 from listenlake.llm.text_arrays import WHITE_SPACE, signed, slices
 from listenlake.session import run_dir
-from listenlake.sources.tables import read_table
+from listenlake.sources.tables import newest_part, read_table
 
 MIN_CHARS = 1
 MIN_DOCS = 10
@@ -62,41 +65,52 @@ def line_keys(docs: DataFrame) -> DataFrame:
 
 
 class LineStore:
-    """Runs of line counts under one shared folder; the newest state is the union of all runs."""
+    """Runs of line counts under one shared folder; the newest state is the union of all runs.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``buckets`` is fixed when the folder is new; by default it is the session's number of
+    shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         self.spark, self.folder = spark, folder
-        self.levels: list[list[str]] = []
-        self.written = 0
+        self.written, listed = newest_part(spark, f"{folder}/lists", "run")
+        runs = [] if listed is None else listed.orderBy("level", "place").collect()  # at most FANOUT for each level
+        self.buckets = runs[0].buckets if runs else buckets or partitions(spark)
+        self.levels: list[list[str]] = [[r.path for r in runs if r.level == level] for level in range(max((r.level for r in runs), default=-1) + 1)]
 
-    def _keep(self, path: str, level: int) -> None:
-        while len(self.levels) <= level:
-            self.levels.append([])
+    def _run(self, path: str) -> str:
+        return bucketed_table(self.spark, path, "key BIGINT, docs BIGINT", "key", self.buckets)
+
+    def _write(self, counts: DataFrame, level: int) -> None:
+        """Add a run; a full level is merged into a run of the next one."""
+        self.written += 1
+        path = f"{self.folder}/level-{level}/run-{self.written}"
+        counts.write.insertInto(self._run(path), overwrite=True)
+        self.levels += [[] for _ in range(level + 1 - len(self.levels))]
         self.levels[level].append(path)
         if len(self.levels[level]) >= FANOUT:
             full, self.levels[level] = self.levels[level], []
-            merged = self._next_folder(level + 1)
-            self._merged(full).repartitionByRange("key").sortWithinPartitions("key").write.parquet(merged)
-            self._keep(merged, level + 1)
-
-    def _next_folder(self, level: int) -> str:
-        self.written += 1
-        return f"{self.folder}/level-{level}/run-{self.written}"
+            self._write(self._merged(full), level + 1)
 
     def _merged(self, runs: list[str]) -> DataFrame:
         """Documents per key; the newest run that holds a key has its largest count."""
-        return self.spark.read.parquet(*runs).groupBy("key").agg(F.max("docs").alias("docs"))
+        return self.spark.read.schema("key long, docs long").parquet(*runs).groupBy("key").agg(F.max("docs").alias("docs"))
 
     def add(self, lines: DataFrame) -> None:
         """Add the run of a batch: its line keys, each with all documents that had it up to now.
 
         No document may have been counted before, so all lines of a document go to one batch.
         """
-        own = lines.select("key", F.coalesce("doc_id", F.lit(-1)).alias("doc")).groupBy("key").agg(F.count_distinct("doc").alias("own"))
-        docs = F.col("own") + F.coalesce("docs", F.lit(0))
-        run = self._next_folder(0)
-        own.join(self.counts(), "key", "left").select("key", docs.alias("docs")).repartitionByRange("key").sortWithinPartitions("key").write.parquet(run)
-        self._keep(run, 0)
+        found = lines.select("key", F.coalesce("doc_id", F.lit(-1)).alias("doc")).groupBy("key").agg(F.count_distinct("doc").alias("own"))
+        seen = [F.lit(0), F.lit(0)]
+        for number, run in enumerate(run for level in self.levels for run in level):
+            earlier = self.spark.table(self._run(run)).withColumnRenamed("docs", f"docs{number}")
+            found = found.join(earlier.hint("merge"), "key", "left")
+            seen.append(F.coalesce(f"docs{number}", F.lit(0)))
+        self._write(found.select("key", (F.col("own") + F.greatest(*seen)).alias("docs")), 0)
+        runs = [(level, place, path, self.buckets) for level, paths in enumerate(self.levels) for place, path in enumerate(paths)]
+        listed = self.spark.createDataFrame(runs, "level int, place int, path string, buckets int")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/lists/run={self.written}")
 
     def counts(self) -> DataFrame:
         """Documents per key over all runs."""
@@ -113,11 +127,17 @@ def drop_shared_lines(docs: DataFrame, lines: DataFrame, counts: DataFrame, min_
     shared = stored(counts.where(F.col("docs") >= min_docs).select("key"), "shared")
     dropped = lines.join(shared, "key", "left_semi").groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_at"))
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    stays = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains(dropped["_at"], at))
+
+    def kept(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["_at"])
+        return F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
+
+    # Bound to a variable, the split text is made once and not for every line.
+    stays = F.get(F.transform(F.array(F.split(text, "\n", -1)), kept), 0)
     # A hash join keeps the texts unsorted; its built side is one small row for each changed document.
     joined = docs.join(dropped.hint("shuffle_hash"), row_key(docs) == dropped["_row"], "left")
     columns = {name: docs[name] for name in docs.columns}
-    columns["text"] = F.when(dropped["_at"].isNull(), text).otherwise(F.array_join(stays, "\n"))
+    columns["text"] = F.when(dropped["_at"].isNull(), text).otherwise(stays)
     if tally:
         columns["n_lines"] = (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long")
         columns["n_dropped"] = F.coalesce(F.size(dropped["_at"]), F.lit(0)).cast("long")

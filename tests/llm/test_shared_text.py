@@ -100,6 +100,22 @@ def test_runs_continue_the_counts_of_earlier_ones(spark):
     assert (first, second) == ([1, 2], [2, 3])
     assert sorted(r.docs for r in store.counts().collect()) == [1, 2, 3]
 
+    again = line_dedup.LineStore(spark, store.folder)  # as a later session opens it
+    for doc in range(5, 9):
+        again.add(line_dedup.line_keys(spark.createDataFrame([(doc, "c")], "doc_id long, text string")))
+    reopened = line_dedup.LineStore(spark, store.folder)
+    assert sorted(r.docs for r in reopened.counts().collect()) == [1, 3, 6] and len(reopened.levels) == 2
+
+
+def test_many_shared_lines_in_one_document(spark):
+    """Lines made up in their tens of thousands, half of them shared."""
+    lines = [f"line {i}" for i in range(60_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines[::2]))], "doc_id long, text string")
+    keys = line_dedup.line_keys(docs)
+    counts = keys.groupBy("key").agg(F.count("*").alias("docs"))
+    found = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_shared_lines(docs, keys, counts, 2).collect()}
+    assert found == {1: (60_000, 30_000, "\n".join(lines[1::2])), 2: (30_000, 30_000, "")}
+
 
 def test_repeated_passages(docs, texts):
     for window in (13, 3):
