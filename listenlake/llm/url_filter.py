@@ -3,7 +3,7 @@
 A rule names a host and a path prefix. It fits the host, its subdomains and every path that
 begins with the prefix; the longest fitting rule decides. Urls that no rule fits are judged
 by logistic regression on hashed character n-grams of host and path, trained by gradient
-ascent on a small table of labelled urls.
+ascent on a small table of labelled urls: the caller's own or the one in ``url_seeds``.
 
 Null urls and urls without ``://`` have an empty host and path; no rule fits them, and they
 are allowed unless the classifier's bias says otherwise. Extra columns are ignored, repeated
@@ -29,7 +29,7 @@ RULES = [
 BUCKETS = 4096
 GRAM_SIZES = (3, 4)
 STEPS = 30
-RATE = 150.0
+RATE = 0.3
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -79,7 +79,7 @@ def train(labelled: DataFrame, steps: int = STEPS) -> list[float]:
     """
     rows = labelled.select(gram_buckets(host(F.col("url")), path(F.col("url"))).alias("grams"), F.col("blocked").cast("double").alias("blocked")).coalesce(1).cache()
     count = rows.count()
-    weights = [0.0] * (BUCKETS + 1)
+    weights, spread = [0.0] * (BUCKETS + 1), [0.0] * (BUCKETS + 1)
     for _ in range(steps if count else 0):
         error = (F.col("blocked") - block_chance(F.col("grams"), weights)) / count
         slopes = (
@@ -88,7 +88,9 @@ def train(labelled: DataFrame, steps: int = STEPS) -> list[float]:
             .agg(F.sum(F.when(F.col("bucket") == BUCKETS, F.col("error")).otherwise(F.col("error") / F.col("norm"))).alias("slope"))
         )
         for bucket, slope in slopes.collect():
-            weights[bucket] += RATE * slope if bucket < BUCKETS else slope
+            if slope:  # n-grams that all urls have would swing if they were not slowed down by their own slopes
+                spread[bucket] += slope * slope
+                weights[bucket] += RATE * slope / spread[bucket] ** 0.5
     rows.unpersist()
     return weights
 
@@ -101,6 +103,6 @@ def judge(pages: DataFrame, weights: list[float], rules: list[tuple[str, str]] =
     return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", learned).alias("verdict"), "block_chance")
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the url of every page."""
-    return judge(read_table(spark, data_dir, "pages"), train(labelled_urls(spark)))
+def filter_urls(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Judge the url of every page; ``labelled`` holds (url, blocked) to learn from."""
+    return judge(read_table(spark, data_dir, "pages"), train(labelled_urls(spark) if labelled is None else labelled))

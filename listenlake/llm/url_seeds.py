@@ -1,7 +1,8 @@
-"""The small table of labelled urls that the url classifier learns from.
+"""A table of labelled urls for the url classifier to learn from, where a caller has none.
 
-Hosts are invented examples of what a crawl should skip (gambling, drugs, adult content,
-advertising, spam, pirated files) and of ordinary sites.
+It is made by rule from words for what a crawl should skip (gambling, drugs, adult content,
+advertising, spam, pirated files, quick money) and words for ordinary sites. Both kinds get the
+same endings and paths, so that only the words tell them apart.
 """
 
 from __future__ import annotations
@@ -9,32 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 BLOCKED = """
-best-casino.test online-casino.test casino-bonus.test poker-bets.test betting-tips.test lottery-wins.test
-cheap-meds.test buy-pills.test pills-online.test cheap-viagra.test diet-pills.test pharmacy-cheap.test
-adult-video.test adult-chat.test xxx-cams.test free-porn.test porn-tube.test sex-dating.test adult-x.test
-ads-server.test ads-network.test click-ads.test track-clicks.test ad-track.test popup-ads.test banner-ads.test
-spam-mail.test link-spam.test link-farm.test seo-farm.test content-farm.test spam-links.test
-warez-files.test free-cracks.test torrent-warez.test payday-loans.test fast-loans.test get-rich-quick.test
+casino poker roulette jackpot betting gambling lottery slots blackjack bookmaker
+viagra cialis pills steroids pharmacy painkillers weightloss
+porn xxx sex nude escort camgirls hentai fetish erotic
+adserver adclick adtrack popunder clickbait banner affiliate
+spam linkfarm backlinks fakefollowers mailblast
+warez torrent cracked keygen pirated serials
+payday quickloan forex getrich bitcoindouble
 """
 
 ALLOWED = """
-city-library.test town-news.test daily-herald.test open-university.test physics-notes.test art-museum.test
-history.test weather.test recipes.test gardening.test the-theatre.test north-trail.test mountain-huts.test
-birdwatching.test school.test chess-club.test travel-diary.test railways.test astronomy.test poetry.test
-math-forum.test health-clinic.test public-radio.test football-results.test old-maps.test software-docs.test
-linux-manual.test photography.test bakery.test bicycle-repair.test thorton.test hester.test entland.test
-wikipedia.test encyclopedia.test dictionary.test translation.test theriver.test anderson.test nationaltrust.test
-thornton.test thatcher.test stonehenge.test otherwise.test thistle.test inheritance.test leatherworks.test
+library museum university school history science physics chemistry biology astronomy
+news weather radio journal magazine gazette chronicle
+garden kitchen recipe bakery coffee restaurant market
+travel mountain river forest island harbour railway bicycle
+music theatre poetry painting photography cinema orchestra
+football tennis chess running swimming
+software linux manual database compiler hardware
+hospital doctor dentist council parliament charity church
+village county national northern western street bridge castle
+teacher student family wedding children animals insects flowers vegetables
+furniture clothing jewellery engine battery printer keyboard camera telephone
+insurance lawyer accounting parking festival carnival holiday camping fishing climbing
 """
 
-HOST_PREFIXES = ["", "www.", "m.", "blog."]
+FORMS = ["{}.test", "www.{}.test", "the{}.test", "{}-online.test", "my{}24.test", "{}s.test"]
 PATHS = ["/", "/en/1234", "/de/567.html", "/index.html"]
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """Rows of (url, blocked): each host once, with host prefixes and paths taken in turn."""
+    """Rows of (url, blocked): every word in every form, with the paths taken in turn."""
     rows = []
-    for blocked, hosts in ((True, BLOCKED.split()), (False, ALLOWED.split())):
-        for i, host in enumerate(hosts):
-            rows.append((f"https://{HOST_PREFIXES[i % 4]}{host}{PATHS[i // 4 % 4]}", blocked))
+    for blocked, words in ((True, BLOCKED.split()), (False, ALLOWED.split())):
+        hosts = [form.format(word) for word in words for form in FORMS]
+        rows += [(f"https://{host}{PATHS[i % len(PATHS)]}", blocked) for i, host in enumerate(hosts)]
     return spark.createDataFrame(rows, "url string, blocked boolean")

@@ -8,7 +8,8 @@ is bounded by a record, not a file.
 
 Each task that reads archives gives back its captures as a sorted run of (url key, time,
 page). Runs are written out, dealt by key range, and merged in each range with a loser tree.
-The result is every url's capture history in global order. A url with very many captures is
+There are as many ranges as it takes for each to hold about ``MERGED`` captures or fewer, so the runs of
+a range fit in a task's memory whatever the size of the index. The result is every url's capture history in global order. A url with very many captures is
 spread over ranges by time and page.
 
 Null html is an empty payload. Null urls are written as an empty target. Rows that repeat a
@@ -26,11 +27,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.llm.exchange import partitions
 from listenlake.llm.stored import stored
 from listenlake.session import run_dir
 from listenlake.sources.tables import read_table
 
 MIN_SHARED = 100
+#: Captures merged by one task.
+MERGED = 200_000
 #: Record time of pages that come without a capture time.
 UNDATED = "1970-01-01T00:00:00Z"
 RECORD_END = "\r\n\r\n"
@@ -219,7 +223,8 @@ def merge_runs(captures: DataFrame) -> DataFrame:
                 merged = []
         yield _table(merged)
 
-    return captures.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(run, CAPTURES)
+    ranges = max(partitions(captures.sparkSession), captures.count() // MERGED + 1)
+    return captures.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(run, CAPTURES)
 
 
 def capture_histories(pages: DataFrame, path: str) -> DataFrame:

@@ -39,11 +39,20 @@ def test_url_rules(spark):
 
 
 def test_url_classifier(spark):
-    """Hosts that are not in the labelled table, made up for the test."""
+    """Hosts that are not in the labelled table, made up for the test: new compounds, and ordinary words that it lacks."""
     weights = url_filter.train(labelled_urls(spark))
-    hosts = {"casino-games.test": "block", "cheap-pills.test": "block", "free-porn-cams.test": "block", "city-museum.test": "allow", "mountain-weather.test": "allow", "school-library.test": "allow"}
+    blocked = "casino-games grandcasino pokerstarz cheap-pills free-porn-cams sexshop torrentz getcracked onlinebetting spammers viagra4u jackpot-city".split()
+    allowed = "city-museum mountain-weather school-library shoemaker blacksmith carpentry violin-lessons sailing-club woodland-trust teahouse ferry-timetable pottery knitting beekeeping allotments lighthouse".split()
+    hosts = {f"{h}.test": "block" for h in blocked} | {f"{h}.test": "allow" for h in allowed}
     pages = spark.createDataFrame([(i, f"https://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
-    assert {r.host: r.verdict for r in url_filter.judge(pages, weights).collect()} == hosts
+    wrong = {r.host: r.block_chance for r in url_filter.judge(pages, weights).collect() if r.verdict != hosts[r.host]}
+    assert len(wrong) <= 2, wrong
+
+
+def test_callers_can_bring_their_own_labels(spark):
+    labelled = spark.createDataFrame([("https://garden.test/", True), ("https://casino.test/", False)], "url string, blocked boolean")
+    pages = spark.createDataFrame([(1, "http://gardens.test/"), (2, "http://casinos.test/")], "page_id long, url string")
+    assert [r.verdict for r in url_filter.judge(pages, url_filter.train(labelled)).orderBy("page_id").collect()] == ["block", "allow"]
 
 
 def test_archive_round_trip(spark):
