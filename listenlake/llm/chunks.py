@@ -47,7 +47,7 @@ def from_bytes(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def chunked(docs: DataFrame) -> DataFrame:
+def chunked(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(chunk, docs): runs of rows, each run as one compressed value; the last column is the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,7 @@ def chunked(docs: DataFrame) -> DataFrame:
             for low, high, texts in slices(batch.columns[-1]):
                 held.append(batch.slice(low, high - low))
                 size, count = size + len(texts.data), count + len(texts)
-                if size >= CHUNK_BYTES or count >= CHUNK_DOCS:
+                if size >= chunk_bytes or count >= CHUNK_DOCS:
                     yield close()
                     held, size, count, number = [], 0, 0, number + 1
         if held:

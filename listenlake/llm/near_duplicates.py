@@ -37,6 +37,8 @@ from listenlake.sources.tables import read_table
 BLOCK = 3_000_000
 #: Sets of one size class have at most this many times the n-grams of the smallest.
 CLASS_WIDTH = 1.25
+#: Text in a chunk; a task holds several numbers for each of its n-grams.
+CHUNK_BYTES = 8 << 20
 
 
 def ngram_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +206,7 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     `words`-word shingles; component_id is the smallest doc_id reachable over links.
     """
     parts = exchange.partitions(docs.sparkSession)
-    texts = stored(chunks.chunked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))), "chunks")
+    texts = stored(chunks.chunked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), CHUNK_BYTES), "chunks")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
