@@ -34,6 +34,8 @@ MAX_REPEAT_PERCENT = 30
 MIN_CONTENT_SHARE = 0.5
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
+#: Bytes of text judged at once; there are many numbers for each byte.
+SLICE = 1 << 20
 
 STATS = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_words long"
 
@@ -68,7 +70,9 @@ def _counts(texts: Texts, members: bytes) -> np.ndarray:
     """Running count of the given bytes, to be differenced over spans."""
     table = np.zeros(256, dtype=np.int32)
     table[list(members)] = 1
-    return np.concatenate([[0], np.cumsum(table[texts.data])])
+    counts = np.zeros(len(texts.data) + 1, dtype=np.int32)
+    np.cumsum(table[texts.data], out=counts[1:])
+    return counts
 
 
 def _repeats(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +174,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineField |
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, texts in slices(batch.column(0)):
+            for low, high, texts in slices(batch.column(0), size=SLICE):
                 values, firsts, _, _ = line_features(texts)
                 out = [values[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
                 yield pa.record_batch([pa.array(out, pa.binary()), batch.column(1).slice(low, high - low)], names=["features", "label"])
@@ -185,7 +189,7 @@ def document_stats(docs: DataFrame, field: LineField | None) -> DataFrame:
 
     def stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, texts in slices(batch.column(1)):
+            for low, high, texts in slices(batch.column(1), size=SLICE):
                 starts, ends = texts.spans(WHITE_SPACE)
                 firsts = texts.per_text(starts)
                 begins = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])

@@ -100,8 +100,8 @@ class Texts:
         return np.searchsorted(starts, self.offsets)
 
 
-def slices(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, int, Texts]]:
-    """Cut a string column into runs of rows with about SLICE_BYTES of text; null counts as empty."""
+def slices(column: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
+    """Cut a string column into runs of rows with about `size` bytes of text; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.fill_null("")
@@ -113,7 +113,7 @@ def slices(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     low = 0
     while low < len(column):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
         high = min(high, len(column))
         yield low, high, Texts(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], lower)
         low = high
