@@ -38,7 +38,7 @@ BLOCK = 3_000_000
 #: Sets of one size class have at most this many times the n-grams of the smallest.
 CLASS_WIDTH = 1.25
 #: Text in a chunk; a task holds several numbers for each of its n-grams.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 10 << 20
 
 
 def ngram_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
