@@ -188,6 +188,43 @@ def promising_tracks(recent: DataFrame, pairs: DataFrame, n: int, k: int) -> Dat
     return found.groupBy("user_id", "b").agg((F.sum("c") + weak).alias("_most"), F.max("_bound").alias("_bound")).where("_most >= _bound").select("user_id", "b")
 
 
+def recent_tracks(plays: DataFrame, n: int = WINDOW) -> DataFrame:
+    """(user_id, _recent): the distinct tracks of each listener's last n plays, sorted.
+
+    They come from a per-listener top-n by offset, which each map task already cuts to n rows
+    per listener. As an array they can be excluded by a filter rather than a join.
+    """
+    newest = Window.partitionBy("user_id").orderBy(F.col("offset").desc(), F.col("partition").desc())
+    last = plays.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= n)
+    return last.groupBy("user_id").agg(F.array_sort(F.collect_set("track_id")).alias("_recent"))
+
+
+def popular_recommendations(plays: DataFrame, n: int = WINDOW, k: int = 3) -> DataFrame:
+    """(user_id, track_id): for each listener the k most played tracks that are not among the last n plays."""
+    counts = plays.groupBy("track_id").agg(F.count("*").alias("plays")).orderBy(F.desc("plays"), "track_id")
+    top = F.array(*(F.lit(r.track_id) for r in counts.limit(n + k).collect())).cast("array<string>")
+    return recent_tracks(plays, n).select("user_id", F.explode(F.slice(F.array_except(top, "_recent"), 1, k)).alias("track_id"))
+
+
+def recommender_backtest(records: DataFrame, split: datetime, n: int = WINDOW, k: int = 3) -> DataFrame:
+    """How many recommended tracks listeners went on to play, for co-listen ranking and for popular tracks.
+
+    Recommendations are made from records appended before ``split`` alone. Listeners count who have
+    plays before and after it.
+    """
+    before = records.where(F.col("timestamp") < F.lit(split))
+    past, later = (listener_plays(r).where("track_id is not null") for r in (before, records.where(F.col("timestamp") >= F.lit(split))))
+    later = later.select("user_id", "track_id").distinct()
+    listeners = past.select("user_id").distinct().join(later, "user_id", "left_semi")
+    made = colisten_recommendations(before, n, k).select("user_id", "track_id", F.lit("colisten").alias("method"))
+    made = made.unionByName(popular_recommendations(past, n, k).withColumn("method", F.lit("popular"))).join(listeners, "user_id", "left_semi")
+    counts = made.join(later.withColumn("hit", F.lit(1)), ["user_id", "track_id"], "left").groupBy("method").agg(F.count("*").alias("recommended"), F.count("hit").alias("hits"))
+    methods = listeners.agg(F.count("*").alias("listeners")).withColumn("method", F.explode(F.array(F.lit("colisten"), F.lit("popular"))))
+    found = methods.join(counts, "method", "left").fillna(0, ["recommended", "hits"])
+    rate = F.when(F.col("recommended") > 0, F.col("hits") / F.col("recommended"))
+    return found.select("method", "listeners", "recommended", "hits", rate.alias("hit_rate"))
+
+
 def colisten_recommendations(records: DataFrame, n: int = WINDOW, k: int = 3) -> DataFrame:
     """k tracks per listener ranked by co-listen counts with the listener's recent tracks.
 
@@ -199,16 +236,7 @@ def colisten_recommendations(records: DataFrame, n: int = WINDOW, k: int = 3) ->
     """
     plays = listener_plays(records).where(F.col("track_id").isNotNull())
     pairs = colisten_counts(plays, n)
-    # R comes from a per-listener top-n by offset, which each map task already cuts
-    # to n rows per listener; it stays a small sorted array so that the exclusion of
-    # R is a filter rather than a second join.
-    newest = Window.partitionBy("user_id").orderBy(F.col("offset").desc(), F.col("partition").desc())
-    recent = (
-        plays.withColumn("_back", F.row_number().over(newest))
-        .where(F.col("_back") <= n)
-        .groupBy("user_id")
-        .agg(F.array_sort(F.collect_set("track_id")).alias("_recent"))
-    )
+    recent = recent_tracks(plays, n)
     likely = promising_tracks(recent, pairs, n, k).join(recent, "user_id").select("user_id", "b", F.posexplode("_recent").alias("_place", "a"))
     # The reason is the a with the largest count, the smallest a on ties. a's place
     # in the sorted R (below n) breaks ties, so count and place pack into one long

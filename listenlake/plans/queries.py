@@ -27,6 +27,7 @@ from listenlake.sources.tables import (
 )
 
 REPORT_AS_OF = datetime(2025, 12, 28, tzinfo=timezone.utc)
+BACKTEST_SPLIT = datetime(2025, 10, 1, tzinfo=timezone.utc)
 RECORDS_NOW = datetime(2025, 12, 28, tzinfo=timezone.utc)
 
 
@@ -211,6 +212,10 @@ def colisten_recommendations(spark: SparkSession, data_dir: str, n: int = recomm
     return recommend.colisten_recommendations(_records(spark, data_dir, ENRICHED_PLAYS), n, k)
 
 
+def recommender_backtest(spark: SparkSession, data_dir: str, split: datetime = BACKTEST_SPLIT) -> DataFrame:
+    return recommend.recommender_backtest(_records(spark, data_dir, ENRICHED_PLAYS), split)
+
+
 def feedback_prompts(spark: SparkSession, data_dir: str, n: int = recommend.WINDOW) -> DataFrame:
     plays = _records(spark, data_dir, ENRICHED_PLAYS)
     return feedback.feedback_prompts(plays, read_table(spark, data_dir, "track_feedback"), n)

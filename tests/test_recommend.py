@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,23 @@ def test_colisten_matches_brute_force(spark, odd, n, k):
     assert {(r.user_id, r.rank): (r.track_id, r.score, r.reason_track_id) for r in got} == expected
 
 
+def test_backtest_looks_only_back(spark, odd):
+    records, split, n, k = read_topic(spark, odd, ENRICHED_PLAYS), datetime(2025, 10, 1, tzinfo=timezone.utc), 10, 3
+    before = records.where(F.col("timestamp") < F.lit(split))
+    columns = ["user_id", "partition", "offset", "track_id"]
+    past, later = (_by_user(recommend.listener_plays(r).where("track_id is not null").select(*columns).toPandas()) for r in (before, records.where(F.col("timestamp") >= F.lit(split))))
+    listeners = set(past) & set(later)
+    counts = Counter(r.track_id for rows in past.values() for r in rows)
+    ranked = sorted(counts, key=lambda t: (-counts[t], t))
+    made = {"popular": {(u, t) for u in listeners for t in [t for t in ranked if t not in {r.track_id for r in past[u][-n:]}][:k]}}
+    made["colisten"] = {(r.user_id, r.track_id) for r in recommend.colisten_recommendations(before, n, k).collect() if r.user_id in listeners}
+    played = {(u, r.track_id) for u in listeners for r in later[u]}
+    found = {r.method: (r.listeners, r.recommended, r.hits) for r in recommend.recommender_backtest(records, split, n, k).collect()}
+    assert found == {method: (len(listeners), len(recs), len(recs & played)) for method, recs in made.items()}
+    none = recommend.recommender_backtest(records.limit(0), split).collect()
+    assert sorted(tuple(r) for r in none) == [("colisten", 0, 0, 0, None), ("popular", 0, 0, 0, None)]
+
+
 def test_few_followers_of_a_popular_track_are_scored(spark):
     """Made-up counts: 'hit' is followed by 2,000 tracks once and by a few often."""
     pairs = [("hit", f"t{i:04}", 1) for i in range(2000)] + [("hit", f"s{i}", 50 + i) for i in range(6)] + [("b", "s1", 9), ("b", "t0005", 3)]
