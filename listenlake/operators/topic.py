@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.messages import bytes_text, decode_value, is_json, looks_like_object
@@ -125,6 +125,16 @@ def flatten_plays(records: DataFrame) -> DataFrame:
     return flatten(decode_plays(records))
 
 
+def belongs_to(account: str) -> Column:
+    """Whether a record is the account's: by the user id in its value or, without one, by its key.
+
+    Such a key is the account, a hyphen and a readable time. Never null.
+    """
+    user, key = decode_value(F.col("value"), PLAY_MESSAGE).getField("user_id"), bytes_text(F.col("key"))
+    keyed = key.startswith(f"{account}-") & parse_iso_instant(F.substring(key, len(account) + 2, 1 << 30)).isNotNull()
+    return F.coalesce(F.when(user.isNotNull(), user == account).otherwise(keyed), F.lit(False))
+
+
 def undecodable_messages(records: DataFrame) -> DataFrame:
     """Records whose value is missing, not UTF-8 JSON, or JSON that is not an object."""
     text = bytes_text(F.col("value"))

@@ -7,6 +7,7 @@ JSON) below it; nothing is collected to the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from listenlake.operators.publish import play_messages, recommendation_messages
 from listenlake.plans.queries import REPORT_AS_OF, bot_report, rubric_scoring
 from listenlake.session import finish, run_dir, use_utc
 from listenlake.sources import artifacts, sinks
-from listenlake.sources.log import publish
+from listenlake.sources.log import publish, send
 from listenlake.sources.tables import (
     ENRICHED_PLAYS,
     RAW_PLAYS,
@@ -75,13 +76,16 @@ def ingest_job(
     partitions: int = 12,
     reset: bool = False,
     limit: int = ingest.HEAD_LIMIT,
+    servers: str | None = None,
+    before_saving: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Replay landed snapshots past the saved cursors and return the plays of this run.
 
     Sets aside entries whose time does not parse, writes the plays, appends them as keyed
-    messages to the raw plays topic and saves the moved cursors, which the next run starts
-    from (the first one starts from the landed cursors). A rerun on the same snapshots
-    publishes nothing. Cursors are saved last: a run that stops before that publishes its
+    messages to the raw plays topic (on the Kafka brokers in ``servers``, if any) and saves the
+    moved cursors, which the next run starts from (the first one starts from the landed
+    cursors). A rerun on the same snapshots publishes nothing. Cursors are saved last, after
+    ``before_saving`` was called with the plays: a run that stops before that publishes its
     plays again, as message logs do, and the archive merges such copies.
     """
     use_utc(spark)
@@ -93,8 +97,9 @@ def ingest_job(
     run = f"{out_dir}/plays/{uuid.uuid4().hex}"
     ingest.enriched_published(history, start, read_catalog(spark, data_dir), limit).write.parquet(run)
     plays = spark.read.parquet(run)
-    topic_dir = f"{out_dir}/topic/{RAW_PLAYS}"
-    publish(play_messages(plays), topic_dir, RAW_PLAYS, partitions=partitions)
+    send(play_messages(plays), f"{out_dir}/topic", RAW_PLAYS, servers, partitions)
+    if before_saving is not None:
+        before_saving(plays)
     sinks.merge_cursors(spark, ingest.moved_cursors(plays, cursors), f"{out_dir}/cursors", cursors)
     return plays
 

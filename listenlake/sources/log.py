@@ -104,6 +104,20 @@ def publish(messages: DataFrame, folder: str, topic: str, batch: int | None = No
     spark.createDataFrame(list(ends.items()), "partition int, end long").coalesce(1).write.mode("overwrite").parquet(f"{ledger}/batch={batch}")
 
 
+def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """All records that a Kafka topic holds now."""
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    return reader.option("failOnDataLoss", "false").load()
+
+
+def send(messages: DataFrame, folder: str, topic: str, servers: str | None = None, partitions: int = 12) -> None:
+    """Publish messages to Kafka where brokers are named, else to the topic's folder below ``folder``."""
+    if servers:
+        write_kafka(messages, servers, topic)
+    else:
+        publish(messages, f"{folder}/{topic}", topic, partitions=partitions)
+
+
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Produce keyed messages to a Kafka topic; the broker assigns offsets."""
     (
