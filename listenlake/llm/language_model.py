@@ -1,15 +1,16 @@
-"""Score texts with a bigram language model with Katz backoff.
+"""Score texts with an n-gram language model with Katz backoff.
 
-A token that followed its predecessor in the training texts gets the Good-Turing discounted
-share of that pair's count. For all others the model backs off to the tokens' own add-half
-estimate, weighted so that the chances of all tokens after a predecessor sum to exactly one.
-Every text ends with an end token, which also stands before the first word.
+A token that followed the last n - 1 tokens in the training texts gets the Good-Turing
+discounted share of that n-gram's count. For all others the model backs off to the last n - 2
+tokens, and so on down to the tokens' own add-half estimate. At each step a weight makes the
+chances of all tokens after a context sum to exactly one. Every text ends with an end token,
+which also stands before the first word; near the start of a text the context is shorter.
 
-The texts are cut into chunks of bounded size. Each chunk asks once for every distinct token
-and pair it holds; the counts are kept in a table dealt by hash, and the answers return to
+The texts are cut into chunks of bounded size. Each chunk asks once for every distinct n-gram
+it holds; the counts are kept in a table dealt by hash, and the answers return to
 the chunk. However frequent a token is, its count moves once for each chunk. Backoff weights
-need the sum over all followers of a token: of the chunks that hold a pair, one is told to
-report it, and the reports are added up by token in the same way.
+need the sum over all followers of a context: of the chunks that hold an n-gram, one is told to
+report it, and the reports are added up by context in the same way.
 
 Null and empty texts consist of the end token. Rows that repeat a doc_id are scored each.
 Extra columns are ignored.
@@ -32,18 +33,23 @@ from listenlake.sources.tables import read_table
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
-_END = np.uint64(0x5DEECE66D0000002)
-_LAST_BIT = np.uint64(1)
+#: Tokens in an n-gram. Each further one adds a table of counts about as large as the texts.
+ORDER = 3
+
+_END = np.uint64(0x5DEECE66D0000004)
+_LEVEL = np.uint64(3)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 class Ngrams:
-    """The distinct tokens and pairs of a chunk and where they stand.
+    """The distinct n-grams of a chunk, from single tokens up to `order` tokens, and where they stand.
 
-    `keys` holds the hashes of both, with the last bit set for pairs.
+    `keys` holds their hashes, shortest n-grams first; the last two bits say how many tokens stand
+    before the last one. Level k is `keys[starts[k]:starts[k + 1]]`. `context` and `shorter` are the
+    places of each n-gram without its last and without its first token.
     """
 
-    def __init__(self, docs: pa.RecordBatch) -> None:
+    def __init__(self, docs: pa.RecordBatch, order: int) -> None:
         words, sizes = [np.zeros(0, np.uint64)], []
         for _, _, texts in slices(docs.column(2), lower=True):
             starts, ends = texts.spans(WHITE_SPACE)
@@ -54,32 +60,45 @@ class Ngrams:
         tokens = np.full(self.sizes.sum(), _END)
         is_word = np.ones(len(tokens), dtype=bool)
         is_word[self.begins + self.sizes - 1] = False
-        tokens[is_word] = np.concatenate(words) & ~_LAST_BIT
+        tokens[is_word] = np.concatenate(words) & ~_LEVEL
         del words, is_word
-        singles, _, self.token = chunks.numbered(tokens)
-        self.before = np.roll(self.token, 1)  # the last token of a chunk is an end, too
-        tokens += mix(singles)[self.before]
-        pairs, first, self.pair = chunks.numbered(mix(tokens) | _LAST_BIT)
-        self.pair_token, self.pair_before = self.token[first], self.before[first]
-        self.singles = len(singles)
-        self.keys = np.concatenate([singles, pairs])
+        singles, _, number = chunks.numbered(tokens)
+        distinct, context, shorter = [singles], [np.zeros(len(singles), np.int32)], [np.zeros(len(singles), np.int32)]
+        self.starts = [0, len(singles)]
+        #: For each level, the positions in the texts where an n-gram ends, and its place in `keys`.
+        self.at = [(np.arange(len(tokens)), number)]
+        into_text = np.arange(len(tokens)) - np.repeat(self.begins, self.sizes)
+        hashes = tokens
+        for level in range(1, order):
+            # Before the first word stands the end of another text: the last token of a chunk is an end, too.
+            ends = np.flatnonzero(into_text >= level - 1)
+            own = mix(tokens[ends] + mix(hashes[ends - 1])) & ~_LEVEL | np.uint64(level)
+            keys, first, place = chunks.numbered(own)
+            distinct.append(keys)
+            context.append(number[ends[first] - 1])
+            shorter.append(number[ends[first]])
+            hashes, number = np.zeros_like(tokens), np.zeros(len(tokens), np.int32)
+            hashes[ends], number[ends] = own, place + np.int32(self.starts[-1])
+            self.at.append((ends, number[ends]))
+            self.starts.append(self.starts[-1] + len(keys))
+        self.keys, self.context, self.shorter = map(np.concatenate, (distinct, context, shorter))
 
     def counts(self, weights: np.ndarray) -> np.ndarray:
         """How often each key stands in documents of weight 1."""
         each = np.repeat(weights, self.sizes)
-        return np.concatenate([np.bincount(self.token, each, self.singles), np.bincount(self.pair, each, len(self.keys) - self.singles)]).astype(np.int64)
+        return sum(np.bincount(places, each[ends], len(self.keys)) for ends, places in self.at).astype(np.int64)
 
 
-def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
+def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
     """The table of n-gram counts, dealt by hash: (chunk, part, found, summary).
 
     `found` has, for each key the chunk asked for, twice its count in all training texts, plus
-    one if the chunk is to report the pair. Rows without a chunk sum a part up: distinct
-    tokens, all tokens, and how many pairs occur once, twice and so on.
+    one if the chunk is to report the n-gram. Rows without a chunk sum a part up: distinct
+    tokens, all tokens, and for pairs and each longer n-gram how many occur once, twice and so on.
     """
 
     def ask_for(chunk: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-        ngrams = Ngrams(docs)
+        ngrams = Ngrams(docs, order)
         seen = ngrams.counts(~docs.column(1).to_numpy(zero_copy_only=False).astype(bool))
         return chunks.asked(parts, chunk, ngrams.keys, seen.astype(np.int32))
 
@@ -90,13 +109,15 @@ def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, (keys, seen) = chunks.requests(batches, "u8", "i4")
-        order, begins, often = chunks.groups(keys)
-        sums = np.add.reduceat(seen[order].astype(np.int64), begins) if len(keys) else np.zeros(0, np.int64)
+        ranked, begins, often = chunks.groups(keys)
+        sums = np.add.reduceat(seen[ranked].astype(np.int64), begins) if len(keys) else np.zeros(0, np.int64)
         found = np.empty(len(keys), np.int64)
-        found[order] = np.repeat(2 * sums, often)
-        found[order[begins]] += sums > 0
-        single = (keys[order[begins]] & _LAST_BIT) == 0
-        summary = [int((sums[single] > 0).sum()), int(sums[single].sum()), *(int((sums[~single] == n).sum()) for n in range(1, DISCOUNTED + 2))]
+        found[ranked] = np.repeat(2 * sums, often)
+        found[ranked[begins]] += sums > 0
+        level = keys[ranked[begins]] & _LEVEL
+        summary = [int((sums[level == 0] > 0).sum()), int(sums[level == 0].sum())]
+        for longer in range(1, order):
+            summary += np.bincount(np.minimum(sums[level == longer], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist()
         for chunk, part, data in chunks.answers(rows, found):
             yield pa.record_batch([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([data]), pa.array([None], pa.list_(pa.int64()))], names=["chunk", "part", "found", "summary"])
         yield pa.record_batch([pa.array([None], pa.int64()), pa.array([None], pa.int32()), pa.array([None], pa.binary()), pa.array([summary])], names=["chunk", "part", "found", "summary"])
@@ -108,7 +129,7 @@ def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
 def discounts(often: list[int]) -> np.ndarray:
     """Good-Turing discounted values of the counts 0 to DISCOUNTED, as Katz sets them.
 
-    `often` says how many pairs occur once, twice and so on up to DISCOUNTED + 1 times. Where
+    `often` says how many n-grams of one length occur once, twice and so on up to DISCOUNTED + 1 times. Where
     these numbers are too uneven for an estimate, half a count is taken off.
     """
     values = np.arange(DISCOUNTED + 1, dtype=np.float64)
@@ -122,49 +143,64 @@ def discounts(often: list[int]) -> np.ndarray:
     return values
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Token counts, unigram score and model score of (doc_id, held_out, text).
 
-    The model learns from the rows that are not held out.
+    The model learns n-grams of up to `order` tokens, 2 to 4, from the rows that are not held out.
     """
+    if not 2 <= order <= 4:
+        raise ValueError("the order is 2, 3 or 4")
     parts = exchange.partitions(docs.sparkSession)
     texts = stored(chunks.chunked(docs.select("doc_id", "held_out", "text")), "chunks")
-    counts = stored(count_ngrams(texts, parts), "counts")
-    sums = counts.where("summary is not null").agg(*(F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(DISCOUNTED + 3))).first()
+    counts = stored(count_ngrams(texts, parts, order), "counts")
+    sums = counts.where("summary is not null").agg(*(F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(2 + (order - 1) * (DISCOUNTED + 1)))).first()
     distinct, total = sums[0], sums[1]
-    worth = discounts(list(sums[2:]))
+    worth = [discounts(list(sums[i : i + DISCOUNTED + 1])) for i in range(2, len(sums), DISCOUNTED + 1)]
     whole = total + 0.5 * (distinct + 1)
 
     def look_at(chunk: int, texts: pa.RecordBatch, found: pa.Scalar) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """What a chunk asks about its tokens, and its own state until the answers come."""
-        ngrams = Ngrams(texts)
+        ngrams = Ngrams(texts, order)
         answers = chunks.answered(parts, ngrams.keys, found, "i8")
-        single, pair, report = answers[: ngrams.singles] >> 1, answers[ngrams.singles :] >> 1, (answers[ngrams.singles :] & 1).astype(bool)
-        lower = (single + 0.5) / whole
-        # Half a count is left over after every token, so that there is always something to back off with.
-        higher = np.where(pair > DISCOUNTED, pair, worth[np.minimum(pair, DISCOUNTED)]) / (single[ngrams.pair_before] + 0.5)
-        base = np.log10(lower)[ngrams.token]
-        hit = (pair > 0)[ngrams.pair]
+        count, report = answers >> 1, np.flatnonzero(answers & 1)
+        report = report[report >= ngrams.starts[1]]
+        chance = (count + 0.5) / whole
+        for discounted, low, high in zip(worth, ngrams.starts[1:], ngrams.starts[2:]):
+            own = count[low:high]
+            # Half a count is left over after every context, so that there is always something to back off with.
+            chance[low:high] = np.where(own > DISCOUNTED, own, discounted[np.minimum(own, DISCOUNTED)]) / (count[ngrams.context[low:high]] + 0.5)
+        single = count[ngrams.at[0][1]]
+        base = np.log10(chance[ngrams.at[0][1]])
         score = base.copy()
-        score[hit] = np.log10(higher[ngrams.pair[hit]])
-        missed = np.flatnonzero(~hit)
-        kept = np.bincount(ngrams.pair_before[report], higher[report], ngrams.singles)
-        below = np.bincount(ngrams.pair_before[report], lower[ngrams.pair_token[report]], ngrams.singles)
+        missed, contexts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for ends, places in ngrams.at[1:]:
+            hit = count[places] > 0
+            score[ends[hit]] = np.log10(chance[places[hit]])
+            # After a context that was never seen the shorter one decides alone: its weight is one.
+            back = ~hit & (count[ngrams.context[places]] > 0)
+            missed.append(ends[back])
+            contexts.append(ngrams.context[places[back]])
+        missed, contexts = np.concatenate(missed), np.concatenate(contexts)
+        by_text = np.argsort(missed, kind="stable")
+        missed, contexts = missed[by_text], contexts[by_text]
+        # An n-gram that was seen was also seen without its first token, so `chance` is what the model backs off to.
+        kept = np.bincount(ngrams.context[report], chance[report], ngrams.starts[-2])
+        below = np.bincount(ngrams.context[report], chance[ngrams.shorter[report]], ngrams.starts[-2])
         asked = kept > 0
-        asked[ngrams.before[missed]] = True
-        keys = ngrams.keys[: ngrams.singles][asked]
-        order, ends = exchange.places(parts, keys)
-        position = np.zeros(ngrams.singles, np.int32)
-        position[np.flatnonzero(asked)[order]] = np.arange(len(order))
+        asked[contexts] = True
+        keys = ngrams.keys[: ngrams.starts[-2]][asked]
+        packed, ends = exchange.places(parts, keys)
+        position = np.zeros(len(asked), np.int32)
+        position[np.flatnonzero(asked)[packed]] = np.arange(len(packed))
         misses = np.bincount(np.repeat(np.arange(len(texts)), ngrams.sizes)[missed], minlength=len(texts))
         state = pa.record_batch(
-            [texts.column(0), texts.column(1), *map(pa.array, (ngrams.sizes, np.add.reduceat((single > 0)[ngrams.token].astype(np.int64), ngrams.begins), np.add.reduceat(base, ngrams.begins), np.add.reduceat(score, ngrams.begins), misses))],
+            [texts.column(0), texts.column(1), *map(pa.array, (ngrams.sizes, np.add.reduceat((single > 0).astype(np.int64), ngrams.begins), np.add.reduceat(base, ngrams.begins), np.add.reduceat(score, ngrams.begins), misses))],
             names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "misses"],
         )
         rows = chunks.asked(parts, chunk, keys, kept[asked], below[asked])
         nothing = pa.nulls(len(rows), pa.binary())
         asks = pa.record_batch([*rows.columns, nothing, nothing, nothing], names=[*rows.schema.names, "state", "missed", "ends"])
-        own = [[None], [None], [None], [None], [chunk], [chunks.to_bytes(state)], [chunks.squeeze(position[ngrams.before[missed]])], [chunks.squeeze(ends)]]
+        own = [[None], [None], [None], [None], [chunk], [chunks.to_bytes(state)], [chunks.squeeze(position[contexts])], [chunks.squeeze(ends)]]
         kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         return asks, pa.record_batch([pa.array(v, k) for v, k in zip(own, kinds)], names=asks.schema.names)
 
@@ -175,11 +211,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, (keys, kept, below) = chunks.requests(batches, "u8", "f8", "f8")
-        order, begins, often = chunks.groups(keys)
+        ranked, begins, often = chunks.groups(keys)
         if len(keys):
-            left, free = (np.maximum(1 - np.add.reduceat(v[order], begins), 1e-12) for v in (kept, below))
+            left, free = (np.maximum(1 - np.add.reduceat(v[ranked], begins), 1e-12) for v in (kept, below))
             weights = np.empty(len(keys))
-            weights[order] = np.repeat(np.log10(left / free), often)
+            weights[ranked] = np.repeat(np.log10(left / free), often)
             for chunk, part, data in chunks.answers(rows, weights):
                 yield pa.record_batch([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([data])], names=["chunk", "part", "found"])
 

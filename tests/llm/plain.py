@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import permutations
 from math import log10
 
@@ -107,38 +108,45 @@ def quality_counts(text: str | None) -> tuple:
     return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
 
 
-def backoff_scores(rows: list[tuple], worth) -> list[tuple]:
+def backoff_scores(rows: list[tuple], worth, order: int = 2) -> list[tuple]:
     """(doc_id, tokens, known, unigram score, model score) of (doc_id, held_out, text) rows."""
     end = None
     texts = [(doc, held, [*words(lower(text)), end]) for doc, held, text in rows]
-    single, pairs = Counter(), Counter()
+    seen: Counter = Counter()
+
+    def contexts(tokens):
+        before = (end, *tokens)
+        return [(before[max(0, i + 2 - order) : i + 1], token) for i, token in enumerate(tokens)]
+
     for _, held, tokens in texts:
         if not held:
-            single.update(tokens)
-            pairs.update(zip([end, *tokens], tokens))
+            for context, token in contexts(tokens):
+                seen.update((*context[i:], token) for i in range(len(context) + 1))
+    single = {gram[0]: count for gram, count in seen.items() if len(gram) == 1}
     total, distinct = sum(single.values()), len(single)
-    kept = worth([sum(c == n for c in pairs.values()) for n in range(1, 7)])
-
-    def low(token) -> float:
-        return (single[token] + 0.5) / (total + 0.5 * (distinct + 1))
-
-    def high(before, token) -> float:
-        count = pairs[before, token]
-        return (kept[count] if count < len(kept) else count) / (single[before] + 0.5)
-
+    kept = {n: worth([sum(count == c and len(gram) == n for gram, count in seen.items()) for c in range(1, 7)]) for n in range(2, order + 1)}
     followers = defaultdict(list)
-    for before, token in pairs:
-        followers[before].append(token)
-
-    def left(before) -> float:
-        own = followers[before]
-        return (1 - sum(high(before, t) for t in own)) / (1 - sum(map(low, own)))
-
-    out = []
-    for doc, _, tokens in texts:
-        chances = [high(b, t) if pairs[b, t] else left(b) * low(t) for b, t in zip([end, *tokens], tokens)]
-        out.append((doc, len(tokens), sum(single[t] > 0 for t in tokens), sum(log10(low(t)) for t in tokens), sum(map(log10, chances))))
-    return out
+    for gram in seen:
+        followers[gram[:-1]].append(gram[-1])
+
+    def chance(context, token) -> float:
+        if not context:
+            return (single.get(token, 0) + 0.5) / (total + 0.5 * (distinct + 1))
+        count = seen[(*context, token)]
+        if count:
+            own = kept[len(context) + 1]
+            return (own[count] if count < len(own) else count) / (seen[context] + 0.5)
+        return left(context) * chance(context[1:], token)
+
+    @cache
+    def left(context) -> float:
+        own = followers[context]
+        return (1 - sum(chance(context, t) for t in own)) / (1 - sum(chance(context[1:], t) for t in own))
+
+    return [
+        (doc, len(tokens), sum(t in single for t in tokens), sum(log10(chance((), t)) for t in tokens), sum(log10(chance(c, t)) for c, t in contexts(tokens)))
+        for doc, _, tokens in texts
+    ]
 
 
 def equal_texts(rows: list[tuple]) -> Counter:

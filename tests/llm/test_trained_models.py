@@ -90,12 +90,12 @@ def test_language_of_odd_texts(spark, docs, no_docs, texts):
     assert language.predict(docs.withColumn("held_out", F.lit(False)), language.fit(no_docs)).where("lang_pred != 'und'").count() == 0
 
 
-@pytest.mark.parametrize("chunk_docs", [7, 10_000])
-def test_backoff_model(docs, texts, chunk_docs, monkeypatch):
+@pytest.mark.parametrize(("chunk_docs", "order"), [(7, 2), (10_000, 2), (7, 3), (10_000, 4)])
+def test_backoff_model(docs, texts, chunk_docs, order, monkeypatch):
     monkeypatch.setattr(chunks, "CHUNK_DOCS", chunk_docs)
     held = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False)))
-    found = sorted(map(tuple, language_model.score_texts(held).select("doc_id", "n_tokens", "n_known", "base_score", "score").collect()), key=str)
-    expected = sorted(plain.backoff_scores([(r[0], r[0] is not None and r[0] % 4 == 1, r[1]) for r in texts], language_model.discounts), key=str)
+    found = sorted(map(tuple, language_model.score_texts(held, order).select("doc_id", "n_tokens", "n_known", "base_score", "score").collect()), key=str)
+    expected = sorted(plain.backoff_scores([(r[0], r[0] is not None and r[0] % 4 == 1, r[1]) for r in texts], language_model.discounts, order), key=str)
     assert [r[:3] for r in found] == [r[:3] for r in expected]
     assert np.allclose([r[3:] for r in found], [r[3:] for r in expected], rtol=1e-9)
 
