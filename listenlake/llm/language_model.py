@@ -10,7 +10,8 @@ The texts are cut into chunks of bounded size. Each chunk asks once for every di
 it holds; the counts are kept in a table dealt by hash, and the answers return to
 the chunk. However frequent a token is, its count moves once for each chunk. Backoff weights
 need the sum over all followers of a context: of the chunks that hold an n-gram, one is told to
-report it, and the reports are added up by context in the same way.
+report it, and the reports are added up by context in the same way. Training texts never back
+off, so only contexts that also stand in held-out texts are reported.
 
 Null and empty texts consist of the end token. Rows that repeat a doc_id are scored each.
 Extra columns are ignored.
@@ -92,14 +93,15 @@ class Ngrams:
 def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
     """The table of n-gram counts, dealt by hash: (chunk, part, found, summary).
 
-    `found` has, for each key the chunk asked for, twice its count in all training texts, plus
-    one if the chunk is to report the n-gram. Rows without a chunk sum a part up: distinct
+    `found` has, for each key the chunk asked for, four times its count in all training texts, plus
+    two if it stands in a held-out text, plus one if the chunk is to report the n-gram. Rows without a chunk sum a part up: distinct
     tokens, all tokens, and for pairs and each longer n-gram how many occur once, twice and so on.
     """
 
     def ask_for(chunk: int, docs: pa.RecordBatch) -> pa.RecordBatch:
         ngrams = Ngrams(docs, order)
-        seen = ngrams.counts(~docs.column(1).to_numpy(zero_copy_only=False).astype(bool))
+        held_out = docs.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        seen = 2 * ngrams.counts(~held_out) + (ngrams.counts(held_out) > 0)
         return chunks.asked(parts, chunk, ngrams.keys, seen.astype(np.int32))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +112,10 @@ def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, (keys, seen) = chunks.requests(batches, "u8", "i4")
         ranked, begins, often = chunks.groups(keys)
-        sums = np.add.reduceat(seen[ranked].astype(np.int64), begins) if len(keys) else np.zeros(0, np.int64)
+        seen = seen[ranked].astype(np.int64)
+        sums, held_out = (np.add.reduceat(seen >> 1, begins), np.maximum.reduceat(seen & 1, begins)) if len(keys) else (seen, seen)
         found = np.empty(len(keys), np.int64)
-        found[ranked] = np.repeat(2 * sums, often)
+        found[ranked] = np.repeat(4 * sums + 2 * held_out, often)
         found[ranked[begins]] += sums > 0
         level = keys[ranked[begins]] & _LEVEL
         summary = [int((sums[level == 0] > 0).sum()), int(sums[level == 0].sum())]
@@ -162,8 +165,8 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         """What a chunk asks about its tokens, and its own state until the answers come."""
         ngrams = Ngrams(texts, order)
         answers = chunks.answered(parts, ngrams.keys, found, "i8")
-        count, report = answers >> 1, np.flatnonzero(answers & 1)
-        report = report[report >= ngrams.starts[1]]
+        count, report = answers >> 2, np.flatnonzero(answers & 1)
+        report = report[(report >= ngrams.starts[1]) & (answers[ngrams.context[report]] & 2 > 0)]
         chance = (count + 0.5) / whole
         for discounted, low, high in zip(worth, ngrams.starts[1:], ngrams.starts[2:]):
             own = count[low:high]
