@@ -107,7 +107,7 @@ def requests(batches: Iterator[pa.RecordBatch], *kinds: str) -> tuple[list[tuple
             for array, data, kind in zip(found[1:], packed[1:], kinds[1:]):
                 array.append(expand(data, kind, size))
             rows.append((chunk, part, size))
-    return rows, [np.concatenate(arrays) for arrays in found]
+    return rows, [np.concatenate(found.pop(0)) for _ in kinds]  # the pieces of each are freed at once
 
 
 def answers(rows: list[tuple[int, int, int]], values: np.ndarray) -> Iterator[tuple[int, int, bytes]]:

@@ -37,8 +37,10 @@ DISCOUNTED = 5
 #: Tokens in an n-gram. Each further one adds a table of counts about as large as the texts.
 ORDER = 3
 
-_END = np.uint64(0x5DEECE66D0000004)
+_END = np.uint64(0x5DEECE66D00004)
 _LEVEL = np.uint64(3)
+#: Hashes of 56 bits: a byte less to send for every n-gram. Of 10^13 n-grams one in 7,000 shares its hash.
+_BITS = np.uint64((1 << 56) - 1)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -61,27 +63,29 @@ class Ngrams:
         tokens = np.full(self.sizes.sum(), _END)
         is_word = np.ones(len(tokens), dtype=bool)
         is_word[self.begins + self.sizes - 1] = False
-        tokens[is_word] = np.concatenate(words) & ~_LEVEL
+        tokens[is_word] = np.concatenate(words) & _BITS & ~_LEVEL
         del words, is_word
         singles, _, number = chunks.numbered(tokens)
         distinct, context, shorter = [singles], [np.zeros(len(singles), np.int32)], [np.zeros(len(singles), np.int32)]
         self.starts = [0, len(singles)]
         #: For each level, the positions in the texts where an n-gram ends, and its place in `keys`.
-        self.at = [(np.arange(len(tokens)), number)]
-        into_text = np.arange(len(tokens)) - np.repeat(self.begins, self.sizes)
+        self.at = [(np.arange(len(tokens), dtype=np.int32), number)]
+        into_text = self.at[0][0] - np.repeat(self.begins.astype(np.int32), self.sizes)
         hashes = tokens
         for level in range(1, order):
             # Before the first word stands the end of another text: the last token of a chunk is an end, too.
-            ends = np.flatnonzero(into_text >= level - 1)
-            own = mix(tokens[ends] + mix(hashes[ends - 1])) & ~_LEVEL | np.uint64(level)
+            ends = np.flatnonzero(into_text >= level - 1).astype(np.int32)
+            own = mix(tokens[ends] + mix(hashes[ends - 1])) & _BITS & ~_LEVEL | np.uint64(level)
             keys, first, place = chunks.numbered(own)
             distinct.append(keys)
             context.append(number[ends[first] - 1])
             shorter.append(number[ends[first]])
-            hashes, number = np.zeros_like(tokens), np.zeros(len(tokens), np.int32)
-            hashes[ends], number[ends] = own, place + np.int32(self.starts[-1])
-            self.at.append((ends, number[ends]))
+            place += np.int32(self.starts[-1])
+            self.at.append((ends, place))
             self.starts.append(self.starts[-1] + len(keys))
+            if level + 1 < order:
+                hashes, number = np.zeros_like(tokens), np.zeros(len(tokens), np.int32)
+                hashes[ends], number[ends] = own, place
         self.keys, self.context, self.shorter = map(np.concatenate, (distinct, context, shorter))
 
     def counts(self, weights: np.ndarray) -> np.ndarray:
@@ -112,8 +116,8 @@ def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, (keys, seen) = chunks.requests(batches, "u8", "i4")
         ranked, begins, often = chunks.groups(keys)
-        seen = seen[ranked].astype(np.int64)
-        sums, held_out = (np.add.reduceat(seen >> 1, begins), np.maximum.reduceat(seen & 1, begins)) if len(keys) else (seen, seen)
+        seen = seen[ranked]
+        sums, held_out = (np.add.reduceat(seen >> 1, begins, dtype=np.int64), np.maximum.reduceat(seen & 1, begins)) if len(keys) else (np.zeros(0, np.int64), seen)
         found = np.empty(len(keys), np.int64)
         found[ranked] = np.repeat(4 * sums + 2 * held_out, often)
         found[ranked[begins]] += sums > 0
@@ -167,6 +171,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         answers = chunks.answered(parts, ngrams.keys, found, "i8")
         count, report = answers >> 2, np.flatnonzero(answers & 1)
         report = report[(report >= ngrams.starts[1]) & (answers[ngrams.context[report]] & 2 > 0)]
+        del answers
         chance = (count + 0.5) / whole
         for discounted, low, high in zip(worth, ngrams.starts[1:], ngrams.starts[2:]):
             own = count[low:high]
