@@ -36,6 +36,8 @@ DISCOUNTED = 5
 
 #: Tokens in an n-gram. Each further one adds a table of counts about as large as the texts.
 ORDER = 3
+#: Text in a chunk; a task holds all n-grams of one chunk.
+CHUNK_BYTES = 8 << 20
 
 _END = np.uint64(0x5DEECE66D00004)
 _LEVEL = np.uint64(3)
@@ -158,7 +160,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     if not 2 <= order <= 4:
         raise ValueError("the order is 2, 3 or 4")
     parts = exchange.partitions(docs.sparkSession)
-    texts = stored(chunks.chunked(docs.select("doc_id", "held_out", "text")), "chunks")
+    texts = stored(chunks.chunked(docs.select("doc_id", "held_out", "text"), CHUNK_BYTES), "chunks")
     counts = stored(count_ngrams(texts, parts, order), "counts")
     sums = counts.where("summary is not null").agg(*(F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(2 + (order - 1) * (DISCOUNTED + 1)))).first()
     distinct, total = sums[0], sums[1]
