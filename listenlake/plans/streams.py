@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.session import finish, run_dir, use_utc
-from listenlake.sources.log import BATCH_BYTES, read_kafka_stream, read_log_stream
+from listenlake.sources.log import BATCH_BYTES, read_kafka_stream, read_landed_log
 from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors
 from listenlake.operators.topic import decode_topic
 from listenlake.streaming import archive, hourly, ingest, views, windows
@@ -24,7 +24,7 @@ def _log(spark: SparkSession, data_dir: str, topics: list[str], kafka_servers: s
     use_utc(spark)
     if kafka_servers:
         return read_kafka_stream(spark, kafka_servers, topics)
-    return read_log_stream(spark, data_dir, glob="topic_records.parquet", topics=topics)
+    return read_landed_log(spark, data_dir, topics)
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.sequence import number_rows
 from listenlake.schemas import TOPIC_RECORD
-from listenlake.sources.tables import as_instants, newest_part, read_if_there
+from listenlake.sources.tables import as_instants, newest_part, read_if_there, stream_table
 
 #: How much one micro-batch reads, so that a backlog is worked off in bounded steps.
 BATCH_BYTES = 512 << 20
@@ -47,6 +47,12 @@ def read_log_stream(
     return df
 
 
+def read_landed_log(spark: SparkSession, data_dir: str, topics: list[str]) -> DataFrame:
+    """Records of the given topics in the landed log table as a stream."""
+    reader = spark.readStream.schema(TOPIC_RECORD).option("maxBytesPerTrigger", BATCH_BYTES)
+    return stream_table(reader, data_dir, "topic_records").where(F.col("topic").isin(topics))
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:
     """Records of Kafka topics as a stream, from the earliest offset.
 

@@ -1,6 +1,6 @@
 """Batch scans of the landed tables.
 
-Tables are Parquet files named ``<name>.parquet`` in one folder. Their timestamps
+Tables are named ``<name>.parquet`` in one folder, each a Parquet file or a folder of them. Their timestamps
 are stored without a zone marker and hold UTC; they are read as instants.
 """
 
@@ -10,6 +10,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
@@ -37,6 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return as_instants(spark.read.parquet(table_path(data_dir, name)))
 
 
+def stream_table(reader: DataStreamReader, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its files; ``reader`` has the schema.
+
+    The path is given as a pattern, as Spark does not stream a path that is itself a file.
+    """
+    pattern = table_path(data_dir, name).removesuffix("t") + "[t]"
+    return as_instants(reader.option("recursiveFileLookup", "true").parquet(pattern))
+
+
 def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet folder, or None when there is none yet; an unreadable one is an error."""
     try:
