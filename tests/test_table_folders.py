@@ -35,3 +35,7 @@ def landed(spark, tmp_path):
 def test_archive(spark, landed):
     assert sorted(r.track_id for r in streams.archive_topic_stream(spark, landed).collect()) == sorted(f"t{n}" for n in range(12))
     assert streams.hourly_plays_stream(spark, landed).count() == 12
+
+
+def test_enricher(spark, landed):
+    assert sorted(r.offset for r in streams.enrich_topic_stream(spark, landed).collect()) == list(range(12))
