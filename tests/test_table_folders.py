@@ -39,3 +39,8 @@ def test_archive(spark, landed):
 
 def test_enricher(spark, landed):
     assert sorted(r.offset for r in streams.enrich_topic_stream(spark, landed).collect()) == list(range(12))
+
+
+def test_windows(spark, landed):
+    found = {r.position: r.history for r in streams.history_stream(spark, landed).collect()}
+    assert sorted(found) == [10, 11, 12] and found[12] == [f"Song {n} by Ann" for n in range(2, 12)]
