@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlake.schemas import HISTORY_ENTRY
 from listenlake.session import finish, run_dir, use_utc
 from listenlake.sources.log import BATCH_BYTES, read_kafka_stream, read_landed_log
-from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, as_instants, read_catalog, read_cursors
+from listenlake.sources.tables import ENRICHED_PLAYS, RAW_PLAYS, RECOMMENDATIONS, read_catalog, read_cursors, stream_table
 from listenlake.operators.topic import decode_topic
 from listenlake.streaming import archive, hourly, ingest, views, windows
 from listenlake.streaming.views import SNAPSHOT_COLUMNS, latest_snapshot
@@ -29,8 +29,8 @@ def _log(spark: SparkSession, data_dir: str, topics: list[str], kafka_servers: s
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    reader = spark.readStream.schema(HISTORY_ENTRY).option("pathGlobFilter", "listen_history.parquet").option("maxBytesPerTrigger", BATCH_BYTES)
-    return as_instants(reader.parquet(data_dir))
+    reader = spark.readStream.schema(HISTORY_ENTRY).option("maxBytesPerTrigger", BATCH_BYTES)
+    return stream_table(reader, data_dir, "listen_history")
 
 
 def archive_topic_stream(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:

@@ -44,3 +44,10 @@ def test_enricher(spark, landed):
 def test_windows(spark, landed):
     found = {r.position: r.history for r in streams.history_stream(spark, landed).collect()}
     assert sorted(found) == [10, 11, 12] and found[12] == [f"Song {n} by Ann" for n in range(2, 12)]
+
+
+def test_ingest(spark, landed):
+    entries = [("u1", poll, NOON.replace(hour=13 + poll), 0, f"2025-06-01T12:0{poll}:00Z", None, None, f"t{poll}", "Song", None, None) for poll in range(4)]
+    spark.createDataFrame(entries, HISTORY_ENTRY).repartition(2).write.parquet(f"{landed}/listen_history.parquet")
+    spark.createDataFrame([("u1", NOON, NOON)], CURSOR).write.parquet(f"{landed}/ingest_cursors.parquet")
+    assert sorted(r.track_id for r in streams.ingest_polls_stream(spark, landed).collect()) == ["t1", "t2", "t3"]
