@@ -27,19 +27,14 @@ SLOT_MESSAGES = 1 << 16
 def read_log_stream(
     spark: SparkSession,
     folder: str,
-    glob: str | None = None,
     files_per_batch: int | None = None,
     topics: list[str] | None = None,
 ) -> DataFrame:
     """Records of a Parquet topic folder as a stream, from the earliest file.
 
-    ``glob`` narrows the folder to matching file names (for example one table file
-    in a folder of tables). A micro-batch takes ``files_per_batch`` files or, by default,
-    files of about ``BATCH_BYTES``.
+    A micro-batch takes ``files_per_batch`` files or, by default, files of about ``BATCH_BYTES``.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     df = as_instants(reader.parquet(folder))
     if topics:
