@@ -51,3 +51,7 @@ def test_ingest(spark, landed):
     spark.createDataFrame(entries, HISTORY_ENTRY).repartition(2).write.parquet(f"{landed}/listen_history.parquet")
     spark.createDataFrame([("u1", NOON, NOON)], CURSOR).write.parquet(f"{landed}/ingest_cursors.parquet")
     assert sorted(r.track_id for r in streams.ingest_polls_stream(spark, landed).collect()) == ["t1", "t2", "t3"]
+
+
+def test_feed(spark, landed):
+    assert sorted((r.position, r.recommendations) for r in streams.recommendation_feed_stream(spark, landed).collect()) == [(1, "Song 0"), (2, "Song 1")]
