@@ -1,7 +1,10 @@
 """Link documents whose sets of word n-grams are nearly equal (n-gram Jaccard join).
 
-A document is left out at once if too many of its n-grams stand in no other document. The
-sets of linked documents differ in few n-grams. Cutting the range of n-gram hashes into more
+A document is left out at once if too many of its n-grams stand in no other document. Only 40
+bits of a hash are sent to find that out: n-grams that agree in them count as the same here, so
+a few documents more are compared and none is left out wrongly.
+
+The sets of linked documents differ in few n-grams. Cutting the range of n-gram hashes into more
 parts than two such sets may differ in leaves at least one part the same in both, so sets
 that agree on no part are never compared. Sets that do, directly or through others, form a
 block, and each block is joined in a prefix tree: its sets, in one global order of n-grams,
@@ -39,6 +42,8 @@ BLOCK = 3_000_000
 CLASS_WIDTH = 1.25
 #: Text in a chunk; a task holds several numbers for each of its n-grams.
 CHUNK_BYTES = 10 << 20
+#: The part of a hash that is sent to find out whether an n-gram stands in other documents.
+ROUGH = np.uint64((1 << 64) - (1 << 24))
 
 
 def ngram_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +73,13 @@ def chunk_sets(docs: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
 
 
+def ask_about(parts: int, chunk: int, hashes: np.ndarray) -> pa.RecordBatch:
+    """What a chunk asks about the n-grams of its sets, and which of them several of its own sets hold."""
+    keys = hashes & ROUGH
+    order, begins, often = chunks.groups(keys)
+    return chunks.asked(parts, chunk, keys[order[begins]], often > 1)
+
+
 def set_keys(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """A hash for each set; equal sets have equal ones."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
@@ -211,9 +223,7 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes, _ = chunk_sets(chunks.from_bytes(data.as_buffer()), words)
-                order, begins, often = chunks.groups(hashes)
-                yield chunks.asked(parts, chunk, hashes[order[begins]], often > 1)
+                yield ask_about(parts, chunk, chunk_sets(chunks.from_bytes(data.as_buffer()), words)[0])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tell the chunks which n-grams stand in more than one document."""
@@ -231,7 +241,7 @@ def duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for data, found in zip(batch.column(1), batch.column(2)):
                 rows = chunks.from_bytes(data.as_buffer())
                 hashes, firsts = chunk_sets(rows, words)
-                keys, _, number = chunks.numbered(hashes)
+                keys, _, number = chunks.numbered(hashes & ROUGH)
                 shared = np.concatenate([[0], np.cumsum(chunks.answered(parts, keys, found, "?")[number])])
                 sizes, own = np.diff(firsts), set_keys(hashes, firsts)
                 once = np.zeros(len(own), bool)

@@ -139,3 +139,9 @@ def test_empty_tables(spark, no_docs):
     assert line_dedup.clean(spark, no_docs).count() == 0
     assert repeated_spans.remove_repeated(no_docs).count() == 0
     assert decontaminate.find_items(no_docs, spark.createDataFrame([("b", "a b c")], "item_id string, text string")).count() == 0
+
+
+def test_asking_about_an_ngram_takes_few_bytes():
+    hashes = np.random.default_rng(1).integers(0, 1 << 64, 200_000, dtype=np.uint64)
+    asked = near_duplicates.ask_about(8, 0, hashes)
+    assert sum(map(len, asked.column(1).to_pylist())) < 4 * len(hashes)
