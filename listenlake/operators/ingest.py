@@ -30,9 +30,11 @@ def distinct_entries(history: DataFrame, *columns: str) -> DataFrame:
     """Collapse snapshots that landed twice: (poll_id, pos) and the named columns (by default, all).
 
     A snapshot that lands twice repeats its rows exactly, so whole rows are compared. That
-    keeps the aggregation hash-based, and only the needed columns are read and moved.
+    keeps the aggregation hash-based, and only the needed columns are read and moved. Rows are
+    dealt out by poll first: few are copies, so collapsing them before would only fill a task's
+    memory with most of its part of a file.
     """
-    return (history.select(*KEY, *columns) if columns else history).distinct()
+    return (history.select(*KEY, *columns) if columns else history).repartition("poll_id").distinct()
 
 
 def _chosen_field() -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from listenlake.operators import ingest
 from listenlake.plans import queries
-from listenlake.sources.tables import read_cursors, read_history
+from listenlake.schemas import HISTORY_ENTRY
+from listenlake.sources.tables import as_instants, read_cursors, read_history
 
 
 def python_replay(history_pdf, cursors_pdf, limit=50):
@@ -137,3 +138,14 @@ def test_late_entries_and_ties(spark):
     dropped = ingest.dropped_late_plays(history, cursors).select("videoId", "reason").collect()
     # pos 0 of poll 2 repeats a play poll 1 published, so only pos 1 is lost
     assert sorted(tuple(r) for r in dropped) == [("vid00000001x", "late")]
+
+
+@pytest.mark.parametrize("query", [ingest.history_entries])
+def test_entries_are_dealt_out_once_before_copies_are_collapsed(spark, query):
+    """No task holds the distinct rows of its part of a file, and one shuffle serves all steps. The entry is made up."""
+    noon = datetime(2025, 6, 1, 12)
+    entry = ("u1", 1, noon, 0, "2025-06-01T12:00:00Z", None, None, "t1", "Song", None, None)
+    found = query(as_instants(spark.createDataFrame([entry, entry], HISTORY_ENTRY)))
+    after, *before = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "HashAggregate" in after and len(before) == 1 and "HashAggregate" not in before[0]
+    assert found.count() == 1
