@@ -140,7 +140,7 @@ def test_late_entries_and_ties(spark):
     assert sorted(tuple(r) for r in dropped) == [("vid00000001x", "late")]
 
 
-@pytest.mark.parametrize("query", [ingest.history_entries, ingest.message_keys])
+@pytest.mark.parametrize("query", [ingest.history_entries, ingest.message_keys, ingest.normalize_plays])
 def test_entries_are_dealt_out_once_before_copies_are_collapsed(spark, query):
     """No task holds the distinct rows of its part of a file, and one shuffle serves all steps. The entry is made up."""
     noon = datetime(2025, 6, 1, 12)
