@@ -85,21 +85,35 @@ def page_rows(documents: DataFrame, landing: Landing) -> DataFrame:
     return parse_documents(documents, landing).select(F.inline("items"))
 
 
-def _distinct(documents: DataFrame, landing: Landing) -> DataFrame:
-    """(digest, row, at, landed): the distinct rows of a batch, their time, and how often each landed."""
+def _digested(documents: DataFrame, landing: Landing) -> DataFrame:
+    """(row, digest, at, place): all rows of a batch with their time and a number that orders them."""
     exact = F.to_json("row", {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    rows = documents.select(F.explode("items").alias("row")).groupBy(F.unhex(F.sha2(exact, 256)).alias("digest"))
     at = F.col(f"row.{landing.latest}") if landing.latest else F.lit(None).cast("timestamp")
-    return rows.agg(F.first("row").alias("row"), F.count("*").alias("landed")).withColumn("at", at)
+    rows = documents.select(F.explode("items").alias("row"))
+    return rows.select("row", F.unhex(F.sha2(exact, 256)).alias("digest"), at.alias("at"), F.monotonically_increasing_id().alias("place"))
 
 
-def _mark_new(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Add ``new``. Equal rows have equal times, so only digests from the time range of the batch are read."""
+def _known(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """(digest, at, first, landed, old): the distinct rows of a batch, and whether an earlier batch had them.
+
+    Equal rows have equal times, so only digests from the time range of the batch are read.
+    """
+    found = rows.groupBy("digest").agg(F.min("at").alias("at"), F.min("place").alias("first"), F.count("*").alias("landed"))
     if seen is None:
-        return rows.withColumn("new", F.lit(True))
+        return found.withColumn("old", F.lit(False))
     first, last = rows.agg(F.min("at"), F.max("at")).first()
     near = seen.where(F.col("at").isNull() if first is None else F.col("at").isNull() | F.col("at").between(first, last))
-    return rows.join(near.select("digest", F.lit(False).alias("new")), "digest", "left").withColumn("new", F.coalesce("new", F.lit(True)))
+    return found.join(near.select("digest", F.lit(True).alias("old")), "digest", "left").withColumn("old", F.coalesce("old", F.lit(False)))
+
+
+def _mark_new(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``new``: true for the first copy of a row that no earlier batch had.
+
+    ``repeated`` has the digests with copies. They are few as a rule, and then the rows stay where they are.
+    """
+    copies = repeated.select("digest", "first", "old")
+    new = F.col("old").isNull() | (~F.col("old") & (F.col("place") == F.col("first")))
+    return rows.join(copies, "digest", "left").select("row", "at", new.alias("new"))
 
 
 def _summary(rows: DataFrame, landing: Landing) -> DataFrame:
@@ -107,7 +121,7 @@ def _summary(rows: DataFrame, landing: Landing) -> DataFrame:
     new = F.col("new").cast("long")
     nested = F.greatest(F.coalesce(F.size(f"row.{landing.nested}"), F.lit(0)), F.lit(0)) if landing.nested else F.lit(0)
     return rows.groupBy(F.lit(landing.source).alias("source"), F.col(f"row.{landing.owner}").alias("owner")).agg(
-        F.sum(new).alias("records"), F.sum(F.col("landed") - new).alias("copies"), F.sum(new * nested).alias("nested"), F.max("at").alias("latest")
+        F.sum(new).alias("records"), F.sum(1 - new).alias("copies"), F.sum(new * nested).alias("nested"), F.max("at").alias("latest")
     )
 
 
@@ -128,12 +142,15 @@ def start_import(
         part = f"batch={batch_id}"
         batch.where("items is null").select("file", "value").write.mode("overwrite").parquet(f"{out_dir}/rejects/{landing.source}/{part}")
         seen = read_if_there(batch.sparkSession, f"{out_dir}/digests/{landing.source}")
-        distinct = _distinct(batch, landing).persist()
-        rows = _mark_new(distinct, None if seen is None else seen.where(F.col("batch") < batch_id)).persist()
-        _summary(rows, landing).write.mode("overwrite").parquet(f"{out_dir}/summaries/{landing.source}/{part}")
-        rows.where("new").select("row.*").write.mode("overwrite").parquet(f"{table_path(out_dir, landing.table)}/{part}")
-        rows.where("new").select("digest", "at").write.mode("overwrite").parquet(f"{out_dir}/digests/{landing.source}/{part}")
-        for held in (rows, distinct, batch):
+        rows = _digested(batch, landing).persist()
+        known = _known(rows, None if seen is None else seen.where(F.col("batch") < batch_id)).persist()
+        known.where(~F.col("old")).select("digest", "at").write.mode("overwrite").parquet(f"{out_dir}/digests/{landing.source}/{part}")
+        repeated = known.where(F.col("old") | (F.col("landed") > 1)).persist()
+        repeated.count()  # once it is held, its size is known and the join can be planned by it
+        marked = _mark_new(rows, repeated)
+        _summary(marked, landing).write.mode("overwrite").parquet(f"{out_dir}/summaries/{landing.source}/{part}")
+        marked.where("new").select("row.*").write.mode("overwrite").parquet(f"{table_path(out_dir, landing.table)}/{part}")
+        for held in (repeated, known, rows, batch):
             held.unpersist()
 
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoints/{landing.source}")

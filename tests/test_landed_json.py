@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listenlake.operators import ingest
 from listenlake.plans import jobs
 from listenlake.sources.tables import read_history, read_table
+from listenlake.streaming import landed
 from listenlake.streaming.landed import LANDINGS, page_rows
 
 ENTRIES = [
@@ -92,3 +93,19 @@ def test_imported_tables_equal_their_source(spark, odd, tmp_path):
         assert found.select(*rows.columns).exceptAll(rows).count() == 0
     entries = ingest.history_entries(read_history(spark, out))
     assert entries.exceptAll(ingest.history_entries(read_history(spark, odd))).count() == 0
+
+
+def test_rows_stay_where_they_are_when_few_are_copies(spark):
+    """Copies are found by digest, and a row itself is never shuffled."""
+    history = LANDINGS[0]
+    documents = spark.createDataFrame([(json.dumps(SNAPSHOT),), (json.dumps(SNAPSHOT),)], "value string")
+    rows = landed._digested(landed.parse_documents(documents, history), history).persist()
+    known = landed._known(rows, rows.where("row.pos = 3").select("digest", "at").distinct())
+    assert "row" not in known.columns
+    repeated = known.where("old or landed > 1").persist()
+    assert repeated.count() == 3
+    marked = landed._mark_new(rows, repeated)
+    assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.row.pos, r.new) for r in marked.collect()) == [(0, False), (0, True), (1, False), (1, True), (3, False), (3, False)]
+    repeated.unpersist()
+    rows.unpersist()
