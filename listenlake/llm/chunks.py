@@ -25,12 +25,22 @@ CHUNK_DOCS = 50_000
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Compressed numbers, all first bytes before all second ones: small numbers take little room."""
+    """Compressed numbers, all first bytes before all second ones: small numbers take little room.
+
+    Fractions fill all their bytes but often repeat, so each distinct one is kept once, as its distance from the one before.
+    """
+    if values.dtype.kind == "f":
+        distinct, place = np.unique(values.view(np.int64), return_inverse=True)
+        table = squeeze(np.diff(distinct, prepend=np.int64(0)))
+        return len(distinct).to_bytes(4, "little") + len(table).to_bytes(4, "little") + table + squeeze(place.astype(np.int32))
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)
     return pa.compress(raw.T.tobytes(), codec="zstd", asbytes=True)
 
 
 def expand(data: bytes, kind: str, length: int) -> np.ndarray:
+    if np.dtype(kind).kind == "f":
+        count, end = int.from_bytes(data[:4], "little"), 8 + int.from_bytes(data[4:8], "little")
+        return np.cumsum(expand(data[8:end], "i8", count)).view(kind)[expand(data[end:], "i4", length)]
     width = np.dtype(kind).itemsize
     raw = np.frombuffer(pa.decompress(data, length * width, codec="zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(raw.reshape(width, length).T).view(kind).reshape(length)
@@ -74,10 +84,12 @@ def chunked(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, where each first stands, and for every key its number among them."""
-    order, begins, _ = groups(keys)
+    order, begins, often = groups(keys)
+    first = order[begins]
+    del begins
     number = np.empty(len(keys), np.int32)
-    number[order] = np.repeat(np.arange(len(begins), dtype=np.int32), np.diff(np.append(begins, len(keys))))
-    return keys[order[begins]], order[begins], number
+    number[order] = np.repeat(np.arange(len(first), dtype=np.int32), often)
+    return keys[first], first, number
 
 
 def asked(parts: int, chunk: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.llm import chunks, exchange
-from listenlake.llm.stored import stored
+from listenlake.llm.stored import PassingTables, stored
 from listenlake.llm.text_arrays import WHITE_SPACE, mix, slices
 from listenlake.sources.tables import read_table
 
@@ -60,13 +60,15 @@ class Ngrams:
             starts, ends = texts.spans(WHITE_SPACE)
             words.append(texts.hashes(starts, ends))
             sizes.append(np.diff(texts.per_text(starts)))
+            del texts, starts, ends  # larger than the text itself
         self.sizes = np.concatenate(sizes) + 1
         self.begins = np.cumsum(self.sizes) - self.sizes
         tokens = np.full(self.sizes.sum(), _END)
         is_word = np.ones(len(tokens), dtype=bool)
         is_word[self.begins + self.sizes - 1] = False
-        tokens[is_word] = np.concatenate(words) & _BITS & ~_LEVEL
+        tokens[is_word] = np.concatenate(words)
         del words, is_word
+        tokens &= _BITS & ~_LEVEL
         singles, _, number = chunks.numbered(tokens)
         distinct, context, shorter = [singles], [np.zeros(len(singles), np.int32)], [np.zeros(len(singles), np.int32)]
         self.starts = [0, len(singles)]
@@ -77,7 +79,11 @@ class Ngrams:
         for level in range(1, order):
             # Before the first word stands the end of another text: the last token of a chunk is an end, too.
             ends = np.flatnonzero(into_text >= level - 1).astype(np.int32)
-            own = mix(tokens[ends] + mix(hashes[ends - 1])) & _BITS & ~_LEVEL | np.uint64(level)
+            own = mix(tokens[ends] + mix(hashes[ends - 1]))
+            own &= _BITS & ~_LEVEL
+            own |= np.uint64(level)
+            if level + 1 == order:
+                del tokens, hashes
             keys, first, place = chunks.numbered(own)
             distinct.append(keys)
             context.append(number[ends[first] - 1])
@@ -90,10 +96,10 @@ class Ngrams:
                 hashes[ends], number[ends] = own, place
         self.keys, self.context, self.shorter = map(np.concatenate, (distinct, context, shorter))
 
-    def counts(self, weights: np.ndarray) -> np.ndarray:
-        """How often each key stands in documents of weight 1."""
-        each = np.repeat(weights, self.sizes)
-        return sum(np.bincount(places, each[ends], len(self.keys)) for ends, places in self.at).astype(np.int64)
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key stands in the chosen documents."""
+        each = np.repeat(chosen, self.sizes)
+        return np.concatenate([np.bincount(places[each[ends]] - low, minlength=high - low) for (ends, places), low, high in zip(self.at, self.starts, self.starts[1:])])
 
 
 def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
@@ -107,8 +113,11 @@ def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
     def ask_for(chunk: int, docs: pa.RecordBatch) -> pa.RecordBatch:
         ngrams = Ngrams(docs, order)
         held_out = docs.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        seen = 2 * ngrams.counts(~held_out) + (ngrams.counts(held_out) > 0)
-        return chunks.asked(parts, chunk, ngrams.keys, seen.astype(np.int32))
+        seen = (2 * ngrams.counts(~held_out)).astype(np.int32)
+        seen += ngrams.counts(held_out) > 0
+        keys = ngrams.keys
+        del ngrams  # the places of the n-grams are not needed to send them
+        return chunks.asked(parts, chunk, keys, seen)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +169,9 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     if not 2 <= order <= 4:
         raise ValueError("the order is 2, 3 or 4")
     parts = exchange.partitions(docs.sparkSession)
-    texts = stored(chunks.chunked(docs.select("doc_id", "held_out", "text"), CHUNK_BYTES), "chunks")
-    counts = stored(count_ngrams(texts, parts, order), "counts")
+    passing = PassingTables(docs.sparkSession)
+    texts = passing.stored(chunks.chunked(docs.select("doc_id", "held_out", "text"), CHUNK_BYTES), "chunks")
+    counts = passing.stored(count_ngrams(texts, parts, order), "counts")
     sums = counts.where("summary is not null").agg(*(F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(2 + (order - 1) * (DISCOUNTED + 1)))).first()
     distinct, total = sums[0], sums[1]
     worth = [discounts(list(sums[i : i + DISCOUNTED + 1])) for i in range(2, len(sums), DISCOUNTED + 1)]
@@ -170,10 +180,10 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     def look_at(chunk: int, texts: pa.RecordBatch, found: pa.Scalar) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """What a chunk asks about its tokens, and its own state until the answers come."""
         ngrams = Ngrams(texts, order)
-        answers = chunks.answered(parts, ngrams.keys, found, "i8")
-        count, report = answers >> 2, np.flatnonzero(answers & 1)
-        report = report[(report >= ngrams.starts[1]) & (answers[ngrams.context[report]] & 2 > 0)]
-        del answers
+        count = chunks.answered(parts, ngrams.keys, found, "i8")
+        report = np.flatnonzero(count & 1)
+        report = report[(report >= ngrams.starts[1]) & (count[ngrams.context[report]] & 2 > 0)]
+        count >>= 2
         chance = (count + 0.5) / whole
         for discounted, low, high in zip(worth, ngrams.starts[1:], ngrams.starts[2:]):
             own = count[low:high]
@@ -194,8 +204,10 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         by_text = np.argsort(missed, kind="stable")
         missed, contexts = missed[by_text], contexts[by_text]
         # An n-gram that was seen was also seen without its first token, so `chance` is what the model backs off to.
+        del count
         kept = np.bincount(ngrams.context[report], chance[report], ngrams.starts[-2])
         below = np.bincount(ngrams.context[report], chance[ngrams.shorter[report]], ngrams.starts[-2])
+        del chance, report
         asked = kept > 0
         asked[contexts] = True
         keys = ngrams.keys[: ngrams.starts[-2]][asked]
@@ -239,7 +251,10 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 yield pa.record_batch([*docs.columns[:5], pa.array(scores)], names=docs.schema.names[:6])
 
     looked = stored(chunks.with_answers(texts, counts.where("chunk is not null")).mapInArrow(look, "part int, keys binary, value0 binary, value1 binary, chunk long, state binary, missed binary, ends binary"), "scores")
-    weights = exchange.deal(looked.where("part is not null").select("part", "keys", "value0", "value1", "chunk"), parts).mapInArrow(back_off, "chunk long, part int, found binary")
+    passing.remove()
+    asks = exchange.deal(looked.where("part is not null").select("part", "keys", "value0", "value1", "chunk"), parts)
+    # Stored, so that what was asked is off the disk before the answers are dealt out.
+    weights = stored(asks.mapInArrow(back_off, "chunk long, part int, found binary"), "weights")
     scored = chunks.with_answers(looked.where("part is null").select("chunk", "state", "missed", "ends"), weights).mapInArrow(finish, _SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 

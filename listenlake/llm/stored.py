@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.session import run_dir
 
+_REMOVE_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back; what was shuffled to make it is removed at once, not at a later garbage collection."""
+    spark = df.sparkSession
+    before = spark.conf.get(_REMOVE_SHUFFLED)
+    spark.conf.set(_REMOVE_SHUFFLED, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLED, before)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once and read it back.
@@ -13,7 +27,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that any executor can read, do not repeat the work
     behind them, and are planned with the table's real size.
     """
-    spark = df.sparkSession
-    path = f"{run_dir(spark, 'tables')}/{name}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, f"{run_dir(df.sparkSession, 'tables')}/{name}")
+
+
+class PassingTables:
+    """Stored tables that are of no use once a later one is written; they share a new folder that can be removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = run_dir(spark, "tables")
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        return _written(df, f"{self._folder}/{name}")
+
+    def remove(self) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -58,17 +58,24 @@ class Texts:
     lower: bool = False
 
     def __post_init__(self) -> None:
-        codes = _BYTE_CODES[_LOWER] if self.lower else _BYTE_CODES
-        n = len(self.data)
-        self._sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(codes[self.data] * _power(_BASE, n)[:n], out=self._sums[1:])
+        self._sums: np.ndarray | None = None
+
+    def _hash_sums(self) -> np.ndarray:
+        """Running sums that give the hash of any span. Made when first asked for, as they take many times the text's memory."""
+        if self._sums is None:
+            codes = _BYTE_CODES[_LOWER] if self.lower else _BYTE_CODES
+            n = len(self.data)
+            self._sums = np.zeros(n + 1, dtype=np.uint64)
+            np.cumsum(codes[self.data] * _power(_BASE, n)[:n], out=self._sums[1:])
+        return self._sums
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each span; equal bytes give equal hashes wherever they stand."""
-        return mix((self._sums[ends] - self._sums[starts]) * _power(_INVERSE, len(self.data) + 1)[starts])
+        sums = self._hash_sums()
+        return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(self.data) + 1)[starts])
 
     def spans(self, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every longest run of bytes other than the separators; none crosses texts."""

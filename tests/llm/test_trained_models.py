@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib.util
 import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlake.llm import chunks, language, language_model, quality
+from listenlake.session import work_dir
 
 _spec = importlib.util.spec_from_file_location("plain_text_rules", Path(__file__).with_name("plain.py"))
 plain = importlib.util.module_from_spec(_spec)
@@ -104,3 +106,30 @@ def test_backoff_model_without_texts(spark, docs, no_docs):
     assert language_model.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
     untrained = language_model.score_texts(docs.withColumn("held_out", F.lit(True)))
     assert untrained.where("score != 0 or n_known != 0 or train_tokens != 0").count() == 0
+
+
+def test_scoring_leaves_only_what_the_scores_need(spark, docs):
+    """Neither shuffled files of finished steps nor the tables of chunks and counts stay on disk."""
+
+    def on_disk() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        files = [files.apply(i) for i in range(files.size())]
+        shuffled = {f.getPath() for f in files if "shuffle_" in f.getName() and f.length() > 1000}  # the one row of totals is smaller
+        return shuffled | {str(path) for path in Path(work_dir(spark).removeprefix("file:")).glob("tables/*/*")}
+
+    before = on_disk()
+    scores = language_model.score_texts(docs.withColumn("held_out", F.lit(False)))
+    for _ in range(50):  # shuffled files are removed in the background
+        left = sorted(Path(path).name for path in on_disk() - before)
+        if left == ["scores", "weights"]:
+            break
+        time.sleep(0.1)
+    assert left == ["scores", "weights"]
+    assert scores.count() == docs.count()
+
+
+def test_repeated_fractions_take_little_room():
+    values = np.random.default_rng(3).normal(size=500)[np.arange(20_000) % 500] * [[1], [0]]
+    for row in (*values, values[0, :0], np.array([0.0, -0.0, np.inf, 1e-300])):
+        assert chunks.expand(chunks.squeeze(row), "f8", len(row)).tobytes() == row.tobytes()
+    assert len(chunks.squeeze(values[0])) < 20_000
