@@ -5,14 +5,14 @@ from __future__ import annotations
 import importlib.util
 import os
 import time
+import uuid
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from listenlake.llm import chunks, language, language_model, quality
-from listenlake.session import work_dir
+from listenlake.llm import chunks, language, language_model, quality, stored
 
 _spec = importlib.util.spec_from_file_location("plain_text_rules", Path(__file__).with_name("plain.py"))
 plain = importlib.util.module_from_spec(_spec)
@@ -108,14 +108,15 @@ def test_backoff_model_without_texts(spark, docs, no_docs):
     assert untrained.where("score != 0 or n_known != 0 or train_tokens != 0").count() == 0
 
 
-def test_scoring_leaves_only_what_the_scores_need(spark, docs):
+def test_scoring_leaves_only_what_the_scores_need(spark, docs, tmp_path, monkeypatch):
     """Neither shuffled files of finished steps nor the tables of chunks and counts stay on disk."""
+    monkeypatch.setattr(stored, "run_dir", lambda _, job: f"{tmp_path}/{uuid.uuid4().hex}")
 
     def on_disk() -> set[str]:
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
         files = [files.apply(i) for i in range(files.size())]
         shuffled = {f.getPath() for f in files if "shuffle_" in f.getName() and f.length() > 1000}  # the one row of totals is smaller
-        return shuffled | {str(path) for path in Path(work_dir(spark).removeprefix("file:")).glob("tables/*/*")}
+        return shuffled | {str(path) for path in tmp_path.glob("*/*")}
 
     before = on_disk()
     scores = language_model.score_texts(docs.withColumn("held_out", F.lit(False)))
