@@ -84,11 +84,14 @@ def chunked(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, where each first stands, and for every key its number among them."""
-    order, begins, often = groups(keys)
-    first = order[begins]
-    del begins
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    np.not_equal(ranked[1:], ranked[:-1], out=new[1:])
+    del ranked
+    first = order[new]
     number = np.empty(len(keys), np.int32)
-    number[order] = np.repeat(np.arange(len(first), dtype=np.int32), often)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
     return keys[first], first, number
 
 
@@ -108,12 +111,18 @@ def asked(parts: int, chunk: int, keys: np.ndarray, *values: np.ndarray) -> pa.R
     )
 
 
+def singly(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own, so that Spark need not hold all packed values of a chunk at once."""
+    return (rows.slice(at, 1) for at in range(len(rows)))
+
+
 def requests(batches: Iterator[pa.RecordBatch], *kinds: str) -> tuple[list[tuple[int, int, int]], list[np.ndarray]]:
     """(chunk, part, number of keys) of every row a task received, and their keys and values."""
     rows: list[tuple[int, int, int]] = []
     found: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in kinds]
     for batch in batches:
-        for part, *packed, chunk in zip(*(column.to_pylist() for column in batch.columns)):
+        for part, *packed, chunk in zip(*batch.columns):
+            part, chunk, packed = part.as_py(), chunk.as_py(), [data.as_buffer() for data in packed]
             size = int.from_bytes(packed[0][:4], "little")
             found[0].append(np.cumsum(expand(packed[0][4:], kinds[0], size), dtype=kinds[0]))
             for array, data, kind in zip(found[1:], packed[1:], kinds[1:]):
@@ -137,6 +146,19 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, begins, np.diff(np.append(begins, len(keys)))
 
 
+def nearby(keys: np.ndarray, most: int = 1 << 19) -> Iterator[np.ndarray]:
+    """Places of the keys in runs of about `most`, for work that takes many times a key's memory.
+
+    Equal keys are in the same run. Runs go by the third lowest bit and those above it, as callers may mark keys in the lowest two.
+    """
+    runs = 1 << min(14, (len(keys) // most).bit_length())
+    run = keys.astype(np.uint16) >> 2 & runs - 1
+    for number in range(runs):
+        at = np.flatnonzero(run == number)
+        if len(at):
+            yield at
+
+
 def with_answers(chunks: DataFrame, answers: DataFrame) -> DataFrame:
     """Every chunk with the answers to it, in order of their parts."""
     own = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "found"))).alias("answers"))
@@ -145,8 +167,11 @@ def with_answers(chunks: DataFrame, answers: DataFrame) -> DataFrame:
 
 def collected(found: pa.Scalar, ends: np.ndarray, kind: str) -> np.ndarray:
     """All answers to a chunk, in the order in which its keys were packed."""
+    values = np.empty(ends[-1] if len(ends) else 0, kind)
     sizes = np.diff(ends, prepend=0)
-    return np.concatenate([np.zeros(0, kind), *(expand(data, kind, size) for data, size in zip(found.as_py() or [], sizes[sizes > 0]))])
+    for data, end, size in zip(found.values or [], ends[sizes > 0].tolist(), sizes[sizes > 0].tolist(), strict=True):
+        values[end - size : end] = expand(data.as_buffer(), kind, size)
+    return values
 
 
 def answered(parts: int, keys: np.ndarray, found: pa.Scalar, kind: str) -> np.ndarray:

@@ -38,6 +38,8 @@ DISCOUNTED = 5
 ORDER = 3
 #: Text in a chunk; a task holds all n-grams of one chunk.
 CHUNK_BYTES = 8 << 20
+#: Text hashed at once, which takes some 30 times its memory.
+HASHED_BYTES = 512 << 10
 
 _END = np.uint64(0x5DEECE66D00004)
 _LEVEL = np.uint64(3)
@@ -56,7 +58,7 @@ class Ngrams:
 
     def __init__(self, docs: pa.RecordBatch, order: int) -> None:
         words, sizes = [np.zeros(0, np.uint64)], []
-        for _, _, texts in slices(docs.column(2), lower=True):
+        for _, _, texts in slices(docs.column(2), lower=True, size=HASHED_BYTES):
             starts, ends = texts.spans(WHITE_SPACE)
             words.append(texts.hashes(starts, ends))
             sizes.append(np.diff(texts.per_text(starts)))
@@ -94,12 +96,38 @@ class Ngrams:
             if level + 1 < order:
                 hashes, number = np.zeros_like(tokens), np.zeros(len(tokens), np.int32)
                 hashes[ends], number[ends] = own, place
+            del own, ends, first, place
+        del number, into_text
         self.keys, self.context, self.shorter = map(np.concatenate, (distinct, context, shorter))
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """How often each key stands in the chosen documents."""
         each = np.repeat(chosen, self.sizes)
-        return np.concatenate([np.bincount(places[each[ends]] - low, minlength=high - low) for (ends, places), low, high in zip(self.at, self.starts, self.starts[1:])])
+        return np.concatenate([np.bincount(places[each[ends]] - low, minlength=high - low).astype(np.int32) for (ends, places), low, high in zip(self.at, self.starts, self.starts[1:])])
+
+
+def totals(keys: np.ndarray, seen: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """`found` for all keys that one part was asked about, and its summary, both as in `count_ngrams`.
+
+    `seen` has twice a key's count in a chunk's training texts, plus one if it stands in a held-out text.
+    """
+    found = np.empty(len(keys), np.int64)
+    summary = np.zeros(2 + (order - 1) * (DISCOUNTED + 1), np.int64)
+    for at in chunks.nearby(keys):
+        ranked, begins, often = chunks.groups(keys[at])
+        ranked = at[ranked]
+        own = seen[ranked]
+        sums, held_out = np.add.reduceat(own >> 1, begins, dtype=np.int64), np.maximum.reduceat(own & 1, begins)
+        found[ranked] = np.repeat(4 * sums + 2 * held_out, often)
+        firsts = ranked[begins]
+        found[firsts] += sums > 0
+        level = keys[firsts] & _LEVEL
+        tokens = sums[level == 0]
+        counted = [np.count_nonzero(tokens), tokens.sum()]
+        for longer in range(1, order):
+            counted += np.bincount(np.minimum(sums[level == longer], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist()
+        summary += counted
+    return found, summary
 
 
 def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
@@ -113,7 +141,7 @@ def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
     def ask_for(chunk: int, docs: pa.RecordBatch) -> pa.RecordBatch:
         ngrams = Ngrams(docs, order)
         held_out = docs.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        seen = (2 * ngrams.counts(~held_out)).astype(np.int32)
+        seen = 2 * ngrams.counts(~held_out)
         seen += ngrams.counts(held_out) > 0
         keys = ngrams.keys
         del ngrams  # the places of the n-grams are not needed to send them
@@ -122,23 +150,14 @@ def count_ngrams(texts: DataFrame, parts: int, order: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                yield ask_for(chunk, chunks.from_bytes(data.as_buffer()))
+                yield from chunks.singly(ask_for(chunk, chunks.from_bytes(data.as_buffer())))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, (keys, seen) = chunks.requests(batches, "u8", "i4")
-        ranked, begins, often = chunks.groups(keys)
-        seen = seen[ranked]
-        sums, held_out = (np.add.reduceat(seen >> 1, begins, dtype=np.int64), np.maximum.reduceat(seen & 1, begins)) if len(keys) else (np.zeros(0, np.int64), seen)
-        found = np.empty(len(keys), np.int64)
-        found[ranked] = np.repeat(4 * sums + 2 * held_out, often)
-        found[ranked[begins]] += sums > 0
-        level = keys[ranked[begins]] & _LEVEL
-        summary = [int((sums[level == 0] > 0).sum()), int(sums[level == 0].sum())]
-        for longer in range(1, order):
-            summary += np.bincount(np.minimum(sums[level == longer], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist()
+        found, summary = totals(keys, seen, order)
         for chunk, part, data in chunks.answers(rows, found):
             yield pa.record_batch([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([data]), pa.array([None], pa.list_(pa.int64()))], names=["chunk", "part", "found", "summary"])
-        yield pa.record_batch([pa.array([None], pa.int64()), pa.array([None], pa.int32()), pa.array([None], pa.binary()), pa.array([summary])], names=["chunk", "part", "found", "summary"])
+        yield pa.record_batch([pa.array([None], pa.int64()), pa.array([None], pa.int32()), pa.array([None], pa.binary()), pa.array([summary.tolist()])], names=["chunk", "part", "found", "summary"])
 
     asked = texts.mapInArrow(ask, "part int, keys binary, value0 binary, chunk long")
     return exchange.deal(asked, parts).mapInArrow(total, "chunk long, part int, found binary, summary array<long>")
@@ -171,15 +190,16 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     parts = exchange.partitions(docs.sparkSession)
     passing = PassingTables(docs.sparkSession)
     texts = passing.stored(chunks.chunked(docs.select("doc_id", "held_out", "text"), CHUNK_BYTES), "chunks")
-    counts = passing.stored(count_ngrams(texts, parts, order), "counts")
+    counts = passing.stored(count_ngrams(texts, parts, order), "counts", packed=True)
     sums = counts.where("summary is not null").agg(*(F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(2 + (order - 1) * (DISCOUNTED + 1)))).first()
     distinct, total = sums[0], sums[1]
     worth = [discounts(list(sums[i : i + DISCOUNTED + 1])) for i in range(2, len(sums), DISCOUNTED + 1)]
     whole = total + 0.5 * (distinct + 1)
 
-    def look_at(chunk: int, texts: pa.RecordBatch, found: pa.Scalar) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    def look_at(chunk: int, texts: pa.RecordBatch, found: pa.Scalar) -> tuple[pa.RecordBatch, ...]:
         """What a chunk asks about its tokens, and its own state until the answers come."""
         ngrams = Ngrams(texts, order)
+        texts = texts.select([0, 1])
         count = chunks.answered(parts, ngrams.keys, found, "i8")
         report = np.flatnonzero(count & 1)
         report = report[(report >= ngrams.starts[1]) & (count[ngrams.context[report]] & 2 > 0)]
@@ -189,9 +209,9 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             own = count[low:high]
             # Half a count is left over after every context, so that there is always something to back off with.
             chance[low:high] = np.where(own > DISCOUNTED, own, discounted[np.minimum(own, DISCOUNTED)]) / (count[ngrams.context[low:high]] + 0.5)
-        single = count[ngrams.at[0][1]]
-        base = np.log10(chance[ngrams.at[0][1]])
-        score = base.copy()
+        known = np.add.reduceat((count[ngrams.at[0][1]] > 0).astype(np.int64), ngrams.begins)
+        score = np.log10(chance[ngrams.at[0][1]])
+        base = np.add.reduceat(score, ngrams.begins)
         missed, contexts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         for ends, places in ngrams.at[1:]:
             hit = count[places] > 0
@@ -200,11 +220,13 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             back = ~hit & (count[ngrams.context[places]] > 0)
             missed.append(ends[back])
             contexts.append(ngrams.context[places[back]])
+        score = np.add.reduceat(score, ngrams.begins)
+        ngrams.at.clear()
+        del count, own, ends, places, hit, back  # the rest is about distinct n-grams and needs room of its own
         missed, contexts = np.concatenate(missed), np.concatenate(contexts)
         by_text = np.argsort(missed, kind="stable")
         missed, contexts = missed[by_text], contexts[by_text]
         # An n-gram that was seen was also seen without its first token, so `chance` is what the model backs off to.
-        del count
         kept = np.bincount(ngrams.context[report], chance[report], ngrams.starts[-2])
         below = np.bincount(ngrams.context[report], chance[ngrams.shorter[report]], ngrams.starts[-2])
         del chance, report
@@ -214,9 +236,9 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         packed, ends = exchange.places(parts, keys)
         position = np.zeros(len(asked), np.int32)
         position[np.flatnonzero(asked)[packed]] = np.arange(len(packed))
-        misses = np.bincount(np.repeat(np.arange(len(texts)), ngrams.sizes)[missed], minlength=len(texts))
+        misses = np.diff(np.searchsorted(missed, np.append(ngrams.begins, ngrams.sizes.sum())))
         state = pa.record_batch(
-            [texts.column(0), texts.column(1), *map(pa.array, (ngrams.sizes, np.add.reduceat((single > 0).astype(np.int64), ngrams.begins), np.add.reduceat(base, ngrams.begins), np.add.reduceat(score, ngrams.begins), misses))],
+            [texts.column(0), texts.column(1), *map(pa.array, (ngrams.sizes, known, base, score, misses))],
             names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "misses"],
         )
         rows = chunks.asked(parts, chunk, keys, kept[asked], below[asked])
@@ -224,7 +246,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         asks = pa.record_batch([*rows.columns, nothing, nothing, nothing], names=[*rows.schema.names, "state", "missed", "ends"])
         own = [[None], [None], [None], [None], [chunk], [chunks.to_bytes(state)], [chunks.squeeze(position[contexts])], [chunks.squeeze(ends)]]
         kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-        return asks, pa.record_batch([pa.array(v, k) for v, k in zip(own, kinds)], names=asks.schema.names)
+        return *chunks.singly(asks), pa.record_batch([pa.array(v, k) for v, k in zip(own, kinds)], names=asks.schema.names)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,11 +272,11 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 scores = docs.column(5).to_numpy() + np.bincount(np.repeat(np.arange(len(docs)), misses), weights, len(docs))
                 yield pa.record_batch([*docs.columns[:5], pa.array(scores)], names=docs.schema.names[:6])
 
-    looked = stored(chunks.with_answers(texts, counts.where("chunk is not null")).mapInArrow(look, "part int, keys binary, value0 binary, value1 binary, chunk long, state binary, missed binary, ends binary"), "scores")
+    looked = stored(chunks.with_answers(texts, counts.where("chunk is not null")).mapInArrow(look, "part int, keys binary, value0 binary, value1 binary, chunk long, state binary, missed binary, ends binary"), "scores", packed=True)
     passing.remove()
     asks = exchange.deal(looked.where("part is not null").select("part", "keys", "value0", "value1", "chunk"), parts)
     # Stored, so that what was asked is off the disk before the answers are dealt out.
-    weights = stored(asks.mapInArrow(back_off, "chunk long, part int, found binary"), "weights")
+    weights = stored(asks.mapInArrow(back_off, "chunk long, part int, found binary"), "weights", packed=True)
     scored = chunks.with_answers(looked.where("part is null").select("chunk", "state", "missed", "ends"), weights).mapInArrow(finish, _SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 

@@ -7,27 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlake.session import run_dir
 
 _REMOVE_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write a table and read it back; what was shuffled to make it is removed at once, not at a later garbage collection."""
+def _written(df: DataFrame, path: str, packed: bool) -> DataFrame:
+    """Write a table and read it back; what was shuffled to make it is removed at once, not at a later garbage collection.
+
+    With `packed`, the rows that Python steps receive are megabytes each and are sent to them one by one, not thousands at once.
+    """
     spark = df.sparkSession
-    before = spark.conf.get(_REMOVE_SHUFFLED)
-    spark.conf.set(_REMOVE_SHUFFLED, "true")
+    settings = {_REMOVE_SHUFFLED: "true"} | ({_ROWS_AT_ONCE: "1"} if packed else {})
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_REMOVE_SHUFFLED, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, packed: bool = False) -> DataFrame:
     """Write a table once and read it back.
 
     Later steps then start from files that any executor can read, do not repeat the work
     behind them, and are planned with the table's real size.
     """
-    return _written(df, f"{run_dir(df.sparkSession, 'tables')}/{name}")
+    return _written(df, f"{run_dir(df.sparkSession, 'tables')}/{name}", packed)
 
 
 class PassingTables:
@@ -37,8 +44,8 @@ class PassingTables:
         self._spark = spark
         self._folder = run_dir(spark, "tables")
 
-    def stored(self, df: DataFrame, name: str) -> DataFrame:
-        return _written(df, f"{self._folder}/{name}")
+    def stored(self, df: DataFrame, name: str, packed: bool = False) -> DataFrame:
+        return _written(df, f"{self._folder}/{name}", packed)
 
     def remove(self) -> None:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)

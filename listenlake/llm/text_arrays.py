@@ -29,7 +29,7 @@ _powers: dict[np.uint64, np.ndarray] = {}
 def _power(base: np.uint64, n: int) -> np.ndarray:
     """`base` to the powers 0 to n - 1."""
     if len(_powers.get(base, ())) < n:
-        grown = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        grown = np.full(max(n, min(2 * n, SLICE_BYTES + 1)), base, dtype=np.uint64)
         grown[0] = 1
         _powers[base] = np.multiply.accumulate(grown)
     return _powers[base]

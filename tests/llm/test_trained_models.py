@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib.util
 import os
 import time
+import tracemalloc
 import uuid
 from pathlib import Path
 
@@ -129,6 +130,39 @@ def test_scoring_leaves_only_what_the_scores_need(spark, docs, tmp_path, monkeyp
     assert scores.count() == docs.count()
 
 
+def test_counting_takes_little_memory():
+    """The counts of two million keys, most of them asked for several times, in 40 bytes a key."""
+    rng = np.random.default_rng(5)
+    keys = rng.integers(0, 1 << 56, 500_000, dtype=np.uint64)[rng.integers(0, 500_000, 2_000_000)]
+    seen = rng.integers(0, 4, len(keys), dtype=np.int32)
+    tracemalloc.start()
+    found, summary = language_model.totals(keys, seen, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(keys)
+    distinct, first, number = np.unique(keys, return_index=True, return_inverse=True)
+    sums, held_out = np.bincount(number, seen >> 1).astype(int), np.bincount(number, seen & 1) > 0
+    expected = (4 * sums + 2 * held_out)[number]
+    expected[first] += sums > 0
+    assert found.tolist() == expected.tolist()
+    level = distinct & np.uint64(3)
+    assert summary.tolist() == [(sums[level == 0] > 0).sum(), sums[level == 0].sum(), *((sums[level == k] == n).sum() for k in (1, 2) for n in range(1, 7))]
+
+
+def test_packed_rows_are_sent_singly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "run_dir", lambda _, job: f"{tmp_path}/{uuid.uuid4().hex}")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    def sizes(batches):
+        for batch in batches:
+            yield chunks.pa.record_batch([chunks.pa.array([len(batch)])], names=["size"])
+
+    rows = spark.range(0, 20, 1, 2).mapInArrow(sizes, "size long")
+    assert [r.size for r in stored.stored(rows, "packed", packed=True).collect()] == [1] * 20
+    assert [r.size for r in stored.stored(rows, "plain").collect()] == [10, 10]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_repeated_fractions_take_little_room():
     values = np.random.default_rng(3).normal(size=500)[np.arange(20_000) % 500] * [[1], [0]]
     for row in (*values, values[0, :0], np.array([0.0, -0.0, np.inf, 1e-300])):
